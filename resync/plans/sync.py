@@ -21,6 +21,7 @@ the same run id has exactly the effect of one uninterrupted run.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import os
 from dataclasses import dataclass
 
@@ -28,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from resync.functions.dates import sync_date
 from resync.functions.paths import native_path
 from resync.operators.profiles import profile_columns
 from resync.operators.responses import failure_text, lookup_documents
@@ -44,6 +46,8 @@ from resync.sources.sinks import (
 )
 from resync.sources.tables import HISTORY_COLUMNS, PROFILE_HISTORY, SYNC_ERRORS
 
+logger = logging.getLogger(__name__)
+
 # Selections up to this many keys are broadcast into the lookup join; the
 # bound comes from the cap, never from the data.
 BROADCAST_KEY_LIMIT = 1_000_000
@@ -186,12 +190,24 @@ class SyncRun:
             F.count_if(F.col("outcome") == "error").alias("errors"),
         )
 
+    def report(self) -> dict:
+        """Log and return this run's counts."""
+        c = self.counts().first().asDict()
+        logger.info("sync %s: %d keys selected, %d enriched, %d sent to the error ledger",
+                    self.run_id, c["selected"], c["enriched"], c["errors"])
+        return c
+
     def run(self) -> DataFrame:
-        """Do (or finish) every step in order and return the per-key result."""
+        """Do (or finish) every step in order and return the per-key result.
+
+        The history batch is appended before the ledger batch; a restart
+        skips whatever already committed.
+        """
         self.stage()
         self.append_history()
         self.append_ledger()
         self.export_csv()
+        self.report()
         return self.result()
 
     def is_complete(self) -> bool:
@@ -244,7 +260,7 @@ def drain_backlog(spark: SparkSession, feed: DataFrame, responses: DataFrame, ta
             attempted = spark.read.parquet(*[os.path.join(targets.state, r, "staged") for r in rounds_before]) \
                 .select(F.col("key").alias("vanid"))
             added = spark.read.parquet(*[batch_folder(targets.history, r) for r in rounds_before]) \
-                .groupBy("vanid").agg(F.max(F.to_date("date_updated", "MM/dd/yyyy")).alias("_added_sync"))
+                .groupBy("vanid").agg(F.max(sync_date("date_updated")).alias("_added_sync"))
             candidates = (backlog.join(attempted, "vanid", "left_anti")
                                  .join(added, "vanid", "left")
                                  .withColumn("last_sync", F.greatest("last_sync", "_added_sync"))
