@@ -67,3 +67,23 @@ def merged(current: DataFrame, batch: DataFrame, run_date: dt.date) -> DataFrame
 def merge(spark: SparkSession, target: str, batch: DataFrame, run_date: dt.date) -> str:
     """Merge a one-row-per-contact batch into the snapshot by ``vanid``; no contact is stored twice."""
     return _write_next(spark, target, merged(read(spark, target), batch, run_date))
+
+
+def initialise_with(spark: SparkSession, target: str, rows: DataFrame) -> None:
+    """Start a snapshot holding ``rows`` (any columns keyed by ``vanid``) if none exists."""
+    if not _versions(spark, target):
+        rows.write.mode("overwrite").parquet(os.path.join(target, "v000000"))
+
+
+def replace_keys(spark: SparkSession, target: str, rows: DataFrame, version: int) -> str:
+    """Write version ``version + 1``: the newest version with ``rows`` replacing their contacts.
+
+    Versions are numbered by the caller (a micro-batch id), so a replayed
+    batch rewrites the same version from the same predecessor.
+    """
+    prior = [v for v in _versions(spark, target) if int(v[1:]) <= version]
+    current = spark.read.parquet(os.path.join(target, prior[-1]))
+    kept = current.join(rows.select("vanid"), "vanid", "left_anti")
+    folder = os.path.join(target, f"v{version + 1:06d}")
+    kept.unionByName(rows.select(*current.columns)).write.mode("overwrite").parquet(folder)
+    return folder
