@@ -18,10 +18,11 @@ from resync.functions.paths import native_path
 from resync.functions.text import DEFAULT_EXPANSIONS, SYNC_EXPANSIONS, VOTER_FILE_UNAVAILABLE, cut_error
 from resync.jobs import DEFAULT_RUN_DATE
 from resync.operators import profiles
-from resync.operators.requests import plan_requests as plan_requests_op, restricted_expansions
+from resync.operators.requests import expand_text, plan_requests as plan_requests_op, restricted_expansions
 from resync.operators.responses import latest_responses
-from resync.operators.selection import DEFAULT_CAP
+from resync.operators.selection import DEFAULT_CAP, stale_keys as stale_keys_op
 from resync.plans import sync as plan
+from resync.plans.fetch import fetch_documents, fetcher_from_conf
 from resync.plans.workspace import new_workspace
 from resync.sources import sinks
 from resync.sources.tables import HISTORY_COLUMNS, PROFILE_HISTORY, SYNC_ERRORS, read_table, source_query as run_sql
@@ -186,3 +187,23 @@ LIMIT 10000
 def source_query(spark: SparkSession, tables_dir: str, sql: str = STALE_SELECTION_SQL) -> DataFrame:
     """Caller-supplied SQL over the sync tables registered as views (the selection by default)."""
     return run_sql(spark, tables_dir, sql)
+
+
+def fetch_person_documents(spark: SparkSession, tables_dir: str, cap: int | None = DEFAULT_CAP,
+                           partitions: int = 8, target: str | None = None) -> DataFrame:
+    """Fetch the selected keys' documents from the CRM API and land them as response rows.
+
+    The endpoint and credentials come from the session settings
+    ``resync.crm.url``, ``resync.crm.user`` and ``resync.crm.key``; without
+    them every request lands as a 503 row naming the missing setting.  The
+    landed rows are written to ``target`` (a fresh workspace folder by
+    default) and read back.
+    """
+    keys = stale_keys_op(read_table(spark, tables_dir, "contact_feed"),
+                      read_table(spark, tables_dir, "profile_history"),
+                      read_table(spark, tables_dir, "sync_errors"), cap)
+    requests = keys.select(native_path("vanid").alias("path"), F.lit(expand_text(SYNC_EXPANSIONS)).alias("expand"))
+    conf = {k: spark.conf.get(k, "") for k in ("resync.crm.url", "resync.crm.user", "resync.crm.key")}
+    target = target or os.path.join(new_workspace(spark, "fetch_person_documents"), "landed")
+    fetch_documents(requests, fetcher_from_conf(conf), partitions).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
