@@ -45,19 +45,14 @@ def decode_coded_field(custom_fields, field_id: int) -> Column:
       NULL when no option matches.
     """
     cf = _col(custom_fields)
-    matches = _entries(cf, field_id)
-    spoiled = F.exists(
-        matches,
-        lambda e: coded_value(e).isNull() | e["customField"]["availableValues"].isNull(),
-    )
+    # Each matching entry's code is worked out once, not once per option.
+    coded = F.transform(_entries(cf, field_id), lambda e: F.struct(
+        coded_value(e).alias("code"), e["customField"]["availableValues"].alias("options")))
+    spoiled = F.exists(coded, lambda c: c["code"].isNull() | c["options"].isNull())
     hits = F.flatten(F.transform(
-        matches,
-        lambda e: F.filter(
-            e["customField"]["availableValues"], lambda o: o["id"] == coded_value(e)
-        ),
-    ))
+        coded, lambda c: F.filter(c["options"], lambda o: o["id"] == c["code"])))
     label = F.try_element_at(hits, F.lit(-1))["name"]
-    return F.when(cf.isNull() | (F.size(matches) == 0) | spoiled, F.lit(None).cast("string")) \
+    return F.when(cf.isNull() | (F.size(coded) == 0) | spoiled, F.lit(None).cast("string")) \
         .otherwise(label)
 
 

@@ -54,32 +54,39 @@ def catalog_option_drift(responses: DataFrame, catalog: DataFrame) -> DataFrame:
     Kinds: ``renamed`` (id in both, names differ), ``extra_in_document`` (id
     only in the document) and ``missing_in_document`` (id only in the
     catalog).  ``documents`` counts distinct paths showing each finding.
+
+    Document options are exploded and joined to the exploded catalog on
+    (field, option id); ids the catalog lists but an entry lacks come from a
+    hash-based ``array_except`` per entry.  Neither side is compared
+    pairwise.
     """
     cat = (catalog.where(F.col("available_values").isNotNull())
-                  .select(F.col("custom_field_id").alias("fid"), F.col("available_values").alias("cat_opts")))
+                  .select(F.col("custom_field_id").alias("fid"),
+                          F.transform("available_values", lambda c: c["id"]).alias("cat_ids"),
+                          "available_values"))
+    cat_options = cat.select("fid", F.explode("available_values").alias("c")).select(
+        "fid", F.col("c")["id"].alias("option_id"), F.col("c")["name"].alias("catalog_name"))
     entries = (usable_documents(responses)
                .select("path", F.explode(F.col("doc")["customFields"]).alias("e"))
-               .where(F.col("e")["customField"]["availableValues"].isNotNull())
                .select("path", F.col("e")["customFieldId"].alias("fid"),
                        F.col("e")["customField"]["availableValues"].alias("doc_opts"))
-               .join(cat, "fid"))
-    doc_side = entries.select("path", "fid", "cat_opts", F.explode("doc_opts").alias("o")).select(
-        "path", "fid", F.col("o")["id"].alias("option_id"), F.col("o")["name"].alias("document_name"),
-        F.filter("cat_opts", lambda c: c["id"] == F.col("o")["id"]).alias("_cat_match"))
-    doc_side = doc_side.select(
-        "path", "fid", "option_id", "document_name",
-        F.when(F.size("_cat_match") == 0, F.lit(None).cast("string"))
-         .otherwise(F.col("_cat_match")[0]["name"]).alias("catalog_name"),
-        (F.size("_cat_match") > 0).alias("_in_catalog"))
-    renamed = doc_side.where(F.col("_in_catalog") & ~F.col("document_name").eqNullSafe(F.col("catalog_name"))) \
-        .withColumn("kind", F.lit("renamed"))
-    extra = doc_side.where(~F.col("_in_catalog")).withColumn("kind", F.lit("extra_in_document"))
-    missing = entries.select(
+               .where(F.col("doc_opts").isNotNull())
+               .join(cat.select("fid", "cat_ids"), "fid"))
+    doc_options = entries.select("path", "fid", F.explode("doc_opts").alias("o")).select(
+        "path", "fid", F.col("o")["id"].alias("option_id"), F.col("o")["name"].alias("document_name"))
+    compared = doc_options.join(cat_options.withColumn("_in_catalog", F.lit(True)),
+                                ["fid", "option_id"], "left")
+    renamed = (compared.where(F.col("_in_catalog") & ~F.col("document_name").eqNullSafe(F.col("catalog_name")))
+                       .withColumn("kind", F.lit("renamed")))
+    extra = (compared.where(F.col("_in_catalog").isNull())
+                     .withColumn("kind", F.lit("extra_in_document"))
+                     .withColumn("catalog_name", F.lit(None).cast("string")))
+    missing_ids = entries.select(
         "path", "fid",
-        F.explode(F.filter("cat_opts", lambda c: ~F.exists("doc_opts", lambda o: o["id"] == c["id"]))).alias("c"),
-    ).select("path", "fid", F.col("c")["id"].alias("option_id"),
-             F.lit(None).cast("string").alias("document_name"),
-             F.col("c")["name"].alias("catalog_name"), F.lit("missing_in_document").alias("kind"))
+        F.explode(F.array_except("cat_ids", F.transform("doc_opts", lambda o: o["id"]))).alias("option_id"))
+    missing = (missing_ids.join(cat_options, ["fid", "option_id"])
+                          .withColumn("document_name", F.lit(None).cast("string"))
+                          .withColumn("kind", F.lit("missing_in_document")))
     cols = ["path", "fid", "option_id", "kind", "document_name", "catalog_name"]
     found = renamed.select(*cols).unionByName(extra.select(*cols)).unionByName(missing.select(*cols))
     return (found.groupBy(F.col("fid").alias("custom_field_id"), "option_id", "kind", "document_name")

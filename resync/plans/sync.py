@@ -121,6 +121,10 @@ class SyncRun:
     def staged_path(self) -> str:
         return os.path.join(self.targets.state, self.run_id, "staged")
 
+    @property
+    def selection_path(self) -> str:
+        return os.path.join(self.targets.state, self.run_id, "selection")
+
     @property
     def history_batch(self) -> str:
         return batch_folder(self.targets.history, self.run_id)
@@ -142,11 +146,22 @@ class SyncRun:
             return self._selection.select("vanid")
         return stale_keys(self.feed, self.history(), self.ledger(), self.cap)
 
+    def staged_selection(self) -> DataFrame:
+        """The selected keys, computed once per run and kept in the run state."""
+        if not is_committed(self.spark, self.selection_path):
+            self.selection().write.mode("overwrite").parquet(self.selection_path)
+        return self.spark.read.parquet(self.selection_path)
+
     def stage(self) -> DataFrame:
-        """Select, look up and flatten once; later calls and restarts read the staged copy."""
+        """Select, look up and flatten once; later calls and restarts read the staged copy.
+
+        The selection is staged first, so the lookup join reads a small
+        materialised key list (broadcast when the cap bounds it) instead of
+        re-planning the selection on each side of the join.
+        """
         if not is_committed(self.spark, self.staged_path):
             small = self.cap is not None and self.cap <= BROADCAST_KEY_LIMIT
-            staged = stage_lookups(self.selection(), self.responses, self.run_date, small)
+            staged = stage_lookups(self.staged_selection(), self.responses, self.run_date, small)
             staged.write.mode("overwrite").parquet(self.staged_path)
         return self.spark.read.parquet(self.staged_path)
 

@@ -20,15 +20,19 @@ from resync.sources.tables import PROFILE_HISTORY, SYNC_ERRORS
 
 # NULL is written as \N so that it stays distinct from the empty string.
 CSV_NULL = r"\N"
-_CSV_OPTIONS = {
+_CSV_COMMON = {
     "header": "true",
     "nullValue": CSV_NULL,
-    "emptyValue": '""',
     "quote": '"',
     "escape": '"',
-    "multiLine": "true",
     "encoding": "UTF-8",
+    # Text is kept exactly: no white space is trimmed on either side.
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
+# Empty strings are written as a quoted "" and read back as ''.
+_CSV_WRITE = {**_CSV_COMMON, "emptyValue": '""', "quoteAll": "false"}
+_CSV_READ = {**_CSV_COMMON, "multiLine": "true"}
 
 
 def batch_folder(table: str, batch_id: str) -> str:
@@ -80,12 +84,12 @@ def init_target(spark: SparkSession, table: str, schema: T.StructType) -> None:
 
 def write_csv(df: DataFrame, folder: str) -> None:
     """Write a CSV copy with a header; NULL and '' stay distinct, text is quoted as needed."""
-    df.write.mode("overwrite").options(**_CSV_OPTIONS).csv(folder)
+    df.write.mode("overwrite").options(**_CSV_WRITE).csv(folder)
 
 
 def read_csv(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
     """Read a CSV copy written by :func:`write_csv` back with its schema."""
-    return spark.read.schema(schema).options(**_CSV_OPTIONS).csv(folder)
+    return spark.read.schema(schema).options(**_CSV_READ).csv(folder)
 
 
 def append_bucketed(spark: SparkSession, df: DataFrame, table_name: str, key: str = "vanid",
