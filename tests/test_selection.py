@@ -1,7 +1,5 @@
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from resync.operators import selection as sel
 from resync.sources.tables import PROFILE_HISTORY, SYNC_ERRORS
 
@@ -63,10 +61,9 @@ def test_watermarks_keep_hot_contact_as_one_row(spark):
     assert w[2].last_sync == dt.date(2001, 3, 2)
 
 
-def test_stale_keys_plan_has_no_cartesian_or_python(spark, tmp_path):
+def test_stale_keys_plan_has_no_cartesian_or_python(spark):
     feed = spark.createDataFrame([(1, ts("2001-01-01 00:00"))], FEED)
     plan = sel.stale_keys(feed, history_rows(spark, []),
                           spark.createDataFrame([], SYNC_ERRORS))._jdf.queryExecution().executedPlan().toString()
     for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
         assert bad not in plan
-    assert F is not None

@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from resync.jobs import DEFAULT_RUN_DATE, sync as jobs
+from resync.jobs import DEFAULT_RUN_DATE, selection, sync as jobs
 from resync.plans import sync as plan
 from resync.plans.workspace import new_workspace
 from resync.sources import sinks
@@ -34,10 +34,8 @@ def uninterrupted(spark):
 
 def test_run_invariants(spark, uninterrupted):
     result, (hist, ledger), targets = uninterrupted
-    selected = spark_rows(jobs.selection.stale_keys(spark, SF)) if hasattr(jobs, "selection") else None
     outcomes = Counter(r[1] for r in result.elements())
     assert outcomes["enriched"] + outcomes["error"] == sum(result.values())
-    from resync.jobs import selection
     assert Counter((r[0],) for r in result.elements()) == spark_rows(selection.stale_keys(spark, SF))
     base_hist = spark_rows(read_table(spark, SF, "profile_history"))
     base_ledger = spark_rows(read_table(spark, SF, "sync_errors"))
@@ -45,7 +43,6 @@ def test_run_invariants(spark, uninterrupted):
     assert sum(ledger.values()) == sum(base_ledger.values()) + outcomes["error"]
     assert all(r[2] is None for r in result if r[1] == "enriched")
     assert all(r[2] is not None and len(r[2]) <= 999 for r in result if r[1] == "error")
-    assert selected is None or selected
 
 
 def test_second_run_only_retries_merged_records(spark, uninterrupted):
@@ -94,7 +91,6 @@ def test_drain_backlog_laws(spark):
     assert 0 < len(by_round[n]) <= 50
     for i in range(2, n + 1):
         assert min(by_round[i]) > max(by_round[i - 1])
-    from resync.jobs import selection
     uncapped = {r.vanid for r in selection.stale_keys(spark, SF, cap=None).collect()}
     assert set(keys) <= uncapped
     # Only keys that became up to date through another key's document are skipped.
