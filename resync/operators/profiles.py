@@ -17,7 +17,6 @@ from resync.functions.custom_fields import PROFILE_FIELDS, FieldSpec, decode_cod
 from resync.functions.dates import date_prefix, run_date_text
 from resync.functions.text import RACE_RELABEL_RULES, join_names, relabel
 from resync.operators.responses import usable_documents
-from resync.sources.documents import parse_payload
 from resync.sources.tables import HISTORY_COLUMNS
 
 
@@ -109,7 +108,3 @@ def relabel_terms(responses: DataFrame, rules=RACE_RELABEL_RULES) -> DataFrame:
                       .distinct())
     return names.select("source_name", relabel("source_name", rules).alias("label"))
 
-
-def parse_only(payload: str = "payload") -> Column:
-    """Payload parsed with the document schema (re-exported for convenience)."""
-    return parse_payload(payload)

@@ -34,12 +34,11 @@ from resync.functions.paths import native_path
 from resync.operators.profiles import profile_columns
 from resync.operators.responses import failure_text, lookup_documents
 from resync.operators.selection import DEFAULT_CAP, cap_batch, needs_refresh, stale_contacts, stale_keys
-from resync.plans.workspace import is_committed, list_subfolders, path_exists
+from resync.plans.workspace import is_committed
 from resync.sources.documents import is_usable, parse_payload
 from resync.sources.sinks import (
     append_once,
     batch_folder,
-    read_csv,
     read_history,
     read_ledger,
     write_csv,
@@ -264,33 +263,34 @@ def drain_backlog(spark: SparkSession, feed: DataFrame, responses: DataFrame, ta
         responses.join(wanted, "path", "left_semi").write.mode("overwrite").parquet(narrowed_path)
     narrowed = spark.read.parquet(narrowed_path)
 
-    results = []
+    # Each round's rows go to results/round=<n>; later rounds read every
+    # earlier round with one listing instead of a growing union of plans.
+    results_path = os.path.join(state, "results")
     round_no = 0
     while True:
         round_no += 1
         run_id = f"{drain_id}-round{round_no:05d}"
-        rounds_before = [f"{drain_id}-round{r:05d}" for r in range(1, round_no)]
         candidates = backlog
-        if rounds_before:
-            attempted = spark.read.parquet(*[os.path.join(targets.state, r, "staged") for r in rounds_before]) \
-                .select(F.col("key").alias("vanid"))
-            added = spark.read.parquet(*[batch_folder(targets.history, r) for r in rounds_before]) \
-                .groupBy("vanid").agg(F.max(sync_date("date_updated")).alias("_added_sync"))
+        if round_no > 1:
+            attempted = spark.read.parquet(results_path).select("vanid")
+            added = (spark.read.schema(PROFILE_HISTORY)
+                          .parquet(batch_folder(targets.history, f"{drain_id}-round*"))
+                          .groupBy("vanid").agg(F.max(sync_date("date_updated")).alias("_added_sync")))
             candidates = (backlog.join(attempted, "vanid", "left_anti")
                                  .join(added, "vanid", "left")
                                  .withColumn("last_sync", F.greatest("last_sync", "_added_sync"))
                                  .where(needs_refresh()))
         selection = cap_batch(candidates.select("vanid"), cap)
         run = SyncRun(spark, feed, narrowed, targets, run_date, cap, run_id, selection=selection)
-        staged = run.stage()
-        if staged.isEmpty():
+        if run.staged_selection().isEmpty():
             break
+        run.stage()
         run.append_history()
         run.append_ledger()
-        results.append(run.result().withColumn("round", F.lit(round_no)))
-    if not results:
+        round_folder = os.path.join(results_path, f"round={round_no}")
+        if not is_committed(spark, round_folder):
+            run.result().write.mode("overwrite").parquet(round_folder)
+    if round_no == 1:
         return spark.createDataFrame([], "vanid bigint, round int, outcome string, error string")
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
+    out = spark.read.parquet(results_path)
     return out.select("vanid", "round", "outcome", "error")
