@@ -5,7 +5,7 @@
 ``contact_external_ids``, ``api_responses``, ``custom_fields_catalog``).
 Jobs that write (sync runs, merges, sinks) work on copies in a fresh
 workspace under the session's checkpoint folder and never modify the
-input tables.  Some jobs have a reference SQL statement beside their code
+input tables.  Some jobs have a SQL statement beside their code
 (``<job>.sql``) stating the same result over views named after the tables.
 """
 
@@ -18,12 +18,12 @@ DEFAULT_RUN_DATE = dt.date(2027, 1, 1)
 _SQL_DIR = os.path.dirname(__file__)
 
 
-def reference_sql(name: str) -> str:
-    """The reference SQL statement stored beside the jobs as ``<name>.sql``."""
+def job_sql(name: str) -> str:
+    """The SQL statement stored beside the jobs as ``<name>.sql``."""
     with open(os.path.join(_SQL_DIR, f"{name}.sql"), encoding="utf-8") as fh:
         return fh.read()
 
 
-def reference_sql_names() -> list[str]:
-    """Names of the jobs that have a reference SQL statement."""
+def jobs_with_sql() -> list[str]:
+    """Names of the jobs that have a SQL statement."""
     return sorted(f[:-4] for f in os.listdir(_SQL_DIR) if f.endswith(".sql"))

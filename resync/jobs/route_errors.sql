@@ -8,7 +8,7 @@ WITH latest AS (
                                           payload ASC NULLS LAST, error ASC NULLS LAST) AS rn
     FROM api_responses) t
   WHERE rn = 1
-), judged AS (
+), checked AS (
   SELECT *,
          coalesce(CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' END, false) AS is_object,
          coalesce(CASE WHEN status = 200 AND json_valid(payload) AND json_type(payload) = 'OBJECT'
@@ -27,4 +27,4 @@ SELECT path,
                                WHEN payload IS NULL OR regexp_full_match(payload, '\s*') THEN 'empty payload'
                                WHEN NOT is_object THEN 'payload is not a JSON object'
                                ELSE 'payload has no integer vanId' END) END AS error
-FROM judged
+FROM checked

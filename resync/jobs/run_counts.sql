@@ -20,7 +20,7 @@ WITH m AS (
                                           payload ASC NULLS LAST, error ASC NULLS LAST) AS rn
     FROM api_responses) t
   WHERE rn = 1
-), judged AS (
+), checked AS (
   SELECT sel.vanid,
          coalesce(CASE WHEN l.status = 200 AND json_valid(l.payload) AND json_type(l.payload) = 'OBJECT'
                        THEN json_type(json_extract(l.payload, '$.vanId')) IN ('BIGINT', 'UBIGINT') END, false) AS ok
@@ -29,4 +29,4 @@ WITH m AS (
 SELECT count(*) AS selected,
        count(*) FILTER (WHERE ok) AS enriched,
        count(*) FILTER (WHERE NOT ok) AS errors
-FROM judged
+FROM checked

@@ -1,5 +1,5 @@
 -- Every fetch that is not a usable document, as a ledger row with its path.
-WITH judged AS (
+WITH checked AS (
   SELECT *,
          coalesce(CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' END, false) AS is_object,
          coalesce(CASE WHEN status = 200 AND json_valid(payload) AND json_type(payload) = 'OBJECT'
@@ -15,4 +15,4 @@ SELECT CASE WHEN starts_with(path, 'people/') AND regexp_full_match(substr(path,
                      WHEN payload IS NULL OR regexp_full_match(payload, '\s*') THEN 'empty payload'
                      WHEN NOT is_object THEN 'payload is not a JSON object'
                      ELSE 'payload has no integer vanId' END) AS error
-FROM judged WHERE NOT ok
+FROM checked WHERE NOT ok

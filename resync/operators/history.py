@@ -95,5 +95,7 @@ def history_orphans(history: DataFrame, feed: DataFrame) -> DataFrame:
     per_key = history.groupBy("vanid").agg(
         F.count(F.lit(1)).alias("history_rows"),
         F.max(sync_date("date_updated")).alias("last_sync"))
-    in_feed = feed.select("vanid").where(F.col("vanid").isNotNull())
+    # Feed keys are de-duplicated map-side first, so the hot placeholder
+    # contact's many rows do not all reach one join task.
+    in_feed = feed.select("vanid").where(F.col("vanid").isNotNull()).distinct()
     return per_key.join(in_feed, "vanid", "left_anti")

@@ -1,4 +1,4 @@
-"""Helpers comparing Spark results with DuckDB reference SQL or Python expectations."""
+"""Helpers comparing Spark results with SQL statements run by DuckDB or with plain-Python expectations."""
 
 from __future__ import annotations
 

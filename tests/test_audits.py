@@ -115,3 +115,18 @@ def test_upsert_snapshot_replaces_and_inserts(spark):
     got = spark_rows(history.upsert_profile_snapshot(spark, d))
     assert_same(got, Counter(merged.values()))
     assert sum(got.values()) == len(merged)
+
+
+def test_retry_transient_errors_rewrites_the_ledger(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from resync.sources.tables import read_table
+    d = folder("odd")
+    target = str(tmp_path / "ledger")
+    released = monitoring.retry_transient_errors(spark, d, target=target)
+    kept = spark.read.parquet(target)
+    ledger = read_table(spark, d, "sync_errors")
+    released_keys = {r.vanid for r in released.collect()}
+    assert not released_keys & {r.vanid for r in kept.collect()}
+    assert kept.count() + released.agg(F.sum("entries")).first()[0] == ledger.count()
+    assert kept.where(F.col("vanid").isNull()).count() == ledger.where(F.col("vanid").isNull()).count()

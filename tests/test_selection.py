@@ -16,6 +16,7 @@ def history_rows(spark, rows):
 
 
 def test_selection_edge_cases(spark):
+    # Made-up contacts and ledger rows covering each selection case.
     feed = spark.createDataFrame([
         (1, ts("2001-01-10 00:00")), (2, ts("2001-01-10 00:00")), (3, ts("2001-01-05 00:00")),
         (4, ts("2001-01-05 09:00")), (5, ts("2001-01-02 00:00")), (6, ts("2001-01-10 00:00")),

@@ -27,7 +27,7 @@ def state_of(spark, targets):
 
 @pytest.fixture(scope="module")
 def uninterrupted(spark):
-    targets = fresh_targets(spark, "reference-run")
+    targets = fresh_targets(spark, "uninterrupted-run")
     result = jobs.sync_run(spark, SF, targets).run()
     return spark_rows(result), state_of(spark, targets), targets
 
@@ -175,6 +175,7 @@ def test_requests_and_expansions(spark):
 
 
 def test_route_errors_cut_long_text(spark):
+    # A made-up server error page longer than the ledger keeps.
     long_error = "500 Server Error: " + "x" * 1200
     df = spark.createDataFrame(
         [("people/42", 500, None, long_error, dt.datetime(2026, 6, 1)),
