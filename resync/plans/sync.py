@@ -242,10 +242,15 @@ def drain_backlog(spark: SparkSession, feed: DataFrame, responses: DataFrame, ta
     tables as updated by the earlier rounds, except that keys attempted
     before are never selected again.  Instead of re-aggregating the whole
     change feed every round, the backlog (every stale contact, with its
-    watermarks) is computed and staged once; between rounds the tables only
-    grow by the rounds' own batches, so a round re-checks staleness of the
-    remaining backlog against the sync dates those batches added.  The
-    landed responses are likewise narrowed to the backlog's paths once.
+    watermarks) is computed once and stored range-partitioned and sorted by
+    ``vanid``.  Between rounds the tables only grow by the rounds' own
+    batches, which can only make keys ineligible, and each round takes the
+    smallest eligible keys; so round ``r`` draws exactly from the backlog
+    keys above round ``r - 1``'s largest key, re-checked against the sync
+    dates the earlier rounds appended.  That range filter prunes row groups
+    of the sorted backlog, so no round joins against the growing set of
+    attempted keys.  The landed responses are narrowed to the backlog's
+    paths once.
 
     Returns ``vanid, round, outcome, error`` for every attempted key.
     """
@@ -254,6 +259,7 @@ def drain_backlog(spark: SparkSession, feed: DataFrame, responses: DataFrame, ta
     backlog_path = os.path.join(state, "backlog")
     if not is_committed(spark, backlog_path):
         (stale_contacts(feed, read_history(spark, targets.history), read_ledger(spark, targets.ledger))
+            .repartitionByRange("vanid").sortWithinPartitions("vanid")
             .write.mode("overwrite").parquet(backlog_path))
     backlog = spark.read.parquet(backlog_path)
 
@@ -272,11 +278,14 @@ def drain_backlog(spark: SparkSession, feed: DataFrame, responses: DataFrame, ta
         run_id = f"{drain_id}-round{round_no:05d}"
         candidates = backlog
         if round_no > 1:
-            attempted = spark.read.parquet(results_path).select("vanid")
+            previous = f"{drain_id}-round{round_no - 1:05d}"
+            last_key = spark.read.parquet(os.path.join(targets.state, previous, "selection")) \
+                .agg(F.max("vanid")).first()[0]
             added = (spark.read.schema(PROFILE_HISTORY)
                           .parquet(batch_folder(targets.history, f"{drain_id}-round*"))
+                          .where(F.col("vanid") > F.lit(last_key))
                           .groupBy("vanid").agg(F.max(sync_date("date_updated")).alias("_added_sync")))
-            candidates = (backlog.join(attempted, "vanid", "left_anti")
+            candidates = (backlog.where(F.col("vanid") > F.lit(last_key))
                                  .join(added, "vanid", "left")
                                  .withColumn("last_sync", F.greatest("last_sync", "_added_sync"))
                                  .where(needs_refresh()))
