@@ -263,11 +263,17 @@ def drain_backlog(spark: SparkSession, feed: DataFrame, responses: DataFrame, ta
             .write.mode("overwrite").parquet(backlog_path))
     backlog = spark.read.parquet(backlog_path)
 
-    wanted = backlog.select(native_path("vanid").alias("path"))
-    narrowed_path = os.path.join(state, "responses")
-    if not is_committed(spark, narrowed_path):
-        responses.join(wanted, "path", "left_semi").write.mode("overwrite").parquet(narrowed_path)
-    narrowed = spark.read.parquet(narrowed_path)
+    # Narrowing the responses to the backlog's paths pays off once the
+    # backlog spans several rounds; a backlog that fits one round looks its
+    # keys up directly.
+    backlog_size = backlog.count()
+    narrowed = responses
+    if cap is not None and backlog_size > cap:
+        wanted = backlog.select(native_path("vanid").alias("path"))
+        narrowed_path = os.path.join(state, "responses")
+        if not is_committed(spark, narrowed_path):
+            responses.join(wanted, "path", "left_semi").write.mode("overwrite").parquet(narrowed_path)
+        narrowed = spark.read.parquet(narrowed_path)
 
     # Each round's rows go to results/round=<n>; later rounds read every
     # earlier round with one listing instead of a growing union of plans.
@@ -291,7 +297,8 @@ def drain_backlog(spark: SparkSession, feed: DataFrame, responses: DataFrame, ta
                                  .where(needs_refresh()))
         selection = cap_batch(candidates.select("vanid"), cap)
         run = SyncRun(spark, feed, narrowed, targets, run_date, cap, run_id, selection=selection)
-        if run.staged_selection().isEmpty():
+        selected = run.staged_selection().count()
+        if selected == 0:
             break
         run.stage()
         run.append_history()
@@ -299,6 +306,11 @@ def drain_backlog(spark: SparkSession, feed: DataFrame, responses: DataFrame, ta
         round_folder = os.path.join(results_path, f"round={round_no}")
         if not is_committed(spark, round_folder):
             run.result().write.mode("overwrite").parquet(round_folder)
+        # A round that did not fill its cap took every eligible key, and
+        # eligibility only shrinks, so the next round would select nothing.
+        if cap is None or selected < cap:
+            round_no += 1
+            break
     if round_no == 1:
         return spark.createDataFrame([], "vanid bigint, round int, outcome string, error string")
     out = spark.read.parquet(results_path)
