@@ -100,12 +100,15 @@ YEAR_ONLY = r"^[0-9]{4}$"
 
 
 def dob_class(payload="payload", doc="doc"):
-    """Format class of a document's ``dateOfBirth``; absent and null keys are told apart."""
+    """Format class of a document's ``dateOfBirth``; absent and null keys are told apart.
+
+    Only documents whose parsed ``dateOfBirth`` is NULL need the key list of
+    the raw payload, so the second look at the JSON is limited to them.
+    """
     d = F.col(doc)["dateOfBirth"]
     present = F.array_contains(F.json_object_keys(F.col(payload)), "dateOfBirth")
     valid_date = F.try_to_date(F.substring(d, 1, 10), "yyyy-MM-dd").isNotNull()
-    return (F.when(~present, "absent")
-             .when(d.isNull(), "null")
+    return (F.when(d.isNull(), F.when(present, "null").otherwise("absent"))
              .when(d == "", "empty")
              .when(d.rlike(ISO_TIMESTAMP) & valid_date, "iso_timestamp")
              .when(d.rlike(ISO_DATE) & valid_date, "iso_date")
