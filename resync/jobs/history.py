@@ -117,3 +117,15 @@ def sync_coverage_by_committee(spark: SparkSession, tables_dir: str) -> DataFram
     return contacts.sync_coverage_by_committee(read_table(spark, tables_dir, "contact_feed"),
                                                _history(spark, tables_dir),
                                                read_table(spark, tables_dir, "sync_errors"))
+
+
+def sync_lag_by_committee(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per committee: synced contacts, those behind, and lag days (mean, median, 90th percentile, max)."""
+    return contacts.sync_lag_by_committee(read_table(spark, tables_dir, "contact_feed"), _history(spark, tables_dir))
+
+
+def backlog_drain_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Backlog, daily change rate and the number of daily capped runs needed to drain the backlog."""
+    return contacts.backlog_drain_forecast(read_table(spark, tables_dir, "contact_feed"),
+                                           _history(spark, tables_dir),
+                                           read_table(spark, tables_dir, "sync_errors"))

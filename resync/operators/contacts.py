@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from resync.operators.history import latest_profiles
-from resync.operators.selection import contact_modifications, last_syncs, needs_refresh, stale_contacts
+from resync.operators.selection import (DEFAULT_CAP, contact_modifications, last_syncs, needs_refresh,
+                                        stale_contacts)
 from resync.sources.tables import PROFILE_VALUE_COLUMNS
 
 
@@ -119,3 +120,73 @@ def sync_lags(feed: DataFrame, history: DataFrame) -> DataFrame:
             .select("vanid", F.datediff(F.to_date("max_datemodified"), F.col("last_sync")).cast("bigint")
                     .alias("lag_days")))
 
+
+
+def sync_lag_by_committee(feed: DataFrame, history: DataFrame, percents=(50, 90)) -> DataFrame:
+    """Per committee: how far its synced contacts' latest change lies past their latest sync.
+
+    A contact's lag is the days from its latest sync to its latest change
+    (``sync_lags``); positive means the CRM changed after the sync.  Only
+    contacts with both a change time and a readable sync count, under every
+    committee on any of their feed rows.  Quantiles are exact nearest-rank
+    values: the smallest lag whose cumulative count reaches ``p`` percent of
+    the committee's contacts.
+
+    Lags are whole days, so the (committee, lag) histogram holds at most one
+    row per distinct lag for a committee however many contacts it has; the
+    counts combine map-side and only the histogram is windowed, so a
+    committee holding a third of the feed still ranks a few thousand rows.
+
+    Columns: ``committee_id, synced_contacts, behind, mean_lag_days,
+    p<p>_lag_days..., max_lag_days``.
+    """
+    feed = feed.where(F.col("vanid").isNotNull())
+    pairs = feed.select("committee_id", "vanid").distinct()
+    hist = (pairs.join(sync_lags(feed, history), "vanid")
+                 .groupBy("committee_id", "lag_days").agg(F.count(F.lit(1)).alias("n")))
+    upto = Window.partitionBy("committee_id").orderBy("lag_days").rowsBetween(Window.unboundedPreceding,
+                                                                            Window.currentRow)
+    ranked = (hist.withColumn("cum", F.sum("n").over(upto))
+                  .withColumn("total", F.sum("n").over(Window.partitionBy("committee_id"))))
+    lag, n = F.col("lag_days"), F.col("n")
+    quantiles = [F.min(F.when(F.col("cum") * 100 >= F.col("total") * p, lag)).alias(f"p{p}_lag_days")
+                 for p in percents]
+    return ranked.groupBy("committee_id").agg(
+        F.sum(n).alias("synced_contacts"),
+        F.coalesce(F.sum(F.when(lag > 0, n)), F.lit(0)).alias("behind"),
+        (F.sum(lag * n) / F.sum(n)).alias("mean_lag_days"),
+        *quantiles,
+        F.max(lag).alias("max_lag_days"))
+
+
+def backlog_drain_forecast(feed: DataFrame, history: DataFrame, ledger: DataFrame,
+                           cap: int = DEFAULT_CAP, window_days: int = 28) -> DataFrame:
+    """How many daily capped runs the current refresh backlog needs at the present change rate.
+
+    ``backlog`` is every contact needing a refresh now and not in the ledger
+    (the selection without its cap).  ``daily_changes`` is the number of
+    distinct (contact, day) changes in the ``window_days`` days up to the
+    feed's latest change day, per day: each such change makes a synced
+    contact stale again.  One run a day refreshes up to ``cap`` contacts, so
+    the backlog shrinks by ``cap - daily_changes`` a day and ``runs_needed``
+    is ``ceil(backlog / (cap - daily_changes))``: 0 for an empty backlog,
+    NULL when changes arrive at least as fast as the cap drains them.
+
+    The change days are reduced to distinct (contact, day) pairs inside the
+    window before counting; the window's end is a scalar subquery over the
+    per-day counts.  Columns: ``backlog, daily_changes, cap, runs_needed``.
+    """
+    per_day = (feed.where(F.col("vanid").isNotNull() & F.col("datemodified").isNotNull())
+                   .select("vanid", F.to_date("datemodified").alias("day")).distinct()
+                   .groupBy("day").agg(F.count(F.lit(1)).alias("changes")))
+    last_day = per_day.agg(F.max("day")).scalar()
+    rate = (per_day.where(F.col("day") > F.date_sub(last_day, window_days))
+                   .agg(F.coalesce(F.sum("changes"), F.lit(0)).alias("changes"))
+                   .select((F.col("changes") / F.lit(float(window_days))).alias("daily_changes")))
+    backlog = stale_contacts(feed, history, ledger).agg(F.count(F.lit(1)).alias("backlog"))
+    b, r, c = F.col("backlog"), F.col("daily_changes"), F.lit(cap).cast("bigint")
+    return (backlog.select(b, rate.scalar().alias("daily_changes"))
+                   .select(b, "daily_changes", c.alias("cap"),
+                           F.when(b == 0, F.lit(0).cast("bigint"))
+                            .when(r >= c, F.lit(None).cast("bigint"))
+                            .otherwise(F.ceil(b / (c - r))).alias("runs_needed")))

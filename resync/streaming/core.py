@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from resync.plans.workspace import path_exists
 
@@ -43,12 +43,24 @@ def run_available(query: StreamingQuery) -> None:
         raise err
 
 
-def append_to_files(df: DataFrame, sink: str, checkpoint: str, trigger_once: bool = True,
-                    processing_time: str | None = None) -> StreamingQuery:
+# Trigger of the run-to-completion jobs: consume what has landed, then stop.
+AVAILABLE_NOW = {"availableNow": True}
+
+
+def start(writer: DataStreamWriter, trigger: dict | None = None, path: str | None = None) -> StreamingQuery:
+    """Start a configured writer with ``DataStreamWriter.trigger`` keywords.
+
+    ``None`` means ``availableNow``; pass e.g. ``{"processingTime": "5 minutes"}``
+    to keep the query running.
+    """
+    writer = writer.trigger(**(trigger or AVAILABLE_NOW))
+    return writer.start(path) if path else writer.start()
+
+
+def append_to_files(df: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Start an append-mode query into a Parquet file sink (exactly once per checkpoint)."""
     writer = df.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if trigger_once else writer.trigger(processingTime=processing_time)
-    return writer.start(sink)
+    return start(writer, trigger, sink)
 
 
 def batch_writer(target: str, mode: str = "overwrite"):

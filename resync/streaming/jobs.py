@@ -1,8 +1,11 @@
 """Continuous versions of the sync jobs.
 
-Each ``start_*`` function starts a streaming query from a landing location
-and returns it; each ``stream_*`` job runs the query until its input is
-consumed (``availableNow``) and returns what the sink holds.
+Each ``start_*`` function starts a streaming query from landing locations
+into a :class:`StreamPaths` root and returns it.  Its ``trigger`` takes
+``DataStreamWriter.trigger`` keywords: ``None`` consumes what has landed and
+stops (``availableNow``), ``{"processingTime": "5 minutes"}`` keeps the query
+running.  Each ``stream_*`` job starts its query that way, waits for it and
+returns what the sink holds.
 """
 
 from __future__ import annotations
@@ -31,7 +34,7 @@ from resync.sources.tables import (
     read_table,
     table_path,
 )
-from resync.streaming.core import append_to_files, batch_writer, read_batches, read_stream, run_available
+from resync.streaming.core import append_to_files, batch_writer, read_batches, read_stream, run_available, start
 
 FEED_COLUMNS = [f.name for f in CONTACT_FEED]
 
@@ -65,21 +68,36 @@ def errors_stream(responses: DataFrame) -> DataFrame:
                                   failure_text().alias("error"))
 
 
+def start_flatten_responses(spark: SparkSession, responses_location: str, p: StreamPaths,
+                            run_date: dt.date = DEFAULT_RUN_DATE, trigger: dict | None = None,
+                            max_files_per_trigger: int | None = None):
+    """Flatten landed lookups as they arrive into a Parquet history sink."""
+    src = read_stream(spark, responses_location, API_RESPONSES, max_files_per_trigger)
+    return append_to_files(flattened_stream(src, run_date), p.sink, p.checkpoint, trigger)
+
+
 def stream_flatten_responses(spark: SparkSession, tables_dir: str, run_date: dt.date = DEFAULT_RUN_DATE,
                              root: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Flatten landed lookups as they arrive into a history sink; returns the sink."""
     p = _paths(spark, "stream_flatten_responses", root)
-    src = read_stream(spark, table_path(tables_dir, "api_responses"), API_RESPONSES, max_files_per_trigger)
-    run_available(append_to_files(flattened_stream(src, run_date), p.sink, p.checkpoint))
+    run_available(start_flatten_responses(spark, table_path(tables_dir, "api_responses"), p, run_date,
+                                          max_files_per_trigger=max_files_per_trigger))
     return spark.read.parquet(p.sink)
 
 
+def start_route_errors(spark: SparkSession, responses_location: str, p: StreamPaths,
+                       trigger: dict | None = None, max_files_per_trigger: int | None = None):
+    """Route failed lookups as they arrive into a Parquet ledger sink."""
+    src = read_stream(spark, responses_location, API_RESPONSES, max_files_per_trigger)
+    return append_to_files(errors_stream(src), p.sink, p.checkpoint, trigger)
+
+
 def stream_route_errors(spark: SparkSession, tables_dir: str, root: str | None = None,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Route failed lookups as they arrive into a ledger sink; returns the sink."""
     p = _paths(spark, "stream_route_errors", root)
-    src = read_stream(spark, table_path(tables_dir, "api_responses"), API_RESPONSES, max_files_per_trigger)
-    run_available(append_to_files(errors_stream(src), p.sink, p.checkpoint))
+    run_available(start_route_errors(spark, table_path(tables_dir, "api_responses"), p,
+                                     max_files_per_trigger=max_files_per_trigger))
     return spark.read.parquet(p.sink)
 
 
@@ -92,7 +110,7 @@ WATERMARK_LOG = T.StructType([
 
 
 def start_key_watermarks(spark: SparkSession, feed_location: str, p: StreamPaths,
-                         max_files_per_trigger: int | None = None):
+                         max_files_per_trigger: int | None = None, trigger: dict | None = None):
     """Per-contact latest modification kept as streaming state.
 
     The aggregation state lives in the checkpoint; each micro-batch emits
@@ -102,10 +120,10 @@ def start_key_watermarks(spark: SparkSession, feed_location: str, p: StreamPaths
     feed = read_stream(spark, feed_location, CONTACT_FEED, max_files_per_trigger)
     state = (feed.where(F.col("vanid").isNotNull())
                  .groupBy("vanid").agg(F.max("datemodified").alias("max_datemodified")))
-    return (state.writeStream.outputMode("update")
-                 .option("checkpointLocation", p.checkpoint)
-                 .foreachBatch(batch_writer(p.sink))
-                 .trigger(availableNow=True).start())
+    writer = (state.writeStream.outputMode("update")
+                   .option("checkpointLocation", p.checkpoint)
+                   .foreachBatch(batch_writer(p.sink)))
+    return start(writer, trigger)
 
 
 def current_watermarks(spark: SparkSession, p: StreamPaths) -> DataFrame:
@@ -134,16 +152,23 @@ def stream_stale_keys(spark: SparkSession, tables_dir: str, root: str | None = N
     return exclude_failed(state, ledger).select("vanid")
 
 
-def stream_feed_dedup(spark: SparkSession, tables_dir: str, root: str | None = None,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """First-seen feed rows appended to a sink; re-deliveries in later micro-batches are dropped.
+def start_feed_dedup(spark: SparkSession, feed_location: str, p: StreamPaths, trigger: dict | None = None,
+                     max_files_per_trigger: int | None = None):
+    """Append first-seen feed rows to a Parquet sink, dropping re-deliveries.
 
     The seen-row set is streaming state.  It is kept without a watermark:
     copies of a row may arrive arbitrarily far apart.
     """
+    feed = read_stream(spark, feed_location, CONTACT_FEED, max_files_per_trigger)
+    return append_to_files(feed.dropDuplicates(FEED_COLUMNS), p.sink, p.checkpoint, trigger)
+
+
+def stream_feed_dedup(spark: SparkSession, tables_dir: str, root: str | None = None,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """First-seen feed rows appended to a sink; re-deliveries in later micro-batches are dropped."""
     p = _paths(spark, "stream_feed_dedup", root)
-    feed = read_stream(spark, table_path(tables_dir, "contact_feed"), CONTACT_FEED, max_files_per_trigger)
-    run_available(append_to_files(feed.dropDuplicates(FEED_COLUMNS), p.sink, p.checkpoint))
+    run_available(start_feed_dedup(spark, table_path(tables_dir, "contact_feed"), p,
+                                   max_files_per_trigger=max_files_per_trigger))
     return spark.read.parquet(p.sink).select(*FEED_COLUMNS)
 
 
@@ -154,42 +179,56 @@ DAY_LOG = T.StructType([
 ])
 
 
-def stream_modifications_per_day(spark: SparkSession, tables_dir: str, root: str | None = None,
-                                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Changes and changed contacts per day of modification, late rows included.
+def start_modifications_per_day(spark: SparkSession, feed_location: str, p: StreamPaths,
+                                trigger: dict | None = None, max_files_per_trigger: int | None = None):
+    """Per (day of modification, contact) row counts as streaming state, late rows included.
 
     State is a one-day event-time window per contact holding its row count;
-    each micro-batch logs the windows it touched.  Counts only grow, so the
-    compacted log keeps each window's largest count.
+    each micro-batch logs the windows it touched.
     """
-    p = _paths(spark, "stream_modifications_per_day", root)
-    feed = read_stream(spark, table_path(tables_dir, "contact_feed"), CONTACT_FEED, max_files_per_trigger)
+    feed = read_stream(spark, feed_location, CONTACT_FEED, max_files_per_trigger)
     windows = (feed.where(F.col("datemodified").isNotNull())
                    .groupBy(F.window("datemodified", "1 day").alias("w"), "vanid")
                    .agg(F.count(F.lit(1)).alias("rows"))
                    .select(F.col("w.start").cast("date").alias("day"), "vanid", "rows"))
-    q = (windows.writeStream.outputMode("update").option("checkpointLocation", p.checkpoint)
-                .foreachBatch(batch_writer(p.sink)).trigger(availableNow=True).start())
-    run_available(q)
+    writer = (windows.writeStream.outputMode("update").option("checkpointLocation", p.checkpoint)
+                     .foreachBatch(batch_writer(p.sink)))
+    return start(writer, trigger)
+
+
+def modifications_per_day(spark: SparkSession, p: StreamPaths) -> DataFrame:
+    """Changes and changed contacts per day from the logged windows.
+
+    Counts only grow, so the compacted log keeps each window's largest count.
+    """
     per_key = read_batches(spark, p.sink, DAY_LOG).groupBy("day", "vanid").agg(F.max("rows").alias("rows"))
     return per_key.groupBy("day").agg(F.sum("rows").cast("bigint").alias("feed_rows"),
                                       F.count("vanid").alias("contacts"))
 
 
+def stream_modifications_per_day(spark: SparkSession, tables_dir: str, root: str | None = None,
+                                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Changes and changed contacts per day of modification, late rows included."""
+    p = _paths(spark, "stream_modifications_per_day", root)
+    run_available(start_modifications_per_day(spark, table_path(tables_dir, "contact_feed"), p,
+                                              max_files_per_trigger=max_files_per_trigger))
+    return modifications_per_day(spark, p)
+
+
 # -- merging into a snapshot --------------------------------------------------
 
-def stream_upsert_profiles(spark: SparkSession, tables_dir: str, run_date: dt.date = DEFAULT_RUN_DATE,
-                           root: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A one-row-per-contact profile table kept current by merging each arriving usable lookup.
+def start_upsert_profiles(spark: SparkSession, responses_location: str, p: StreamPaths,
+                          run_date: dt.date = DEFAULT_RUN_DATE, trigger: dict | None = None,
+                          max_files_per_trigger: int | None = None):
+    """Keep a one-row-per-contact profile snapshot current from arriving usable lookups.
 
     Per contact the streaming state keeps the best fetch so far (greatest
     fetch time, then path, then payload); each micro-batch merges the
-    contacts whose best fetch changed into a versioned snapshot, so the
-    result does not depend on arrival order.
+    contacts whose best fetch changed into a versioned snapshot at
+    ``p.sink``, so the result does not depend on arrival order.
     """
-    p = _paths(spark, "stream_upsert_profiles", root)
     target = p.sink
-    src = read_stream(spark, table_path(tables_dir, "api_responses"), API_RESPONSES, max_files_per_trigger)
+    src = read_stream(spark, responses_location, API_RESPONSES, max_files_per_trigger)
     usable = (src.withColumn("doc", parse_payload("payload")).where(is_usable("status", "doc"))
                  .select(F.col("doc")["vanId"].alias("vanid"), "fetched_at", "path", "payload"))
     best = usable.groupBy("vanid").agg(F.max(F.struct("fetched_at", "path", "payload")).alias("best"))
@@ -204,31 +243,39 @@ def stream_upsert_profiles(spark: SparkSession, tables_dir: str, run_date: dt.da
         rows = batch.select(*profile_columns(doc, run_date), F.col("best")["fetched_at"].alias("last_fetched"))
         snapshot.replace_keys(spark, target, rows, batch_id)
 
-    q = (best.writeStream.outputMode("update").option("checkpointLocation", p.checkpoint)
-             .foreachBatch(merge).trigger(availableNow=True).start())
-    run_available(q)
-    return snapshot.read(spark, target)
+    writer = (best.writeStream.outputMode("update").option("checkpointLocation", p.checkpoint)
+                  .foreachBatch(merge))
+    return start(writer, trigger)
+
+
+def stream_upsert_profiles(spark: SparkSession, tables_dir: str, run_date: dt.date = DEFAULT_RUN_DATE,
+                           root: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A one-row-per-contact profile table kept current by merging each arriving usable lookup."""
+    p = _paths(spark, "stream_upsert_profiles", root)
+    run_available(start_upsert_profiles(spark, table_path(tables_dir, "api_responses"), p, run_date,
+                                        max_files_per_trigger=max_files_per_trigger))
+    return snapshot.read(spark, p.sink)
 
 
 # -- sync runs triggered by the feed ------------------------------------------
 
-def stream_incremental_sync(spark: SparkSession, tables_dir: str, run_date: dt.date = DEFAULT_RUN_DATE,
-                            cap: int | None = 10_000, root: str | None = None,
-                            max_files_per_trigger: int | None = None) -> DataFrame:
-    """Run a sync each time change-feed rows arrive, instead of on a schedule.
+SYNC_LOG = T.StructType([T.StructField("vanid", T.LongType()), T.StructField("outcome", T.StringType()),
+                         T.StructField("error", T.StringType()), T.StructField("batch_id", T.LongType())])
 
-    Every micro-batch of the feed is appended to the job's feed table, then a
-    sync run (one run id per micro-batch, so a replayed batch resumes its run
-    rather than starting another) selects over everything landed so far.
-    Returns ``batch_id, vanid, outcome, error`` for every key attempted.
+
+def start_incremental_sync(spark: SparkSession, feed_location: str, responses: DataFrame, p: StreamPaths,
+                           targets: SyncTargets, run_date: dt.date = DEFAULT_RUN_DATE,
+                           cap: int | None = 10_000, trigger: dict | None = None,
+                           max_files_per_trigger: int | None = None):
+    """Run a sync into ``targets`` each time change-feed rows arrive.
+
+    Every micro-batch of the feed is appended to the job's feed table under
+    ``p.root``, then a sync run (one run id per micro-batch, so a replayed
+    batch resumes its run rather than starting another) selects over
+    everything landed so far.  Each run's outcome per key is stored by batch
+    id in ``p.sink``.
     """
-    p = _paths(spark, "stream_incremental_sync", root)
-    targets = SyncTargets(history=os.path.join(p.root, "history"), ledger=os.path.join(p.root, "ledger"),
-                          state=os.path.join(p.root, "state"))
-    seed_targets(spark, read_table(spark, tables_dir, "profile_history"),
-                 read_table(spark, tables_dir, "sync_errors"), targets)
     feed_table = os.path.join(p.root, "feed")
-    responses = read_table(spark, tables_dir, "api_responses")
 
     def trigger_sync(batch: DataFrame, batch_id: int) -> None:
         append_once(spark, batch, feed_table, f"{batch_id:09d}", CONTACT_FEED)
@@ -238,11 +285,25 @@ def stream_incremental_sync(spark: SparkSession, tables_dir: str, run_date: dt.d
         run.result().withColumn("batch_id", F.lit(batch_id).cast("bigint")) \
             .write.mode("overwrite").parquet(os.path.join(p.sink, f"batch-{batch_id:09d}"))
 
-    src = read_stream(spark, table_path(tables_dir, "contact_feed"), CONTACT_FEED, max_files_per_trigger)
-    q = (src.writeStream.option("checkpointLocation", p.checkpoint).foreachBatch(trigger_sync)
-            .trigger(availableNow=True).start())
-    run_available(q)
-    out = T.StructType([T.StructField("vanid", T.LongType()), T.StructField("outcome", T.StringType()),
-                        T.StructField("error", T.StringType()), T.StructField("batch_id", T.LongType())])
-    return read_batches(spark, p.sink, out).select("batch_id", "vanid", "outcome", "error")
+    src = read_stream(spark, feed_location, CONTACT_FEED, max_files_per_trigger)
+    writer = src.writeStream.option("checkpointLocation", p.checkpoint).foreachBatch(trigger_sync)
+    return start(writer, trigger)
+
+
+def stream_incremental_sync(spark: SparkSession, tables_dir: str, run_date: dt.date = DEFAULT_RUN_DATE,
+                            cap: int | None = 10_000, root: str | None = None,
+                            max_files_per_trigger: int | None = None) -> DataFrame:
+    """Run a sync each time change-feed rows arrive, instead of on a schedule.
 
+    History and ledger are copied into the job's folder first; returns
+    ``batch_id, vanid, outcome, error`` for every key each run attempted.
+    """
+    p = _paths(spark, "stream_incremental_sync", root)
+    targets = SyncTargets(history=os.path.join(p.root, "history"), ledger=os.path.join(p.root, "ledger"),
+                          state=os.path.join(p.root, "state"))
+    seed_targets(spark, read_table(spark, tables_dir, "profile_history"),
+                 read_table(spark, tables_dir, "sync_errors"), targets)
+    responses = read_table(spark, tables_dir, "api_responses")
+    run_available(start_incremental_sync(spark, table_path(tables_dir, "contact_feed"), responses, p, targets,
+                                         run_date, cap, max_files_per_trigger=max_files_per_trigger))
+    return read_batches(spark, p.sink, SYNC_LOG).select("batch_id", "vanid", "outcome", "error")

@@ -126,3 +126,23 @@ def test_stream_incremental_sync_attempts_each_key_once_per_run(spark):
     per_batch = got.groupBy("batch_id", "vanid").count().where("count > 1")
     assert per_batch.count() == 0
     assert got.where(~F.col("outcome").isin("enriched", "error")).count() == 0
+
+
+def test_running_query_takes_deliveries_as_they_land(spark):
+    # One query kept running on a processing-time trigger sees each delivery once.
+    land = Landing(spark, "contact_feed", "loaded_at")
+    p = streams.StreamPaths(new_workspace(spark, "stream-running"))
+    land.deliver(1)
+    q = streams.start_feed_dedup(spark, land.folder, p, trigger={"processingTime": "1 second"})
+    try:
+        q.processAllAvailable()
+        first = spark.read.parquet(p.sink).count()
+        land.deliver(4)
+        q.processAllAvailable()
+        assert q.isActive
+    finally:
+        q.stop()
+    got = spark.read.parquet(p.sink).select(*streams.FEED_COLUMNS)
+    want = monitoring.feed_dedup(spark, SF)
+    assert 0 < first < got.count()
+    assert spark_rows(got) == spark_rows(want.select(*streams.FEED_COLUMNS))
