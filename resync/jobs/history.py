@@ -33,6 +33,11 @@ def profile_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hist.profile_change_log(_history(spark, tables_dir))
 
 
+def hub_transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Contacts moving between hubs from one sync to the next, per pair of hubs."""
+    return hist.hub_transfers(_history(spark, tables_dir))
+
+
 def dedup_history(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """History without rows appended twice, written to a new target and read back."""
     target = target or os.path.join(new_workspace(spark, "dedup_history"), "history")

@@ -45,32 +45,51 @@ def profiles_as_of(history: DataFrame, as_of: dt.date) -> DataFrame:
     return first_by(dated, ["vanid"], _profile_order()).select(*HISTORY_COLUMNS, "last_sync")
 
 
-def profile_change_log(history: DataFrame) -> DataFrame:
+def profile_change_log(history: DataFrame, columns=PROFILE_VALUE_COLUMNS) -> DataFrame:
     """Per contact, the profile fields that changed between consecutive syncs.
 
     One row per contact, later sync date and changed column: ``vanid,
     changed_on, column_name, old_value, new_value``.  NULL against a value is
-    a change; NULL against NULL is not.
+    a change; NULL against NULL is not.  Each contact is first reduced to one
+    row per sync date, so the window sees at most one row per calendar day.
+    ``columns`` narrows the comparison to some profile columns.
     """
     per_day = first_by(dated_history(history), ["vanid", "last_sync"], _profile_order())
     w = Window.partitionBy("vanid").orderBy("last_sync")
     with_prev = per_day.select(
         "vanid", "last_sync", F.lag("last_sync").over(w).alias("_prev_sync"),
-        *[F.col(c) for c in PROFILE_VALUE_COLUMNS],
-        *[F.lag(c).over(w).alias(f"_prev_{c}") for c in PROFILE_VALUE_COLUMNS],
+        *[F.col(c) for c in columns],
+        *[F.lag(c).over(w).alias(f"_prev_{c}") for c in columns],
     ).where(F.col("_prev_sync").isNotNull())
     changes = F.array(*[
         F.when(~F.col(c).eqNullSafe(F.col(f"_prev_{c}")),
                F.struct(F.lit(c).alias("column_name"),
                         F.col(f"_prev_{c}").alias("old_value"),
                         F.col(c).alias("new_value")))
-        for c in PROFILE_VALUE_COLUMNS
+        for c in columns
     ])
     return (with_prev.select("vanid", F.col("last_sync").alias("changed_on"),
                              F.explode(F.filter(changes, lambda x: x.isNotNull())).alias("ch"))
                      .select("vanid", "changed_on", "ch.column_name", "ch.old_value", "ch.new_value"))
 
 
+def hub_transfers(history: DataFrame) -> DataFrame:
+    """Moves between hubs from one sync of a contact to its next.
+
+    Per (``from_hub``, ``to_hub``): ``moves``, distinct ``contacts`` moving,
+    and the dates of the first and last move.  A NULL ``from_hub`` is a
+    contact gaining a hub, a NULL ``to_hub`` one losing it.  Counts combine
+    map-side per pair, and distinct contacts run as a two-level aggregation,
+    so a pair taken by most contacts is not gathered in one task.
+    """
+    moves = profile_change_log(history, ["hub"])
+    return (moves.groupBy(F.col("old_value").alias("from_hub"), F.col("new_value").alias("to_hub"))
+                 .agg(F.count(F.lit(1)).alias("moves"),
+                      F.countDistinct("vanid").alias("contacts"),
+                      F.min("changed_on").alias("first_move"),
+                      F.max("changed_on").alias("last_move")))
+
+
 def dedup_history(history: DataFrame) -> DataFrame:
     """History with exact repeats removed (all eleven columns equal, NULL equal to NULL)."""
     return history.select(*HISTORY_COLUMNS).distinct()
