@@ -263,30 +263,43 @@ SYNC_LOG = T.StructType([T.StructField("vanid", T.LongType()), T.StructField("ou
                          T.StructField("error", T.StringType()), T.StructField("batch_id", T.LongType())])
 
 
+# Rows of the per-batch change log a feed-triggered sync selects from.
+CHANGE_LOG = T.StructType([T.StructField("vanid", T.LongType()),
+                           T.StructField("datemodified", T.TimestampNTZType())])
+
+
 def start_incremental_sync(spark: SparkSession, feed_location: str, responses: DataFrame, p: StreamPaths,
                            targets: SyncTargets, run_date: dt.date = DEFAULT_RUN_DATE,
                            cap: int | None = 10_000, trigger: dict | None = None,
                            max_files_per_trigger: int | None = None):
     """Run a sync into ``targets`` each time change-feed rows arrive.
 
-    Every micro-batch of the feed is appended to the job's feed table under
-    ``p.root``, then a sync run (one run id per micro-batch, so a replayed
-    batch resumes its run rather than starting another) selects over
-    everything landed so far.  Each run's outcome per key is stored by batch
-    id in ``p.sink``.
+    The feed is reduced as it streams: streaming state keeps each contact's
+    latest modification, and every micro-batch appends the contacts it
+    touched, with their latest modification, to a change log under
+    ``p.root``.  A sync run (one run id per micro-batch, so a replayed batch
+    resumes its run rather than starting another) then selects over that
+    log, which has the same per-contact latest modifications as the whole
+    landed feed but at most one row per contact and micro-batch, however
+    many feed rows a contact has.  Each run's outcome per key is stored by
+    batch id in ``p.sink``.
     """
-    feed_table = os.path.join(p.root, "feed")
+    change_log = os.path.join(p.root, "changes")
 
     def trigger_sync(batch: DataFrame, batch_id: int) -> None:
-        append_once(spark, batch, feed_table, f"{batch_id:09d}", CONTACT_FEED)
-        feed = read_table_batches(spark, feed_table, CONTACT_FEED)
+        changed = batch.select("vanid", F.col("max_datemodified").alias("datemodified"))
+        append_once(spark, changed, change_log, f"{batch_id:09d}", CHANGE_LOG)
+        feed = read_table_batches(spark, change_log, CHANGE_LOG)
         run = SyncRun(spark, feed, responses, targets, run_date, cap, run_id=f"stream-{batch_id:09d}")
         run.run()
         run.result().withColumn("batch_id", F.lit(batch_id).cast("bigint")) \
             .write.mode("overwrite").parquet(os.path.join(p.sink, f"batch-{batch_id:09d}"))
 
     src = read_stream(spark, feed_location, CONTACT_FEED, max_files_per_trigger)
-    writer = src.writeStream.option("checkpointLocation", p.checkpoint).foreachBatch(trigger_sync)
+    latest = (src.where(F.col("vanid").isNotNull())
+                 .groupBy("vanid").agg(F.max("datemodified").alias("max_datemodified")))
+    writer = (latest.writeStream.outputMode("update").option("checkpointLocation", p.checkpoint)
+                    .foreachBatch(trigger_sync))
     return start(writer, trigger)
 
 

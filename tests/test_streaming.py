@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from resync.jobs import monitoring, selection
+from resync.jobs import monitoring, selection, sync
 from resync.operators import profiles
 from resync.plans.workspace import new_workspace
 from resync.sources.tables import read_table
@@ -128,6 +128,12 @@ def test_stream_incremental_sync_attempts_each_key_once_per_run(spark):
     assert got.where(~F.col("outcome").isin("enriched", "error")).count() == 0
 
 
+def test_stream_incremental_sync_in_one_batch_equals_one_run(spark):
+    got = streams.stream_incremental_sync(spark, SF)
+    assert got.select("batch_id").distinct().count() == 1
+    assert spark_rows(got.select("vanid", "outcome", "error")) == spark_rows(sync.incremental_sync(spark, SF))
+
+
 def test_running_query_takes_deliveries_as_they_land(spark):
     # One query kept running on a processing-time trigger sees each delivery once.
     land = Landing(spark, "contact_feed", "loaded_at")
