@@ -69,7 +69,7 @@ def errors_stream(responses: DataFrame) -> DataFrame:
 
 
 def start_flatten_responses(spark: SparkSession, responses_location: str, p: StreamPaths,
-                            run_date: dt.date = DEFAULT_RUN_DATE, trigger: dict | None = None,
+                            run_date: dt.date = DEFAULT_RUN_DATE, *, trigger: dict | None = None,
                             max_files_per_trigger: int | None = None):
     """Flatten landed lookups as they arrive into a Parquet history sink."""
     src = read_stream(spark, responses_location, API_RESPONSES, max_files_per_trigger)
@@ -85,7 +85,7 @@ def stream_flatten_responses(spark: SparkSession, tables_dir: str, run_date: dt.
     return spark.read.parquet(p.sink)
 
 
-def start_route_errors(spark: SparkSession, responses_location: str, p: StreamPaths,
+def start_route_errors(spark: SparkSession, responses_location: str, p: StreamPaths, *,
                        trigger: dict | None = None, max_files_per_trigger: int | None = None):
     """Route failed lookups as they arrive into a Parquet ledger sink."""
     src = read_stream(spark, responses_location, API_RESPONSES, max_files_per_trigger)
@@ -109,8 +109,8 @@ WATERMARK_LOG = T.StructType([
 ])
 
 
-def start_key_watermarks(spark: SparkSession, feed_location: str, p: StreamPaths,
-                         max_files_per_trigger: int | None = None, trigger: dict | None = None):
+def start_key_watermarks(spark: SparkSession, feed_location: str, p: StreamPaths, *,
+                         trigger: dict | None = None, max_files_per_trigger: int | None = None):
     """Per-contact latest modification kept as streaming state.
 
     The aggregation state lives in the checkpoint; each micro-batch emits
@@ -136,7 +136,8 @@ def stream_key_watermarks(spark: SparkSession, tables_dir: str, root: str | None
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Each contact's latest modification from the streamed feed, with its last sync date."""
     p = _paths(spark, "stream_key_watermarks", root)
-    run_available(start_key_watermarks(spark, table_path(tables_dir, "contact_feed"), p, max_files_per_trigger))
+    run_available(start_key_watermarks(spark, table_path(tables_dir, "contact_feed"), p,
+                                       max_files_per_trigger=max_files_per_trigger))
     history = read_table(spark, tables_dir, "profile_history")
     return current_watermarks(spark, p).join(last_syncs(history), "vanid", "left")
 
@@ -145,14 +146,15 @@ def stream_stale_keys(spark: SparkSession, tables_dir: str, root: str | None = N
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """The uncapped set of contacts needing a refresh, kept current from the streamed feed."""
     p = _paths(spark, "stream_stale_keys", root)
-    run_available(start_key_watermarks(spark, table_path(tables_dir, "contact_feed"), p, max_files_per_trigger))
+    run_available(start_key_watermarks(spark, table_path(tables_dir, "contact_feed"), p,
+                                       max_files_per_trigger=max_files_per_trigger))
     history = read_table(spark, tables_dir, "profile_history")
     ledger = read_table(spark, tables_dir, "sync_errors")
     state = current_watermarks(spark, p).join(last_syncs(history), "vanid", "left").where(needs_refresh())
     return exclude_failed(state, ledger).select("vanid")
 
 
-def start_feed_dedup(spark: SparkSession, feed_location: str, p: StreamPaths, trigger: dict | None = None,
+def start_feed_dedup(spark: SparkSession, feed_location: str, p: StreamPaths, *, trigger: dict | None = None,
                      max_files_per_trigger: int | None = None):
     """Append first-seen feed rows to a Parquet sink, dropping re-deliveries.
 
@@ -179,7 +181,7 @@ DAY_LOG = T.StructType([
 ])
 
 
-def start_modifications_per_day(spark: SparkSession, feed_location: str, p: StreamPaths,
+def start_modifications_per_day(spark: SparkSession, feed_location: str, p: StreamPaths, *,
                                 trigger: dict | None = None, max_files_per_trigger: int | None = None):
     """Per (day of modification, contact) row counts as streaming state, late rows included.
 
@@ -218,7 +220,7 @@ def stream_modifications_per_day(spark: SparkSession, tables_dir: str, root: str
 # -- merging into a snapshot --------------------------------------------------
 
 def start_upsert_profiles(spark: SparkSession, responses_location: str, p: StreamPaths,
-                          run_date: dt.date = DEFAULT_RUN_DATE, trigger: dict | None = None,
+                          run_date: dt.date = DEFAULT_RUN_DATE, *, trigger: dict | None = None,
                           max_files_per_trigger: int | None = None):
     """Keep a one-row-per-contact profile snapshot current from arriving usable lookups.
 
@@ -270,7 +272,7 @@ CHANGE_LOG = T.StructType([T.StructField("vanid", T.LongType()),
 
 def start_incremental_sync(spark: SparkSession, feed_location: str, responses: DataFrame, p: StreamPaths,
                            targets: SyncTargets, run_date: dt.date = DEFAULT_RUN_DATE,
-                           cap: int | None = 10_000, trigger: dict | None = None,
+                           cap: int | None = 10_000, *, trigger: dict | None = None,
                            max_files_per_trigger: int | None = None):
     """Run a sync into ``targets`` each time change-feed rows arrive.
 
