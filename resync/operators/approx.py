@@ -81,18 +81,24 @@ def approx_top_modified_contacts(feed: DataFrame, report_share: float = 0.0075,
     """Contacts holding a large share of feed rows, with their row counts.
 
     Every contact with a share of at least ``report_share`` is reported and
-    no other.  The Misra-Gries pass keeps every contact above
-    1/(counters+1) of the rows as a candidate; because summed estimates never
-    exceed the true counts, at most 1/``report_share`` candidates clear the
-    threshold, so the exact recount broadcasts a list whose size is bounded
-    by the threshold, not by the data.
+    no other.  Each partition's Misra-Gries summary undercounts a contact by
+    at most its rows / (``counters`` + 1), so the summed estimates are at
+    most ``total / (counters + 1)`` below the true counts; every contact
+    whose estimate reaches ``report_share`` of the rows minus that slack is a
+    candidate, which misses no contact at or above the share.  Summed
+    estimates never exceed the true counts, so at most
+    ``1 / (report_share - 1 / (counters + 1))`` candidates pass, and the
+    exact recount broadcasts a list bounded by the parameters, not the data.
     """
+    if report_share * (counters + 1) <= 1:
+        raise ValueError("report_share must exceed 1 / (counters + 1)")
     keys = feed.select("vanid").where(F.col("vanid").isNotNull())
     total = keys.select(F.count(F.lit(1))).scalar()
     threshold = total * F.lit(report_share)
+    slack = total / F.lit(float(counters + 1))
     candidates = (keys.mapInPandas(misra_gries(counters), "vanid long, est long")
                       .groupBy("vanid").agg(F.sum("est").alias("est"))
-                      .where(F.col("est") >= threshold)
+                      .where(F.col("est") >= threshold - slack)
                       .select("vanid"))
     exact = keys.join(F.broadcast(candidates), "vanid").groupBy("vanid").agg(F.count(F.lit(1)).alias("n"))
     return (exact.where(F.col("n") >= threshold)

@@ -71,3 +71,19 @@ def test_misra_gries_summary_bounds():
     assert len(est) <= 50
     assert all(truth[k] - bound <= v <= truth[k] for k, v in est.items())
     assert 5 in est and 6 in est
+
+
+def test_heavy_hitter_just_above_the_share_is_reported(spark):
+    # Made-up feed: every partition holds 30 local contacts with 31 rows each and
+    # 60 rows of contact 7, so each partition's summary cuts contact 7 to about
+    # half its rows; contact 7 still holds just over 6% of all rows.
+    from resync.operators.approx import approx_top_modified_contacts
+    rows = []
+    for part in range(40):
+        rows += [(1_000_000 + part * 100 + k,) for k in range(30) for _ in range(31)]
+        rows += [(7,)] * 60
+    feed = spark.sparkContext.parallelize(rows, 40).toDF("vanid long")
+    total = len(rows)
+    got = {r.vanid: r.rows_estimate for r in approx_top_modified_contacts(feed, 0.06, 20).collect()}
+    assert 2400 >= 0.06 * total
+    assert got == {7: 2400.0}
