@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from resync.functions.paths import path_external_id, path_id_type, path_native_vanid
 from resync.functions.text import normalise_id_type
+from resync.operators.latest import first_by
 from resync.operators.responses import latest_responses, usable_documents
 from resync.sources.documents import document_vanid, is_usable, parse_payload
 
@@ -26,7 +27,9 @@ def vanid_mismatch_report(responses: DataFrame) -> DataFrame:
 def resolve_chains(spark: SparkSession, edges: DataFrame, workspace: str) -> DataFrame:
     """Follow ``requested_vanid -> document_vanid`` edges to the surviving id.
 
-    Each contact has at most one outgoing edge, so walks either end at a
+    Each contact keeps one outgoing edge (two lookup paths naming the same
+    id, such as ``people/007`` and ``people/7``, would give two: the one
+    fetched last wins, then the greater target), so walks either end at a
     contact without an edge or run into a cycle.  The walk is done by
     pointer jumping: every round replaces each pointer by its target's
     pointer and adds up the hops, so chains of length L resolve in about
@@ -35,6 +38,9 @@ def resolve_chains(spark: SparkSession, edges: DataFrame, workspace: str) -> Dat
     has an outgoing edge can only be on a cycle: its survivor and hops are
     NULL.  Columns: ``requested_vanid, survivor_vanid, hops``.
     """
+    order = ([F.col("fetched_at").desc_nulls_last()] if "fetched_at" in edges.columns else []) \
+        + [F.col("document_vanid").desc()]
+    edges = first_by(edges, ["requested_vanid"], order)
     step = edges.select(F.col("requested_vanid").alias("k"), F.col("document_vanid").alias("t"),
                         F.lit(1).alias("hops"))
     n = step.count()

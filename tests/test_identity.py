@@ -29,6 +29,17 @@ def test_chains_cycles_and_long_walks(spark):
     assert got[1] == (4, 3) and got[10] == (None, None) and got[12] == (None, None) and got[100] == (140, 40)
 
 
+def test_contact_with_two_edges_keeps_the_latest_fetch(spark):
+    # Made-up edges: contact 1 is named by two lookup paths whose documents disagree.
+    rows = [(1, 2, "2026-07-01 00:00:00"), (1, 3, "2026-08-01 00:00:00"), (3, 4, "2026-07-01 00:00:00"),
+            (5, 6, "2026-07-01 00:00:00"), (5, 7, "2026-07-01 00:00:00")]
+    df = (spark.createDataFrame(rows, "requested_vanid bigint, document_vanid bigint, fetched_at string")
+               .withColumn("fetched_at", F.to_timestamp_ntz("fetched_at")))
+    got = {r.requested_vanid: (r.survivor_vanid, r.hops)
+           for r in identity.resolve_chains(spark, df, new_workspace(spark, "chains")).collect()}
+    assert got == {1: (4, 2), 3: (4, 1), 5: (7, 1)}
+
+
 def test_resolve_merged_vanids_matches_a_plain_walk(spark):
     edges = {r.requested_vanid: r.document_vanid for r in monitoring.vanid_mismatch_report(spark, SF).collect()}
     got = {r.requested_vanid: (r.survivor_vanid, r.hops) for r in monitoring.resolve_merged_vanids(spark, SF).collect()}
