@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from resync.jobs import documents, selection
+from resync.jobs import documents, history, selection
 from tests.conftest import tables
 
 SF = tables("sf0.01")
@@ -12,8 +12,6 @@ def physical(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-
-
 def test_flatten_and_selection_plans(spark):
     flat = physical(documents.flatten_profiles(spark, SF, dt.date(2027, 1, 1)))
     for bad in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "CartesianProduct"):
@@ -23,3 +21,15 @@ def test_flatten_and_selection_plans(spark):
     assert "ReadSchema: struct<vanid:bigint,datemodified:timestamp_ntz>" in stale
     assert "ReadSchema: struct<vanid:bigint,date_updated:string>" in stale
     assert "PushedFilters: [IsNotNull(vanid)]" in stale
+
+
+def test_report_plans_stay_in_the_jvm_and_prune_scans(spark):
+    lag = physical(history.sync_lag_by_committee(spark, SF))
+    forecast = physical(history.backlog_drain_forecast(spark, SF))
+    hubs = physical(history.hub_transfers(spark, SF))
+    for plan in (lag, forecast, hubs):
+        for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
+            assert bad not in plan
+    assert "ReadSchema: struct<vanid:bigint,committee_id:bigint>" in lag
+    assert "ReadSchema: struct<vanid:bigint,datemodified:timestamp_ntz>" in forecast
+    assert "WindowGroupLimit" in hubs
