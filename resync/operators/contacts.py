@@ -176,6 +176,8 @@ def backlog_drain_forecast(feed: DataFrame, history: DataFrame, ledger: DataFram
     window before counting; the window's end is a scalar subquery over the
     per-day counts.  Columns: ``backlog, daily_changes, cap, runs_needed``.
     """
+    if cap <= 0 or window_days <= 0:
+        raise ValueError("cap and window_days must be positive")
     per_day = (feed.where(F.col("vanid").isNotNull() & F.col("datemodified").isNotNull())
                    .select("vanid", F.to_date("datemodified").alias("day")).distinct()
                    .groupBy("day").agg(F.count(F.lit(1)).alias("changes")))

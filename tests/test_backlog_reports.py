@@ -3,6 +3,8 @@
 import datetime as dt
 import math
 
+import pytest
+
 from resync.operators import contacts
 from resync.sources.tables import PROFILE_HISTORY, SYNC_ERRORS
 
@@ -128,3 +130,12 @@ def test_backlog_drain_forecast_empty_backlog(spark):
                                           spark.createDataFrame([], SYNC_ERRORS)).collect()[0]
     assert (got.backlog, got.runs_needed, got.cap) == (0, 0, 10_000)
     assert abs(got.daily_changes - 1 / 28) < 1e-12
+
+
+def test_backlog_drain_forecast_rejects_empty_window_or_cap(spark):
+    feed = spark.createDataFrame([(1, ts("2001-01-01 10:00"), 1)], FEED)
+    history, ledger = history_rows(spark, []), spark.createDataFrame([], SYNC_ERRORS)
+    with pytest.raises(ValueError):
+        contacts.backlog_drain_forecast(feed, history, ledger, cap=0)
+    with pytest.raises(ValueError):
+        contacts.backlog_drain_forecast(feed, history, ledger, window_days=0)
