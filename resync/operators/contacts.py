@@ -140,6 +140,8 @@ def sync_lag_by_committee(feed: DataFrame, history: DataFrame, percents=(50, 90)
     Columns: ``committee_id, synced_contacts, behind, mean_lag_days,
     p<p>_lag_days..., max_lag_days``.
     """
+    if not all(isinstance(p, int) and 0 < p <= 100 for p in percents):
+        raise ValueError("percents must be whole numbers from 1 to 100")
     feed = feed.where(F.col("vanid").isNotNull())
     pairs = feed.select("committee_id", "vanid").distinct()
     hist = (pairs.join(sync_lags(feed, history), "vanid")

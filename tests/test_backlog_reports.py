@@ -98,6 +98,13 @@ def test_sync_lag_quantiles_are_nearest_rank(spark):
     assert (row.synced_contacts, row.behind, row.max_lag_days) == (10, 9, 9)
 
 
+def test_sync_lag_percents_must_be_whole_percentages(spark):
+    feed = spark.createDataFrame([(1, ts("2001-01-01 10:00"), 1)], FEED)
+    for bad in [(0,), (101,), (0.5,)]:
+        with pytest.raises(ValueError):
+            contacts.sync_lag_by_committee(feed, history_rows(spark, []), percents=bad)
+
+
 def expected_forecast(feed, history, ledger, cap, window_days):
     syncs, changes = last_syncs(history), latest_changes(feed)
     failed = {k for k, _ in ledger if k is not None}
