@@ -110,3 +110,9 @@ def exact_dedup(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         F.col("id").alias(id_col), "keep_id", "group_size",
         F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The documents that :func:`exact_dedup` keeps, with all their columns."""
+    kept = exact_dedup(docs, id_col, text_col).where("kept").select(F.col(id_col).alias("_kept"))
+    return docs.join(kept, F.col(id_col).eqNullSafe(F.col("_kept")), "left_semi")

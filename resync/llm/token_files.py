@@ -8,6 +8,7 @@ Spark's committer makes a repeated task replace its own output.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -21,7 +22,7 @@ from resync.llm.arrow_text import bounded
 from resync.llm.bpe import encode_pieces, ids_of_texts, load_tokenizer, split_pieces
 
 #: Text per segment, which bounds the memory of writing and reading tasks.
-SEGMENT_BYTES = 16 << 20
+SEGMENT_BYTES = 8 << 20
 
 
 def _segments(definition: str, end_id: int) -> Callable:
@@ -61,22 +62,31 @@ def write_tokens(docs: DataFrame, definition: str, path: str, end_id: int, id_co
      .write.option("compression", "zstd").parquet(path))
 
 
-def _documents(segments: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _decoded(segments: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict[str, pa.Array], np.ndarray, np.ndarray]]:
+    """Per segment: doc_id, start and n_tokens of its documents, all its tokens, where each document ends."""
     for batch in segments:
-        for row in range(batch.num_rows):
-            value = lambda name: batch.column(name)[row]
-            ids = simple8b.decode(np.frombuffer(value("words").as_py(), "<u8"),
-                                  np.frombuffer(value("escaped").as_py(), "<u8")).astype(np.int64)
-            lengths = value("lengths").values.to_numpy()
+        for row in batch.to_pylist():
+            ids = simple8b.decode(np.frombuffer(row["words"], "<u8"), np.frombuffer(row["escaped"], "<u8"))
+            lengths = np.array(row["lengths"])
             ends = np.cumsum(lengths)
-            yield pa.record_batch({
-                "doc_id": value("docs").values, "start": pa.array(value("start").as_py() + ends - lengths),
-                "n_tokens": pa.array(lengths),
-                "ids": pa.LargeListArray.from_arrays(np.append(0, ends), ids).cast(pa.list_(pa.int64()))})
+            yield {"doc_id": pa.array(row["docs"], batch.schema.field("docs").type.value_type),
+                   "start": pa.array(row["start"] + ends - lengths), "n_tokens": pa.array(lengths)}, ids, ends
 
 
-def read_tokens(spark: SparkSession, path: str) -> DataFrame:
-    """One row per document: doc_id, start (tokens of all documents before it), n_tokens, ids."""
+def _with_ids(segments: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for found, ids, ends in _decoded(segments):
+        offsets = pa.array(np.append(0, ends).astype(np.int32))
+        yield pa.record_batch(found | {"ids": pa.ListArray.from_arrays(offsets, ids.astype(np.int64))})
+
+
+def _with_crc32(segments: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for found, ids, ends in _decoded(segments):
+        sums = [zlib.crc32(part.tobytes()) for part in np.split(ids.astype("<u4"), ends[:-1])]
+        yield pa.record_batch(found | {"ids_crc32": pa.array(sums, pa.int64())})
+
+
+def _placed(spark: SparkSession, path: str) -> tuple[DataFrame, str]:
+    """All segments with the number of tokens before each, and the type of document ids."""
     segments = spark.read.parquet(path)
     earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
     in_file = Window.partitionBy("file").orderBy("segment").rowsBetween(Window.unboundedPreceding, -1)
@@ -86,6 +96,17 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
               .select("file", "segment", (F.col("before") + F.coalesce(F.sum("n_tokens").over(in_file), F.lit(0)))
                       .alias("start")))
     kind = segments.schema["docs"].dataType.elementType.simpleString()
-    return segments.join(F.broadcast(starts), ["file", "segment"]).select(
-        "docs", "lengths", "words", "escaped", "start").mapInArrow(
-        _documents, f"doc_id {kind}, start long, n_tokens long, ids array<long>")
+    return segments.join(starts, ["file", "segment"]).select(
+        "docs", "lengths", "words", "escaped", "start"), kind
+
+
+def read_tokens(spark: SparkSession, path: str) -> DataFrame:
+    """One row per document: doc_id, start (tokens of all documents before it), n_tokens, ids."""
+    segments, kind = _placed(spark, path)
+    return segments.mapInArrow(_with_ids, f"doc_id {kind}, start long, n_tokens long, ids array<long>")
+
+
+def token_checksums(spark: SparkSession, path: str) -> DataFrame:
+    """Like :func:`read_tokens`, with the CRC-32 of the ids as 32-bit little-endian numbers instead."""
+    segments, kind = _placed(spark, path)
+    return segments.mapInArrow(_with_crc32, f"doc_id {kind}, start long, n_tokens long, ids_crc32 long")
