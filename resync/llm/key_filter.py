@@ -7,6 +7,7 @@ A key that is in the set always hits; others hit rarely while the set is small a
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +21,12 @@ class KeyFilter:
     def __init__(self) -> None:
         self.bytes = np.zeros(1 << (BITS - 3), np.uint8)
 
+    def __getstate__(self) -> bytes:
+        return pa.compress(self.bytes.tobytes(), "zstd", asbytes=True)  # mostly zeros on the way to tasks
+
+    def __setstate__(self, packed: bytes) -> None:
+        self.bytes = np.frombuffer(pa.decompress(packed, 1 << (BITS - 3), "zstd"), np.uint8)
+
     def hit(self, keys: np.ndarray) -> np.ndarray:
         bit = (keys.view(np.uint64) >> np.uint64(64 - BITS)).astype(np.int64)
         return (self.bytes[bit >> 3] >> (bit & 7) & 1).astype(bool)

@@ -80,9 +80,9 @@ def needed(size: int, percent: int) -> int:
 
 @dataclass
 class Signer:
-    """Makes the signatures of sets; ``cells`` says how frequent elements are."""
+    """Makes the signatures of sets; ``levels`` has how frequent the elements of a cell are."""
 
-    cells: np.ndarray
+    levels: np.ndarray
     boundary: int
     percent: int
 
@@ -91,7 +91,7 @@ class Signer:
         spare = size - needed(size, self.percent)
         if not spare and size * 100 < (size + 1) * self.percent:
             return elements[:0]  # only an equal set is near enough
-        order = np.lexsort((elements, self.cells[elements >> np.uint64(64 - CELL_BITS)]))
+        order = np.lexsort((elements, self.levels[elements >> np.uint64(64 - CELL_BITS)]))
         rare = elements[order[:spare + 2]]
         found = []
         if size <= self.boundary:
@@ -186,6 +186,21 @@ def _similar(percent: int) -> Callable:
     return compare
 
 
+def similar_pairs(pairs: DataFrame, elements: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose sets are similar enough; only sets that are in a pair are moved."""
+    paired, = build_filters(pairs.select(F.explode(F.array("a", "b")).alias("node"))
+                            .select(F.xxhash64("node").alias("key")), F.lit(True))
+
+    def needed_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hit = paired.hit(batch.column("key").to_numpy())
+            yield batch.select(["node", "elements"]).filter(pa.array(hit))
+
+    sets = elements.withColumn("key", F.xxhash64("node")).mapInArrow(needed_sets, "node long, elements binary")
+    return (pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
+            .mapInArrow(_similar(percent), "a long, b long"))
+
+
 def leader_pairs(spots: DataFrame, near: Callable[[str, str], Column], turn: int) -> DataFrame:
     """Each list's members against one of them, if in another group than it."""
     leader = F.min(F.struct(F.xxhash64("node", F.lit(turn)), F.col("node").alias("lead"),
@@ -219,7 +234,7 @@ def links_between(slim: DataFrame, classes: DataFrame, size: int, percent: int)
     spark = slim.sparkSession
     wanted, = build_filters(classes.select(F.xxhash64("class").alias("key")), F.lit(True))
     cells = element_cells(slim, wanted, size)
-    signer = Signer(cells, choose_boundary(cells, percent), percent)
+    signer = Signer(np.round(4 * np.log2(1 + cells)).astype(np.uint8), choose_boundary(cells, percent), percent)
     shape = "sig long, node long, size long"
     shared, = build_filters(slim.mapInArrow(_signatures(signer, wanted, size), shape)
                             .groupBy("sig").count(), F.col("count") > 1, key="sig")
@@ -241,9 +256,7 @@ def links_between(slim: DataFrame, classes: DataFrame, size: int, percent: int)
         now = (spots.join(groups, F.col("node") == F.col("id"), "left")
                .select("sig", "node", "size", F.coalesce("component", "node").alias("group")))
         pairs = leader_pairs(now, near, turn) if turn < LEADER_ROUNDS else remaining_pairs(now, near)
-        found = (pairs.join(elements.toDF("a", "set_a"), "a").join(elements.toDF("b", "set_b"), "b")
-                 .mapInArrow(_similar(percent), "a long, b long"))
-        links = stage(links.union(found), "near-links")
+        links = stage(links.union(similar_pairs(stage(pairs, "near-pairs"), elements, percent)), "near-links")
         groups = components(links)
     return groups
 
