@@ -14,7 +14,7 @@ SPACE_PATTERN = r"[\x20\x09-\x0D]+"
 
 
 def bounded(batches: Iterable[pa.RecordBatch], column: str,
-            max_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+            max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """The same rows in order, in slices of about ``max_bytes`` of text (one row at least)."""
     for batch in batches:
         if not batch.num_rows:

@@ -174,18 +174,6 @@ def _signatures(signer: Signer, wanted: KeyFilter, size: int, shared: KeyFilter
     return sign
 
 
-def _similar(percent: int) -> Callable:
-    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for left, right in zip(batch.column("set_a"), batch.column("set_b")):
-                a, b = (np.frombuffer(s.as_buffer(), np.uint64) for s in (left, right))
-                both = len(np.intersect1d(a, b, assume_unique=True))
-                keep.append(100 * both >= percent * (len(a) + len(b) - both))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-    return compare
-
-
 def similar_pairs(pairs: DataFrame, elements: DataFrame, percent: int) -> DataFrame:
     """The pairs whose sets are similar enough; only sets that are in a pair are moved."""
     paired, = build_filters(pairs.select(F.explode(F.array("a", "b")).alias("node"))
@@ -196,9 +184,10 @@ def similar_pairs(pairs: DataFrame, elements: DataFrame, percent: int) -> DataFr
             hit = paired.hit(batch.column("key").to_numpy())
             yield batch.select(["node", "elements"]).filter(pa.array(hit))
 
-    sets = elements.withColumn("key", F.xxhash64("node")).mapInArrow(needed_sets, "node long, elements binary")
+    sets = elements.withColumn("key", F.xxhash64("node")).mapInArrow(needed_sets, "node long, elements array<long>")
+    both = F.size(F.array_intersect("set_a", "set_b"))
     return (pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
-            .mapInArrow(_similar(percent), "a long, b long"))
+            .where(both * (100 + percent) >= (F.size("set_a") + F.size("set_b")) * percent).select("a", "b"))
 
 
 def leader_pairs(spots: DataFrame, near: Callable[[str, str], Column], turn: int) -> DataFrame:
@@ -246,9 +235,11 @@ def links_between(slim: DataFrame, classes: DataFrame, size: int, percent: int)
         both = KeyFilter()
         both.bytes = wanted.bytes & met.bytes
         for nodes, found in _chosen(batches, both, size):
-            yield pa.record_batch({"node": nodes, "elements": pa.array([s.tobytes() for s in found], pa.binary())})
+            ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
+            yield pa.record_batch({"node": nodes, "elements": pa.ListArray.from_arrays(
+                ends, np.concatenate(found).view(np.int64))})
 
-    elements = stage(slim.mapInArrow(sets, "node long, elements binary"), "near-sets")
+    elements = stage(slim.mapInArrow(sets, "node long, elements array<long>"), "near-sets")
     near = lambda a, b: F.least(a, b) * 100 >= F.greatest(a, b) * percent
     groups = spark.createDataFrame([], "id long, component long")
     links = spark.createDataFrame([], "a long, b long")
