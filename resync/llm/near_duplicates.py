@@ -37,7 +37,7 @@ from resync.llm.staging import stage
 SHINGLE_WORDS = 5
 MIN_PERCENT = 80
 #: Cells of the table that estimates how frequent an element is.
-CELL_BITS = 20
+CELL_BITS = 24
 #: Rounds in which lists are compared with a leader only.
 LEADER_ROUNDS = 2
 
@@ -86,6 +86,13 @@ class Signer:
     boundary: int
     percent: int
 
+    def __getstate__(self) -> dict:
+        return self.__dict__ | {"levels": pa.compress(self.levels.tobytes(), "zstd", asbytes=True)}
+
+    def __setstate__(self, state: dict) -> None:
+        levels = np.frombuffer(pa.decompress(state["levels"], 1 << CELL_BITS, "zstd"), np.uint8)
+        self.__dict__.update(state | {"levels": levels})
+
     def signatures(self, elements: np.ndarray) -> np.ndarray:
         size = len(elements)
         spare = size - needed(size, self.percent)
@@ -109,6 +116,7 @@ def choose_boundary(cells: np.ndarray, percent: int) -> int:
     which follows from how much the cells vary beyond chance.  Cells of frequent elements are
     left out, as signatures avoid them.
     """
+    cells = cells[::16]  # evenly spread by hash, so any part shows how they vary
     rare = cells[cells <= np.quantile(cells, 0.99)].astype(float)
     meets = 1 + max(1.0, rare.var() / max(rare.mean(), 1e-9))
     size = 1
@@ -142,23 +150,39 @@ def _chosen(batches: Iterable[pa.RecordBatch], wanted: KeyFilter, size: int) ->
 
 def element_cells(slim: DataFrame, wanted: KeyFilter, size: int) -> np.ndarray:
     """How many wanted sets have an element in each cell of the hash range."""
-    parts = 16
+    parts, n = 16, 1 << CELL_BITS
+    pack = lambda counts: pa.compress(counts.tobytes(), "zstd", asbytes=True)
+    unpack = lambda packed: np.frombuffer(pa.decompress(packed, 8 * n // parts, "zstd"), np.int64)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << CELL_BITS, np.int64)
+        total = np.zeros(n, np.uint32)
         for _, sets in _chosen(batches, wanted, size):
-            cell = (np.concatenate(sets) >> np.uint64(64 - CELL_BITS)).astype(np.int64)
-            total += np.bincount(cell, minlength=len(total))
-        yield pa.record_batch({"part": np.arange(parts), "counts": pa.array(
-            [c.tobytes() for c in np.split(total, parts)], pa.binary())})
+            np.add.at(total, (np.concatenate(sets) >> np.uint64(64 - CELL_BITS)).astype(np.int64), np.uint32(1))
+        for part, counts in enumerate(np.split(total, parts)):
+            yield pa.record_batch({"part": [part], "counts": pa.array([pack(counts.astype(np.int64))], pa.binary())})
 
-    def add(table: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(c.as_py(), np.int64) for c in table["counts"])
-        return pa.table({"part": table["part"][:1], "counts": pa.array([total.tobytes()], pa.binary())})
+    def add(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(n // parts, np.int64)
+        for batch in batches:
+            for packed in batch.column("counts"):
+                total += unpack(packed.as_py())
+        yield pa.record_batch({"part": [key[0].as_py()], "counts": pa.array([pack(total)], pa.binary())})
 
     shape = "part long, counts binary"
-    rows = slim.mapInArrow(count, shape).groupBy("part").applyInArrow(add, shape).collect()
-    return np.concatenate([np.frombuffer(r.counts, np.int64) for r in sorted(rows)] or [np.zeros(1 << CELL_BITS)])
+    cells = np.zeros(n, np.int64)
+    for row in slim.mapInArrow(count, shape).groupBy("part").applyInArrow(add, shape).collect():
+        cells[row.part * (n // parts):(row.part + 1) * (n // parts)] = unpack(row.counts)
+    return cells
+
+
+def rarity_levels(cells: np.ndarray) -> np.ndarray:
+    """Cells' counts as 256 levels with about as many cells in each, as far as counts differ."""
+    edges = np.unique(np.quantile(cells[::16], np.linspace(0, 1, 256)))
+    levels = np.empty(len(cells), np.uint8)
+    for start in range(0, len(cells), 1 << 20):
+        part = slice(start, start + (1 << 20))
+        levels[part] = np.minimum(255, np.searchsorted(edges, cells[part]))
+    return levels
 
 
 def _signatures(signer: Signer, wanted: KeyFilter, size: int, shared: KeyFilter | None = None) -> Callable:
@@ -223,7 +247,7 @@ def links_between(slim: DataFrame, classes: DataFrame, size: int, percent: int)
     spark = slim.sparkSession
     wanted, = build_filters(classes.select(F.xxhash64("class").alias("key")), F.lit(True))
     cells = element_cells(slim, wanted, size)
-    signer = Signer(np.round(4 * np.log2(1 + cells)).astype(np.uint8), choose_boundary(cells, percent), percent)
+    signer = Signer(rarity_levels(cells), choose_boundary(cells, percent), percent)
     shape = "sig long, node long, size long"
     shared, = build_filters(slim.mapInArrow(_signatures(signer, wanted, size), shape)
                             .groupBy("sig").count(), F.col("count") > 1, key="sig")
