@@ -92,11 +92,16 @@ def camel_case(name: str) -> str:
     return head + "".join(w[:1].upper() + w[1:] for w in rest)
 
 
+def strip(c) -> Column:
+    """Text without white space of any kind around it."""
+    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+
+
 def normalise_id_type(c) -> Column:
-    """External id types compare trimmed and lower-cased (``' EXT'`` is ``ext``)."""
-    return F.lower(F.trim(_col(c)))
+    """External id types compare stripped and lower-cased (``' EXT'`` is ``ext``)."""
+    return F.lower(strip(c))
 
 
 def normalise_label(c) -> Column:
     """Free-text labels: trimmed, lower-cased, inner white space runs collapsed."""
-    return F.regexp_replace(F.lower(F.trim(_col(c))), r"\s+", " ")
+    return F.trim(F.regexp_replace(F.lower(_col(c)), r"\s+", " "))

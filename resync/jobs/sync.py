@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from resync.operators.requests import expand_text, plan_requests as plan_request
 from resync.operators.responses import latest_responses
 from resync.operators.selection import DEFAULT_CAP, stale_keys as stale_keys_op
 from resync.plans import sync as plan
-from resync.plans.fetch import fetch_documents, fetcher_from_conf
+from resync.plans.fetch import Fetcher, fetch_documents, fetcher_from_conf
 from resync.plans.workspace import new_workspace
 from resync.sources import sinks
 from resync.sources.tables import HISTORY_COLUMNS, PROFILE_HISTORY, SYNC_ERRORS, read_table, source_query as run_sql
@@ -100,6 +101,22 @@ def append_history(spark: SparkSession, tables_dir: str, run_date: dt.date = DEF
     return sinks.read_history(spark, target)
 
 
+def first_sync(spark: SparkSession, tables_dir: str, run_date: dt.date = DEFAULT_RUN_DATE,
+               cap: int = DEFAULT_CAP) -> DataFrame:
+    """Begin with an empty warehouse and sync every contact of the feed, in capped runs.
+
+    One row per contact: the requested id, the outcome, and its row in the new history.
+    """
+    root = new_workspace(spark, "first_sync")
+    targets = plan.SyncTargets(*(os.path.join(root, name) for name in ("history", "ledger", "state")))
+    sinks.init_target(spark, targets.history, PROFILE_HISTORY)
+    sinks.init_target(spark, targets.ledger, SYNC_ERRORS)
+    plan.drain_backlog(spark, read_table(spark, tables_dir, "contact_feed"),
+                       read_table(spark, tables_dir, "api_responses"), targets, run_date, cap, "first")
+    return spark.read.parquet(os.path.join(targets.state, "first-round*", "staged")).select(
+        F.col("key").alias("requested_vanid"), "outcome", "error", *HISTORY_COLUMNS)
+
+
 def failed_lookups(feed: DataFrame, responses: DataFrame) -> DataFrame:
     """Feed contacts whose latest landed native lookup failed: ``vanid, error`` (cut to 999)."""
     keys = (feed.where(F.col("vanid").isNotNull()).select("vanid").distinct()
@@ -125,7 +142,7 @@ def append_evolving(spark: SparkSession, target: str, batch: DataFrame) -> DataF
     A column whose type conflicts with the table's is rejected before any
     write.  Returns the table after the append in the eleven history columns.
     """
-    sinks.evolve_and_append(spark, batch.to(PROFILE_HISTORY), target, f"evolve-{uuid.uuid4().hex[:8]}")
+    sinks.evolve_and_append(spark, batch, target, f"evolve-{uuid.uuid4().hex[:8]}", PROFILE_HISTORY)
     return sinks.read_evolved(spark, target, PROFILE_HISTORY)
 
 
@@ -190,12 +207,13 @@ def source_query(spark: SparkSession, tables_dir: str, sql: str = STALE_SELECTIO
 
 
 def fetch_person_documents(spark: SparkSession, tables_dir: str, cap: int | None = DEFAULT_CAP,
-                           partitions: int = 8, target: str | None = None) -> DataFrame:
+                           partitions: int = 8, target: str | None = None,
+                           make_fetcher: Callable[[], Fetcher] | None = None) -> DataFrame:
     """Fetch the selected keys' documents from the CRM API and land them as response rows.
 
     The endpoint and credentials come from the session settings
-    ``resync.crm.url``, ``resync.crm.user`` and ``resync.crm.key``; without
-    them every request lands as a 503 row naming the missing setting.  The
+    ``resync.crm.url``, ``resync.crm.user`` and ``resync.crm.key``, unless a
+    client factory is given; without either the job fails.  The
     landed rows are written to ``target`` (a fresh workspace folder by
     default) and read back.
     """
@@ -203,7 +221,9 @@ def fetch_person_documents(spark: SparkSession, tables_dir: str, cap: int | None
                       read_table(spark, tables_dir, "profile_history"),
                       read_table(spark, tables_dir, "sync_errors"), cap)
     requests = keys.select(native_path("vanid").alias("path"), F.lit(expand_text(SYNC_EXPANSIONS)).alias("expand"))
-    conf = {k: spark.conf.get(k, "") for k in ("resync.crm.url", "resync.crm.user", "resync.crm.key")}
+    if make_fetcher is None:
+        make_fetcher = fetcher_from_conf({k: spark.conf.get(k, "") for k in (
+            "resync.crm.url", "resync.crm.user", "resync.crm.key")})
     target = target or os.path.join(new_workspace(spark, "fetch_person_documents"), "landed")
-    fetch_documents(requests, fetcher_from_conf(conf), partitions).write.mode("overwrite").parquet(target)
+    fetch_documents(requests, make_fetcher, partitions).write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)

@@ -26,7 +26,7 @@ def unknown_code_audit(responses: DataFrame, field_ids=CODED_FIELD_IDS) -> DataF
     value = e["assignedValue"]
     options = e["customField"]["availableValues"]
     code = F.when(value.rlike(INTEGER_TEXT), value.try_cast("bigint"))
-    known = F.exists(options, lambda o: o["id"] == code)
+    known = F.coalesce(F.exists(options, lambda o: o["id"] == code), F.lit(False))
     reason = (F.when(value.isNull(), "null_value")
                .when(code.isNull(), "not_integer")
                .when(options.isNull(), "null_options")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from resync.functions.text import strip
 from resync.operators.history import latest_profiles
 from resync.operators.selection import (DEFAULT_CAP, contact_modifications, last_syncs, needs_refresh,
                                         stale_contacts)
@@ -86,7 +87,7 @@ def active_members_by_hub(profiles: DataFrame) -> DataFrame:
     """Members, active members and unknown activity per hub."""
     return profiles.groupBy("hub").agg(
         F.count(F.lit(1)).alias("members"),
-        F.count_if(F.lower(F.trim("active")) == "true").alias("active_members"),
+        F.count_if(F.lower(strip("active")) == "true").alias("active_members"),
         F.count_if(F.col("active").isNull()).alias("unknown"))
 
 

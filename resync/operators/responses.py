@@ -51,9 +51,13 @@ def latest_response_per_path(responses: DataFrame) -> DataFrame:
 
 
 def with_document(responses: DataFrame, schema=None) -> DataFrame:
-    """Add ``doc``, the payload parsed with the document schema."""
+    """Add ``doc``, the payload parsed with the document schema.
+
+    The parse is exploded out of a one-element array: filters on ``doc`` then
+    stay above it, where the optimizer would otherwise repeat the parse.
+    """
     doc = parse_payload("payload") if schema is None else parse_payload("payload", schema)
-    return responses.withColumn("doc", doc)
+    return responses.select("*", F.explode(F.array(doc)).alias("doc"))
 
 
 def usable_documents(responses: DataFrame, latest: bool = True) -> DataFrame:

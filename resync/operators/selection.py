@@ -53,7 +53,8 @@ def needs_refresh(max_modified="max_datemodified", last_sync="last_sync"):
     newer; truncating the change to a date would lose such edits.
     """
     m, s = F.col(max_modified), F.col(last_sync)
-    return s.isNull() | (m > s.cast("timestamp_ntz"))
+    # A synced contact without any change time is up to date, not unknown.
+    return s.isNull() | F.coalesce(m > s.cast("timestamp_ntz"), F.lit(False))
 
 
 def exclude_failed(keys: DataFrame, ledger: DataFrame, null_aware: bool = False) -> DataFrame:

@@ -75,16 +75,6 @@ class HttpFetcher(Fetcher):
         raise AssertionError("unreachable")
 
 
-@dataclass
-class UnconfiguredFetcher(Fetcher):
-    """Stands in when no CRM endpoint is configured: every request lands as a 503 row."""
-
-    reason: str = "no CRM endpoint configured"
-
-    def fetch(self, path: str, expand: str) -> tuple[int, str | None, str | None]:
-        return 503, None, f"503 Server Error: Service Unavailable ({self.reason}) for path: {path}"
-
-
 def _fetch_partitions(make_fetcher: Callable[[], Fetcher]):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         client = make_fetcher()
@@ -115,13 +105,13 @@ def fetch_documents(requests: DataFrame, make_fetcher: Callable[[], Fetcher], pa
 
 
 def fetcher_from_conf(conf: dict[str, str]) -> Callable[[], Fetcher]:
-    """An HTTP fetcher factory from settings, or the unconfigured stand-in.
+    """An HTTP fetcher factory from settings, or an error if no endpoint is set.
 
     Settings: ``resync.crm.url``, ``resync.crm.user``, ``resync.crm.key``.
     """
     url = conf.get("resync.crm.url")
     if not url:
-        return UnconfiguredFetcher
+        raise ValueError("set resync.crm.url to the endpoint of the CRM API")
     user, key = conf.get("resync.crm.user", ""), conf.get("resync.crm.key", "")
     return lambda: HttpFetcher(url, user, key)
 

@@ -47,10 +47,6 @@ from resync.sources.tables import HISTORY_COLUMNS, PROFILE_HISTORY, SYNC_ERRORS
 
 logger = logging.getLogger(__name__)
 
-# Selections up to this many keys are broadcast into the lookup join; the
-# bound comes from the cap, never from the data.
-BROADCAST_KEY_LIMIT = 1_000_000
-
 RESULT_SCHEMA = T.StructType([
     T.StructField("vanid", T.LongType()),
     T.StructField("outcome", T.StringType()),
@@ -74,8 +70,7 @@ class SyncTargets:
     csv: str | None = None
 
 
-def stage_lookups(selected: DataFrame, responses: DataFrame, run_date: dt.date,
-                  broadcast_selection: bool = False) -> DataFrame:
+def stage_lookups(selected: DataFrame, responses: DataFrame, run_date: dt.date) -> DataFrame:
     """Look up and flatten the selected keys: one result row per key.
 
     Columns: ``key`` (the requested vanid), ``outcome`` (``enriched`` or
@@ -83,8 +78,6 @@ def stage_lookups(selected: DataFrame, responses: DataFrame, run_date: dt.date,
     columns, whose ``vanid`` is the document's own id.
     """
     requests = selected.select(F.col("vanid"), native_path("vanid").alias("path"))
-    if broadcast_selection:
-        requests = F.broadcast(requests)
     found = lookup_documents(requests, responses).withColumn("doc", parse_payload("payload"))
     ok = F.coalesce(is_usable("status", "doc"), F.lit(False))
     return found.select(
@@ -99,7 +92,9 @@ class SyncRun:
     """One sync run over a change feed, landed responses and two target tables.
 
     ``run_id`` names the run's staged state and its batches in the targets;
-    starting a run again with the same id resumes it.  ``selection`` may be
+    starting a run again with the same id resumes it.  Without an id, an
+    unfinished run of the date is resumed, and a new one begins once it is
+    complete.  ``selection`` may be
     given (a frame with ``vanid``) to override the stale-key selection.
     """
 
@@ -112,8 +107,12 @@ class SyncRun:
         self.targets = targets
         self.run_date = run_date
         self.cap = cap
-        self.run_id = run_id or f"sync-{run_date.isoformat()}"
         self._selection = selection
+        self.run_id = run_id or f"sync-{run_date.isoformat()}"
+        number = 1
+        while run_id is None and self.is_complete():
+            number += 1
+            self.run_id = f"sync-{run_date.isoformat()}-{number}"
 
     # -- locations -----------------------------------------------------
     @property
@@ -155,12 +154,11 @@ class SyncRun:
         """Select, look up and flatten once; later calls and restarts read the staged copy.
 
         The selection is staged first, so the lookup join reads a small
-        materialised key list (broadcast when the cap bounds it) instead of
+        materialised key list, whose size Spark knows, instead of
         re-planning the selection on each side of the join.
         """
         if not is_committed(self.spark, self.staged_path):
-            small = self.cap is not None and self.cap <= BROADCAST_KEY_LIMIT
-            staged = stage_lookups(self.staged_selection(), self.responses, self.run_date, small)
+            staged = stage_lookups(self.staged_selection(), self.responses, self.run_date)
             staged.write.mode("overwrite").parquet(self.staged_path)
         return self.spark.read.parquet(self.staged_path)
 
@@ -225,7 +223,10 @@ class SyncRun:
         return self.result()
 
     def is_complete(self) -> bool:
-        return is_committed(self.spark, self.history_batch) and is_committed(self.spark, self.ledger_batch)
+        folders = [self.history_batch, self.ledger_batch]
+        if self.targets.csv is not None:
+            folders += [os.path.join(self.targets.csv, self.run_id, name) for name in ("history", "errors")]
+        return all(is_committed(self.spark, folder) for folder in folders)
 
 
 def seed_targets(spark: SparkSession, history: DataFrame, ledger: DataFrame, targets: SyncTargets) -> None:
@@ -263,17 +264,11 @@ def drain_backlog(spark: SparkSession, feed: DataFrame, responses: DataFrame, ta
             .write.mode("overwrite").parquet(backlog_path))
     backlog = spark.read.parquet(backlog_path)
 
-    # Narrowing the responses to the backlog's paths pays off once the
-    # backlog spans several rounds; a backlog that fits one round looks its
-    # keys up directly.
-    backlog_size = backlog.count()
-    narrowed = responses
-    if cap is not None and backlog_size > cap:
-        wanted = backlog.select(native_path("vanid").alias("path"))
-        narrowed_path = os.path.join(state, "responses")
-        if not is_committed(spark, narrowed_path):
-            responses.join(wanted, "path", "left_semi").write.mode("overwrite").parquet(narrowed_path)
-        narrowed = spark.read.parquet(narrowed_path)
+    wanted = backlog.select(native_path("vanid").alias("path"))
+    narrowed_path = os.path.join(state, "responses")
+    if not is_committed(spark, narrowed_path):
+        responses.join(wanted, "path", "left_semi").write.mode("overwrite").parquet(narrowed_path)
+    narrowed = spark.read.schema(responses.schema).parquet(narrowed_path)
 
     # Each round's rows go to results/round=<n>; later rounds read every
     # earlier round with one listing instead of a growing union of plans.

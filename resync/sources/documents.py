@@ -39,7 +39,7 @@ DOCUMENT_SCHEMA = T.StructType([
     T.StructField("customFields", T.ArrayType(CUSTOM_FIELD_ENTRY)),
 ])
 
-_JSON_OPTIONS = {"mode": "PERMISSIVE"}
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
 
 
 def _col(c) -> Column:
@@ -49,20 +49,24 @@ def _col(c) -> Column:
 def parse_payload(payload, schema: T.StructType = DOCUMENT_SCHEMA) -> Column:
     """Parse payload text into a document struct.
 
-    Malformed JSON and JSON that is not an object give a struct whose fields
-    are all NULL; an integer ``vanId`` is therefore proof of a parsed object.
+    Text that is not exactly one JSON object gives no integer ``vanId``, so a
+    ``vanId`` is proof of a parsed object.  The text is read as the only
+    element of an array, as the parser would otherwise ignore what follows the
+    object.
     """
-    return F.from_json(_col(payload), schema, _JSON_OPTIONS)
+    listed = F.from_json(F.concat(F.lit("["), _col(payload), F.lit("]")), T.ArrayType(schema), _JSON_OPTIONS)
+    return F.transform(F.array(listed), lambda docs: F.when(F.size(docs) == 1, docs[0]))[0]
 
 
 def is_json_object(payload) -> Column:
     """True when the text is a well-formed JSON object.
 
-    ``json_object_keys`` returns NULL for invalid JSON and for any JSON value
-    that is not an object.
+    ``json_object_keys`` tells objects from other JSON values; the strict parse
+    rejects text after the object and single quotes.
     """
     p = _col(payload)
-    return p.isNotNull() & F.json_object_keys(p).isNotNull()
+    return (p.isNotNull() & F.json_object_keys(p).isNotNull()
+            & parse_payload(p, T.StructType([T.StructField("vanId", T.StringType())])).isNotNull())
 
 
 def document_vanid(doc) -> Column:

@@ -83,13 +83,20 @@ def init_target(spark: SparkSession, table: str, schema: T.StructType) -> None:
 
 
 def write_csv(df: DataFrame, folder: str) -> None:
-    """Write a CSV copy with a header; NULL and '' stay distinct, text is quoted as needed."""
+    """Write a CSV copy with a header; NULL and '' stay distinct, text is quoted as needed.
+
+    Text that begins with a backslash gets a second one, so that no text looks like NULL.
+    """
+    df = df.withColumns({f.name: F.when(F.col(f.name).startswith("\\"), F.concat(F.lit("\\"), f.name))
+                         .otherwise(F.col(f.name)) for f in df.schema if isinstance(f.dataType, T.StringType)})
     df.write.mode("overwrite").options(**_CSV_WRITE).csv(folder)
 
 
 def read_csv(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
     """Read a CSV copy written by :func:`write_csv` back with its schema."""
-    return spark.read.schema(schema).options(**_CSV_READ).csv(folder)
+    df = spark.read.schema(schema).options(**_CSV_READ).csv(folder)
+    return df.withColumns({f.name: F.regexp_replace(f.name, r"^\\", "")
+                           for f in schema if isinstance(f.dataType, T.StringType)})
 
 
 def append_bucketed(spark: SparkSession, df: DataFrame, table_name: str, key: str = "vanid",
@@ -110,26 +117,29 @@ class SchemaConflict(ValueError):
     """A batch column has a different type from the target's column of that name."""
 
 
-def evolve_and_append(spark: SparkSession, df: DataFrame, table: str, batch_id: str) -> T.StructType:
+def evolve_and_append(spark: SparkSession, df: DataFrame, table: str, batch_id: str,
+                      schema: T.StructType | None = None) -> T.StructType:
     """Append ``df`` to a batch-folder table whose schema may be narrower.
 
     New columns are added as nullable, old rows read them as NULL, and a
     column whose type differs from the target's is rejected before anything
-    is written.  Returns the evolved schema.  Readers use
+    is written; only then is the batch put into ``schema``.  Returns the evolved schema.  Readers use
     :func:`read_evolved`, which merges the batch schemas.
     """
-    current = spark.read.option("recursiveFileLookup", "true").parquet(table).schema
+    current = (spark.read.option("recursiveFileLookup", "true").option("mergeSchema", "true")
+                    .parquet(table).schema)
     existing = {f.name: f.dataType for f in current}
+    expected = {f.name: f.dataType for f in schema or []} | existing
     for f in df.schema:
-        if f.name in existing and existing[f.name] != f.dataType:
+        if expected.get(f.name, f.dataType) != f.dataType:
             raise SchemaConflict(
                 f"column {f.name}: batch type {f.dataType.simpleString()} "
-                f"conflicts with table type {existing[f.name].simpleString()}")
+                f"conflicts with table type {expected[f.name].simpleString()}")
     merged = T.StructType(
         [T.StructField(f.name, f.dataType, True) for f in current]
         + [T.StructField(f.name, f.dataType, True) for f in df.schema if f.name not in existing]
     )
-    append_once(spark, df, table, batch_id)
+    append_once(spark, df, table, batch_id, schema)
     return merged
 
 

@@ -23,7 +23,7 @@ from resync.operators.profiles import profile_columns
 from resync.operators.responses import failure_text
 from resync.operators.selection import exclude_failed, last_syncs, needs_refresh
 from resync.plans import snapshot
-from resync.plans.sync import SyncRun, SyncTargets, seed_targets
+from resync.plans.sync import SyncTargets, drain_backlog, seed_targets
 from resync.plans.workspace import new_workspace
 from resync.sources.documents import is_usable, parse_payload
 from resync.sources.sinks import append_once, read_batches as read_table_batches
@@ -279,8 +279,8 @@ def start_incremental_sync(spark: SparkSession, feed_location: str, responses: D
     The feed is reduced as it streams: streaming state keeps each contact's
     latest modification, and every micro-batch appends the contacts it
     touched, with their latest modification, to a change log under
-    ``p.root``.  A sync run (one run id per micro-batch, so a replayed batch
-    resumes its run rather than starting another) then selects over that
+    ``p.root``.  Capped sync runs, as many as the backlog needs (one id per micro-batch, so a replayed batch
+    resumes its runs rather than starting others) then selects over that
     log, which has the same per-contact latest modifications as the whole
     landed feed but at most one row per contact and micro-batch, however
     many feed rows a contact has.  Each run's outcome per key is stored by
@@ -292,9 +292,8 @@ def start_incremental_sync(spark: SparkSession, feed_location: str, responses: D
         changed = batch.select("vanid", F.col("max_datemodified").alias("datemodified"))
         append_once(spark, changed, change_log, f"{batch_id:09d}", CHANGE_LOG)
         feed = read_table_batches(spark, change_log, CHANGE_LOG)
-        run = SyncRun(spark, feed, responses, targets, run_date, cap, run_id=f"stream-{batch_id:09d}")
-        run.run()
-        run.result().withColumn("batch_id", F.lit(batch_id).cast("bigint")) \
+        drain_backlog(spark, feed, responses, targets, run_date, cap, f"stream-{batch_id:09d}") \
+            .select("vanid", "outcome", "error").withColumn("batch_id", F.lit(batch_id).cast("bigint")) \
             .write.mode("overwrite").parquet(os.path.join(p.sink, f"batch-{batch_id:09d}"))
 
     src = read_stream(spark, feed_location, CONTACT_FEED, max_files_per_trigger)
