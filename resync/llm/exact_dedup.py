@@ -25,7 +25,7 @@ from resync.llm.arrow_text import SPACE_PATTERN
 from resync.llm.staging import stage
 
 BUCKET_ENTRIES = 1 << 16
-MAX_DEPTH = 40
+MAX_DEPTH = 26
 
 
 def normalised(text: Column) -> Column:
@@ -42,8 +42,8 @@ def build_directory(chains: DataFrame, capacity: int = BUCKET_ENTRIES) -> DataFr
     """Directory cells of an extendible hash over ``chains.key``: cell, depth, bucket.
 
     Starts at the depth an even spread would need and splits overfull buckets until each
-    holds at most ``capacity`` entries (or ``MAX_DEPTH`` bits are used up: such entries stay
-    together and are chained).  The driver sees one number pair per bucket.
+    holds at most ``capacity`` entries.  Entries of one hash, or that ``MAX_DEPTH`` bits don't
+    part, stay together and are chained.  The driver sees one number pair per bucket.
     """
     spark = chains.sparkSession
     depth = max(0, math.ceil(math.log2(max(1, chains.count()) / capacity)))
@@ -51,8 +51,10 @@ def build_directory(chains: DataFrame, capacity: int = BUCKET_ENTRIES) -> DataFr
     keys = chains.select("key")
     while True:
         full = []
-        for cell, n in keys.groupBy(leading_bits(F.col("key"), depth).alias("cell")).count().collect():
-            if n > capacity and depth < MAX_DEPTH:
+        counts = keys.groupBy(leading_bits(F.col("key"), depth).alias("cell")).agg(
+            F.count(F.lit(1)), F.min("key") < F.max("key"))
+        for cell, n, splits in counts.collect():
+            if n > capacity and splits and depth < MAX_DEPTH:
                 full.append((cell,))
             else:
                 buckets.append((cell, depth))
