@@ -11,10 +11,13 @@ both share c.  This gives every set its signatures:
 
 The boundary is the size up to which the pairs cost no more than scanning lists.
 
-Sets that meet in a signature are compared in full.  First each list is compared with one
-member, its leader, which joins groups of near copies without comparing all of them with each
-other.  Then all members of a list that are still in different groups are compared.  Any
-link that this leaves out lies inside a group, so groups are exact.
+Sets that meet in a signature are compared.  First each list is compared with one member, its
+leader, which joins groups of near copies without comparing all of them with each other.  Then
+all members of a list that are still in different groups are compared, first by their sketches:
+bits that say whether a set has an odd number of elements in each part of the hash range.  Two
+sets differ in at least as many elements as their sketches differ in bits, so sketches alone
+rule out most pairs, and only the others need whole sets.  Any link that this leaves out lies
+inside a group, so groups are exact.
 """
 
 from __future__ import annotations
@@ -38,6 +41,8 @@ SHINGLE_WORDS = 5
 MIN_PERCENT = 80
 #: Cells of the table that estimates how frequent an element is.
 CELL_BITS = 24
+#: 64-bit words in a set's sketch.
+SKETCH_WORDS = 16
 #: Rounds in which lists are compared with a leader only.
 LEADER_ROUNDS = 2
 
@@ -127,6 +132,22 @@ def choose_boundary(cells: np.ndarray, percent: int) -> int:
         size += 1
 
 
+def sketches(sets: list[np.ndarray]) -> np.ndarray:
+    """Per set, whether it has an odd number of elements in each part of the hash range, as bits."""
+    parts = 64 * SKETCH_WORDS
+    part = (np.concatenate(sets) >> np.uint64(64 - parts.bit_length() + 1)).astype(np.int64)
+    counts = np.zeros(len(sets) * parts, np.uint8)  # they may wrap, which leaves them odd or even
+    np.add.at(counts, part + np.repeat(np.arange(len(sets)) * parts, list(map(len, sets))), np.uint8(1))
+    return np.packbits(counts & 1).view(np.int64)
+
+
+def may_be_linked(percent: int) -> Column:
+    """Whether the sketches of two sets of known size leave room for a link."""
+    apart = sum((F.bit_count(F.col("sketch")[i].bitwiseXOR(F.col("lead_sketch")[i])) for i in range(SKETCH_WORDS)),
+                F.lit(0))
+    return apart * (100 + percent) <= (F.col("size") + F.col("lead_size")) * (100 - percent)
+
+
 def _profiles(size: int) -> Callable:
     def profile(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, "text"):
@@ -208,7 +229,8 @@ def similar_pairs(pairs: DataFrame, elements: DataFrame, percent: int) -> DataFr
             hit = paired.hit(batch.column("key").to_numpy())
             yield batch.select(["node", "elements"]).filter(pa.array(hit))
 
-    sets = elements.withColumn("key", F.xxhash64("node")).mapInArrow(needed_sets, "node long, elements array<long>")
+    sets = (elements.select("node", "elements", F.xxhash64("node").alias("key"))
+            .mapInArrow(needed_sets, "node long, elements array<long>"))
     both = F.size(F.array_intersect("set_a", "set_b"))
     return (pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
             .where(both * (100 + percent) >= (F.size("set_a") + F.size("set_b")) * percent).select("a", "b"))
@@ -225,19 +247,21 @@ def leader_pairs(spots: DataFrame, near: Callable[[str, str], Column], turn: int
             .select(F.least("node", "lead").alias("a"), F.greatest("node", "lead").alias("b")).distinct())
 
 
-def remaining_pairs(spots: DataFrame, near: Callable[[str, str], Column]) -> DataFrame:
-    """All members of a list that are in different groups.
+def remaining_pairs(spots: DataFrame, near: Callable[[str, str], Column], elements: DataFrame,
+                    percent: int) -> DataFrame:
+    """Members of a list that are in different groups, unless their sketches rule a link out.
 
     Members of a list's main group only stand on one side, so a large group isn't paired with
     itself.
     """
     lists = spots.groupBy("sig").agg(F.min("group").alias("low"), F.max("group").alias("high"),
                                      F.mode("group").alias("main")).where("low < high").select("sig", "main")
-    members = spots.join(lists, "sig")
+    members = spots.join(lists, "sig").join(elements.select("node", "sketch"), "node")
     others = members.where("group <> main").select(
-        "sig", F.col("node").alias("lead"), F.col("size").alias("lead_size"), F.col("group").alias("lead_group"))
+        "sig", F.col("node").alias("lead"), F.col("size").alias("lead_size"), F.col("group").alias("lead_group"),
+        F.col("sketch").alias("lead_sketch"))
     return (members.join(others, "sig")
-            .where((F.col("group") != F.col("lead_group")) & near("size", "lead_size")
+            .where((F.col("group") != F.col("lead_group")) & near("size", "lead_size") & may_be_linked(percent)
                    & ((F.col("group") == F.col("main")) | (F.col("node") < F.col("lead"))))
             .select(F.least("node", "lead").alias("a"), F.greatest("node", "lead").alias("b")).distinct())
 
@@ -260,17 +284,18 @@ def links_between(slim: DataFrame, classes: DataFrame, size: int, percent: int)
         both.bytes = wanted.bytes & met.bytes
         for nodes, found in _chosen(batches, both, size):
             ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
-            yield pa.record_batch({"node": nodes, "elements": pa.ListArray.from_arrays(
-                ends, np.concatenate(found).view(np.int64))})
+            yield pa.record_batch({
+                "node": nodes, "elements": pa.ListArray.from_arrays(ends, np.concatenate(found).view(np.int64)),
+                "sketch": pa.FixedSizeListArray.from_arrays(sketches(found), SKETCH_WORDS).cast(pa.list_(pa.int64()))})
 
-    elements = stage(slim.mapInArrow(sets, "node long, elements array<long>"), "near-sets")
+    elements = stage(slim.mapInArrow(sets, "node long, elements array<long>, sketch array<long>"), "near-sets")
     near = lambda a, b: F.least(a, b) * 100 >= F.greatest(a, b) * percent
     groups = spark.createDataFrame([], "id long, component long")
     links = spark.createDataFrame([], "a long, b long")
     for turn in range(LEADER_ROUNDS + 1):
         now = (spots.join(groups, F.col("node") == F.col("id"), "left")
                .select("sig", "node", "size", F.coalesce("component", "node").alias("group")))
-        pairs = leader_pairs(now, near, turn) if turn < LEADER_ROUNDS else remaining_pairs(now, near)
+        pairs = leader_pairs(now, near, turn) if turn < LEADER_ROUNDS else remaining_pairs(now, near, elements, percent)
         links = stage(links.union(similar_pairs(stage(pairs, "near-pairs"), elements, percent)), "near-links")
         groups = components(links)
     return groups
