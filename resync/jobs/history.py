@@ -8,6 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from resync.jobs import DEFAULT_RUN_DATE
+from resync.jobs.monitoring import resolve_merged_vanids
 from resync.operators import contacts, history as hist, profiles
 from resync.plans import snapshot
 from resync.plans.workspace import new_workspace
@@ -38,6 +39,17 @@ def hub_transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hist.hub_transfers(_history(spark, tables_dir))
 
 
+def membership_by_month(spark: SparkSession, tables_dir: str, first: dt.date = dt.date(2021, 1, 1),
+                        last: dt.date = dt.date(2026, 12, 1)) -> DataFrame:
+    """Members, active members, and those who joined or left, per month and hub."""
+    return hist.membership_by_month(_history(spark, tables_dir), first, last)
+
+
+def merged_person_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One current profile per person, merged contact records counted once."""
+    return hist.merged_person_profiles(_history(spark, tables_dir), resolve_merged_vanids(spark, tables_dir))
+
+
 def dedup_history(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """History without rows appended twice, written to a new target and read back."""
     target = target or os.path.join(new_workspace(spark, "dedup_history"), "history")

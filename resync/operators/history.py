@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from resync.functions.dates import sync_date
+from resync.functions.text import strip
 from resync.operators.latest import first_by
 from resync.sources.tables import HISTORY_COLUMNS, PROFILE_VALUE_COLUMNS
 
@@ -118,3 +119,64 @@ def history_orphans(history: DataFrame, feed: DataFrame) -> DataFrame:
     # contact's many rows do not all reach one join task.
     in_feed = feed.select("vanid").where(F.col("vanid").isNotNull()).distinct()
     return per_key.join(in_feed, "vanid", "left_anti")
+
+
+def merged_person_profiles(history: DataFrame, survivors: DataFrame) -> DataFrame:
+    """One current profile per person, with merged records folded into the surviving contact.
+
+    ``survivors`` maps ``requested_vanid`` to ``survivor_vanid``; contacts without one stay as
+    they are.  Columns: the eleven history columns, ``last_sync``, and ``records``, the number
+    of contact records with a dated sync that the person had.  Every record is reduced to its
+    current profile before the join, so its older rows aren't moved twice.
+    """
+    survivors = survivors.where(F.col("survivor_vanid").isNotNull()).select(
+        F.col("requested_vanid").alias("vanid"), "survivor_vanid")
+    folded = (latest_profiles(history).join(survivors, "vanid", "left")
+              .withColumn("vanid", F.coalesce("survivor_vanid", "vanid")))
+    rest = [c for c in HISTORY_COLUMNS if c != "vanid"]
+    best = F.max(F.struct("last_sync", *PROFILE_VALUE_COLUMNS, "date_updated")).alias("best")
+    return (folded.groupBy("vanid").agg(best, F.count(F.lit(1)).alias("records"))
+                  .select("vanid", *[f"best.{c}" for c in rest], "best.last_sync", "records"))
+
+
+def membership_by_month(history: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Members of each hub at the end of every month from ``first`` to ``last`` (days of them).
+
+    Columns: ``month, hub, members, active_members, joined, departed``; the last two count
+    contacts that became or ceased to be active in the hub since the month before.  A hub has
+    a row for each month in which, or in the month before which, it has members.
+
+    A contact's history is reduced to the months in which its profile was synced.  Each gives
+    changes to the counts of the hubs that it entered or left, and running sums over a hub's
+    months turn these into totals; contacts aren't repeated for months without a sync.
+    """
+    start = F.trunc(F.lit(first), "month")
+    end = F.trunc(F.lit(last), "month")
+    before = F.add_months(start, -1)
+    dated = (dated_history(history).where(F.col("last_sync") <= F.last_day(F.lit(last)))
+             .withColumn("month", F.greatest(F.trunc("last_sync", "month"), before)))
+    contact = Window.partitionBy("vanid").orderBy("month")
+    now = F.struct("hub", F.coalesce(F.lower(strip("active")) == "true", F.lit(False)).cast("int").alias("active"))
+    states = (first_by(dated, ["vanid", "month"], _profile_order()).select("vanid", "month", now.alias("now"))
+              .withColumn("was", F.lag("now").over(contact)))
+    same_hub = F.col("was").isNotNull() & F.col("now.hub").eqNullSafe(F.col("was.hub"))
+    stayed = F.when(same_hub, F.col("now.active") * F.col("was.active")).otherwise(0)
+    entered = F.struct(F.col("now.hub").alias("hub"), F.lit(1).alias("members"), F.col("now.active").alias("active"),
+                       (F.col("now.active") - stayed).alias("joined"), F.lit(0).alias("departed"))
+    left = F.when(F.col("was").isNotNull(), F.struct(
+        F.col("was.hub").alias("hub"), F.lit(-1).alias("members"), (-F.col("was.active")).alias("active"),
+        F.lit(0).alias("joined"), (F.col("was.active") - stayed).alias("departed")))
+    counts = ("members", "active", "joined", "departed")
+    changes = (states.select("month", F.explode(F.array_compact(F.array(entered, left))).alias("change"))
+               .groupBy("month", "change.hub").agg(*[F.sum(f"change.{c}").alias(c) for c in counts]))
+    hub = Window.partitionBy("hub").orderBy("month")
+    totals = changes.select(
+        F.col("month").alias("changed"), "hub", "joined", "departed", F.sum("members").over(hub).alias("members"),
+        (F.sum("members").over(hub) - F.col("members")).alias("had"),
+        F.sum("active").over(hub).alias("active_members"),
+        F.coalesce(F.add_months(F.lead("month").over(hub), -1), end).alias("until"))
+    at_change = F.col("month") == F.col("changed")
+    return (totals.withColumn("month", F.explode(F.sequence("changed", "until", F.expr("interval 1 month"))))
+            .where((F.col("month") >= start) & ((F.col("members") > 0) | (at_change & (F.col("had") > 0))))
+            .select("month", "hub", "members", "active_members",
+                    *[F.when(at_change, F.col(c)).otherwise(0).alias(c) for c in ("joined", "departed")]))
