@@ -22,6 +22,8 @@ from resync.llm.arrow_text import bounded
 UNDETERMINED = "und"
 #: At most this many slices, one per document, teach the network a language.
 SLICES_PER_LANGUAGE = 3000
+#: Parts in which a language's slices are ranked first, so that none is ranked whole in one task.
+RANKING_PARTS = 64
 #: Sequences computed at once.
 WIDTH = 2048
 
@@ -53,11 +55,13 @@ def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
     """A model of the languages named in ``lang_col``; rows without a language or a letter don't teach."""
     text = F.col(text_col)
     at = F.pmod(F.xxhash64(id_col), F.greatest(F.lit(1), F.length(text) - gru.LENGTH)).cast("int") + 1
-    order = Window.partitionBy("lang").orderBy(F.xxhash64(id_col), "text")
+    best = lambda *keys: F.row_number().over(Window.partitionBy(*keys).orderBy(F.xxhash64(id_col), "text"))
     sample = (docs.select(id_col, F.col(lang_col).cast("string").alias("lang"),
                           F.substring(text, at, F.lit(gru.LENGTH)).alias("text"))
               .where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-              .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= slices)
+              .withColumn("part", F.pmod(F.xxhash64(id_col), F.lit(RANKING_PARTS)))
+              .withColumn("rank", best("lang", "part")).where(F.col("rank") <= slices)
+              .withColumn("rank", best("lang")).where(F.col("rank") <= slices)
               .select("lang", "text", "rank").toArrow().sort_by([("rank", "ascending"), ("lang", "ascending")]))
     languages = sorted(set(sample["lang"].to_pylist()))
     if not languages:
