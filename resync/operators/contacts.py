@@ -175,18 +175,16 @@ def backlog_drain_forecast(feed: DataFrame, history: DataFrame, ledger: DataFram
     is ``ceil(backlog / (cap - daily_changes))``: 0 for an empty backlog,
     NULL when changes arrive at least as fast as the cap drains them.
 
-    The change days are reduced to distinct (contact, day) pairs inside the
-    window before counting; the window's end is a scalar subquery over the
-    per-day counts.  Columns: ``backlog, daily_changes, cap, runs_needed``.
+    The window's end is a plain maximum, so only changes inside the window
+    are shuffled to count distinct (contact, day) pairs.  Columns: ``backlog, daily_changes, cap, runs_needed``.
     """
     if cap <= 0 or window_days <= 0:
         raise ValueError("cap and window_days must be positive")
-    per_day = (feed.where(F.col("vanid").isNotNull() & F.col("datemodified").isNotNull())
-                   .select("vanid", F.to_date("datemodified").alias("day")).distinct()
-                   .groupBy("day").agg(F.count(F.lit(1)).alias("changes")))
-    last_day = per_day.agg(F.max("day")).scalar()
-    rate = (per_day.where(F.col("day") > F.date_sub(last_day, window_days))
-                   .agg(F.coalesce(F.sum("changes"), F.lit(0)).alias("changes"))
+    days = (feed.where(F.col("vanid").isNotNull() & F.col("datemodified").isNotNull())
+                .select("vanid", F.to_date("datemodified").alias("day")))
+    last_day = days.agg(F.max("day")).scalar()
+    rate = (days.where(F.col("day") > F.date_sub(last_day, window_days)).distinct()
+                .agg(F.count(F.lit(1)).alias("changes"))
                    .select((F.col("changes") / F.lit(float(window_days))).alias("daily_changes")))
     backlog = stale_contacts(feed, history, ledger).agg(F.count(F.lit(1)).alias("backlog"))
     b, r, c = F.col("backlog"), F.col("daily_changes"), F.lit(cap).cast("bigint")
