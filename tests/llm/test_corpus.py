@@ -174,6 +174,17 @@ def test_near_duplicate_groups_are_exact(docs, rows):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_sketches_never_differ_more_than_their_sets():
+    rng = np.random.default_rng(2)
+    base = rng.integers(0, 1 << 63, 3000, np.uint64) * np.uint64(2)
+    sets = [base[rng.random(3000) < share] for share in (0, 0.01, 0.5, 0.97, 0.97, 1)]
+    bits = near_duplicates.sketches(sets).reshape(len(sets), -1)
+    for a, one in zip(sets, bits):
+        for b, other in zip(sets, bits):
+            assert np.bitwise_count((one ^ other).view(np.uint64)).sum() <= len(np.setxor1d(a, b))
+    assert np.bitwise_count((bits[3] ^ bits[4]).view(np.uint64)).sum() > 100  # and they do tell sets apart
+
+
 def test_components_of_a_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(20)] + [(100, i) for i in range(101, 120)]
     found = components(spark.createDataFrame(edges, "a long, b long")).collect()
