@@ -13,11 +13,11 @@ The boundary is the size up to which the pairs cost no more than scanning lists.
 
 Sets that meet in a signature are compared.  First each list is compared with one member, its
 leader, which joins groups of near copies without comparing all of them with each other.  Then
-all members of a list that are still in different groups are compared, first by their sketches:
+all members of a list that are still in different groups are compared.  Sketches come first:
 bits that say whether a set has an odd number of elements in each part of the hash range.  Two
 sets differ in at least as many elements as their sketches differ in bits, so sketches alone
-rule out most pairs, and only the others need whole sets.  Any link that this leaves out lies
-inside a group, so groups are exact.
+rule out most pairs.  Only sets of the other pairs are made again from their texts and moved.
+Any link that this leaves out lies inside a group, so groups are exact.
 """
 
 from __future__ import annotations
@@ -41,7 +41,7 @@ SHINGLE_WORDS = 5
 MIN_PERCENT = 80
 #: Cells of the table that estimates how frequent an element is.
 CELL_BITS = 24
-#: 64-bit words in a set's sketch.
+#: 64-bit words in the short sketch of any set; a long one has about a bit for each element.
 SKETCH_WORDS = 16
 #: Rounds in which lists are compared with a leader only.
 LEADER_ROUNDS = 2
@@ -132,19 +132,44 @@ def choose_boundary(cells: np.ndarray, percent: int) -> int:
         size += 1
 
 
-def sketches(sets: list[np.ndarray]) -> np.ndarray:
-    """Per set, whether it has an odd number of elements in each part of the hash range, as bits."""
-    parts = 64 * SKETCH_WORDS
-    part = (np.concatenate(sets) >> np.uint64(64 - parts.bit_length() + 1)).astype(np.int64)
-    counts = np.zeros(len(sets) * parts, np.uint8)  # they may wrap, which leaves them odd or even
-    np.add.at(counts, part + np.repeat(np.arange(len(sets)) * parts, list(map(len, sets))), np.uint8(1))
-    return np.packbits(counts & 1).view(np.int64)
+def sketches(sets: list[np.ndarray], words: np.ndarray) -> pa.ListArray:
+    """Per set, whether it has an odd number of elements in each part of the hash range, as bits.
+
+    ``words`` says how many 64-bit words each set gets, a power of two.
+    """
+    sizes, starts = list(map(len, sets)), np.cumsum([0, *words])
+    part = np.concatenate(sets).view(np.int64) & (np.repeat(words * 64, sizes) - 1)
+    counts = np.zeros(starts[-1] * 64, np.uint8)  # they may wrap, which leaves them odd or even
+    np.add.at(counts, part + np.repeat(starts[:-1] * 64, sizes), np.uint8(1))
+    return pa.ListArray.from_arrays(starts.astype(np.int32), np.packbits(counts & 1).view(np.int64))
+
+
+def long_sketch_words(sizes: np.ndarray) -> np.ndarray:
+    """Words of a sketch with one to two bits for each element."""
+    return 1 << np.ceil(np.log2(np.maximum(1, sizes / 64))).astype(np.int64)
+
+
+def short_sketches_apart() -> Column:
+    """Bits in which the short sketches of two sets differ."""
+    return sum((F.bit_count(F.col("sketch")[i].bitwiseXOR(F.col("lead_sketch")[i])) for i in range(SKETCH_WORDS)),
+               F.lit(0))
 
 
-def may_be_linked(percent: int) -> Column:
-    """Whether the sketches of two sets of known size leave room for a link."""
-    apart = sum((F.bit_count(F.col("sketch")[i].bitwiseXOR(F.col("lead_sketch")[i])) for i in range(SKETCH_WORDS)),
-                F.lit(0))
+def long_sketches_apart() -> Column:
+    """Bits in which the long sketches of two sets differ, the longer one folded to the shorter."""
+    words = F.least(F.size("sketch"), F.size("lead_sketch"))
+
+    def folded(name: str) -> Column:
+        fold = lambda first: F.aggregate(F.sequence(first, F.size(name) - 1, words), F.lit(0).cast("long"),
+                                         lambda bits, i: bits.bitwiseXOR(F.col(name)[i]))
+        return F.when(F.size(name) == words, F.col(name)).otherwise(F.transform(F.sequence(F.lit(0), words - 1), fold))
+
+    apart = F.zip_with(folded("sketch"), folded("lead_sketch"), lambda a, b: F.bit_count(a.bitwiseXOR(b)))
+    return F.aggregate(apart, F.lit(0), lambda total, bits: total + bits)
+
+
+def may_be_linked(apart: Column, percent: int) -> Column:
+    """Whether two sets of known size that differ in ``apart`` elements or more can be linked."""
     return apart * (100 + percent) <= (F.col("size") + F.col("lead_size")) * (100 - percent)
 
 
@@ -206,33 +231,48 @@ def rarity_levels(cells: np.ndarray) -> np.ndarray:
     return levels
 
 
-def _signatures(signer: Signer, wanted: KeyFilter, size: int, shared: KeyFilter | None = None) -> Callable:
-    """Rows (sig, node, size) of the wanted sets; only possibly shared signatures if given."""
+def _signatures(signer: Signer, wanted: KeyFilter, size: int) -> Callable:
+    """All signatures of the wanted sets."""
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for nodes, sets in _chosen(batches, wanted, size):
-            found = [signer.signatures(s) for s in sets]
-            counts = [len(f) for f in found]
-            sig = np.concatenate(found)
-            keep = shared.hit(sig) if shared else np.ones(len(sig), bool)
-            yield pa.record_batch({"sig": sig.view(np.int64)[keep], "node": np.repeat(nodes, counts)[keep],
-                                   "size": np.repeat([len(s) for s in sets], counts)[keep]})
+        for _, sets in _chosen(batches, wanted, size):
+            yield pa.record_batch({"sig": np.concatenate([signer.signatures(s) for s in sets]).view(np.int64)})
     return sign
 
 
-def similar_pairs(pairs: DataFrame, elements: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose sets are similar enough; only sets that are in a pair are moved."""
-    paired, = build_filters(pairs.select(F.explode(F.array("a", "b")).alias("node"))
+def _meeting_sets(signer: Signer, wanted: KeyFilter, shared: KeyFilter, size: int) -> Callable:
+    """Size, sketches and possibly shared signatures of each wanted set that has any."""
+    def meet(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for nodes, sets in _chosen(batches, wanted, size):
+            found = [sig[shared.hit(sig)] for sig in map(signer.signatures, sets)]
+            sizes = np.array(list(map(len, sets)))
+            ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
+            yield pa.record_batch({
+                "node": nodes, "size": sizes,
+                "sketch": sketches(sets, np.full(len(sets), SKETCH_WORDS)),
+                "long_sketch": sketches(sets, long_sketch_words(sizes)),
+                "sigs": pa.ListArray.from_arrays(ends, np.concatenate(found).view(np.int64)),
+            }).filter(pa.array(np.diff(ends) > 0))
+    return meet
+
+
+def similar_pairs(pairs: DataFrame, slim: DataFrame, meeting: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs whose sets are similar enough; only sets that sketches don't tell apart are moved."""
+    sketched = meeting.select("node", "size", "long_sketch")
+    close = stage(pairs.join(sketched.toDF("a", "size", "sketch"), "a")
+                  .join(sketched.toDF("b", "lead_size", "lead_sketch"), "b")
+                  .where(may_be_linked(long_sketches_apart(), percent)).select("a", "b"), "near-pairs")
+    paired, = build_filters(close.select(F.explode(F.array("a", "b")).alias("node"))
                             .select(F.xxhash64("node").alias("key")), F.lit(True))
 
     def needed_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            hit = paired.hit(batch.column("key").to_numpy())
-            yield batch.select(["node", "elements"]).filter(pa.array(hit))
+        for nodes, found in _chosen(batches, paired, size):
+            ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
+            yield pa.record_batch({
+                "node": nodes, "elements": pa.ListArray.from_arrays(ends, np.concatenate(found).view(np.int64))})
 
-    sets = (elements.select("node", "elements", F.xxhash64("node").alias("key"))
-            .mapInArrow(needed_sets, "node long, elements array<long>"))
+    sets = slim.mapInArrow(needed_sets, "node long, elements array<long>")
     both = F.size(F.array_intersect("set_a", "set_b"))
-    return (pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
+    return (close.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
             .where(both * (100 + percent) >= (F.size("set_a") + F.size("set_b")) * percent).select("a", "b"))
 
 
@@ -247,7 +287,7 @@ def leader_pairs(spots: DataFrame, near: Callable[[str, str], Column], turn: int
             .select(F.least("node", "lead").alias("a"), F.greatest("node", "lead").alias("b")).distinct())
 
 
-def remaining_pairs(spots: DataFrame, near: Callable[[str, str], Column], elements: DataFrame,
+def remaining_pairs(spots: DataFrame, near: Callable[[str, str], Column], meeting: DataFrame,
                     percent: int) -> DataFrame:
     """Members of a list that are in different groups, unless their sketches rule a link out.
 
@@ -256,12 +296,13 @@ def remaining_pairs(spots: DataFrame, near: Callable[[str, str], Column], elemen
     """
     lists = spots.groupBy("sig").agg(F.min("group").alias("low"), F.max("group").alias("high"),
                                      F.mode("group").alias("main")).where("low < high").select("sig", "main")
-    members = spots.join(lists, "sig").join(elements.select("node", "sketch"), "node")
+    members = spots.join(lists, "sig").join(meeting.select("node", "sketch"), "node")
     others = members.where("group <> main").select(
         "sig", F.col("node").alias("lead"), F.col("size").alias("lead_size"), F.col("group").alias("lead_group"),
         F.col("sketch").alias("lead_sketch"))
     return (members.join(others, "sig")
-            .where((F.col("group") != F.col("lead_group")) & near("size", "lead_size") & may_be_linked(percent)
+            .where((F.col("group") != F.col("lead_group")) & near("size", "lead_size")
+                   & may_be_linked(short_sketches_apart(), percent)
                    & ((F.col("group") == F.col("main")) | (F.col("node") < F.col("lead"))))
             .select(F.least("node", "lead").alias("a"), F.greatest("node", "lead").alias("b")).distinct())
 
@@ -272,31 +313,19 @@ def links_between(slim: DataFrame, classes: DataFrame, size: int, percent: int)
     wanted, = build_filters(classes.select(F.xxhash64("class").alias("key")), F.lit(True))
     cells = element_cells(slim, wanted, size)
     signer = Signer(rarity_levels(cells), choose_boundary(cells, percent), percent)
-    shape = "sig long, node long, size long"
-    shared, = build_filters(slim.mapInArrow(_signatures(signer, wanted, size), shape)
+    shared, = build_filters(slim.mapInArrow(_signatures(signer, wanted, size), "sig long")
                             .groupBy("sig").count(), F.col("count") > 1, key="sig")
-    spots = stage(slim.mapInArrow(_signatures(signer, wanted, size, shared), shape), "near-signatures")
-    meets = spots.groupBy("sig").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
-    met, = build_filters(spots.join(meets, "sig").select(F.xxhash64("node").alias("key")), F.lit(True))
-
-    def sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        both = KeyFilter()
-        both.bytes = wanted.bytes & met.bytes
-        for nodes, found in _chosen(batches, both, size):
-            ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
-            yield pa.record_batch({
-                "node": nodes, "elements": pa.ListArray.from_arrays(ends, np.concatenate(found).view(np.int64)),
-                "sketch": pa.FixedSizeListArray.from_arrays(sketches(found), SKETCH_WORDS).cast(pa.list_(pa.int64()))})
-
-    elements = stage(slim.mapInArrow(sets, "node long, elements array<long>, sketch array<long>"), "near-sets")
+    meeting = stage(slim.mapInArrow(_meeting_sets(signer, wanted, shared, size), "node long, size long, "
+                                    "sketch array<long>, long_sketch array<long>, sigs array<long>"), "near-signatures")
+    spots = meeting.select(F.explode("sigs").alias("sig"), "node", "size")
     near = lambda a, b: F.least(a, b) * 100 >= F.greatest(a, b) * percent
     groups = spark.createDataFrame([], "id long, component long")
     links = spark.createDataFrame([], "a long, b long")
     for turn in range(LEADER_ROUNDS + 1):
         now = (spots.join(groups, F.col("node") == F.col("id"), "left")
                .select("sig", "node", "size", F.coalesce("component", "node").alias("group")))
-        pairs = leader_pairs(now, near, turn) if turn < LEADER_ROUNDS else remaining_pairs(now, near, elements, percent)
-        links = stage(links.union(similar_pairs(stage(pairs, "near-pairs"), elements, percent)), "near-links")
+        pairs = leader_pairs(now, near, turn) if turn < LEADER_ROUNDS else remaining_pairs(now, near, meeting, percent)
+        links = stage(links.union(similar_pairs(pairs, slim, meeting, size, percent)), "near-links")
         groups = components(links)
     return groups
 

@@ -178,13 +178,29 @@ def test_sketches_never_differ_more_than_their_sets():
     rng = np.random.default_rng(2)
     base = rng.integers(0, 1 << 63, 3000, np.uint64) * np.uint64(2)
     sets = [base[rng.random(3000) < share] for share in (0, 0.01, 0.5, 0.97, 0.97, 1)]
-    bits = near_duplicates.sketches(sets).reshape(len(sets), -1)
+    made = near_duplicates.sketches(sets, np.full(len(sets), 16))
+    bits = made.flatten().to_numpy().reshape(len(sets), -1)
     for a, one in zip(sets, bits):
         for b, other in zip(sets, bits):
             assert np.bitwise_count((one ^ other).view(np.uint64)).sum() <= len(np.setxor1d(a, b))
     assert np.bitwise_count((bits[3] ^ bits[4]).view(np.uint64)).sum() > 100  # and they do tell sets apart
 
 
+def test_long_sketches_of_unlike_length_bound_how_far_sets_differ(spark):
+    rng = np.random.default_rng(3)
+    base = near_duplicates.shingle_sets(pa.array([" ".join(map(str, range(6000)))]), 1)[0]
+    sets = [base[:0], base[:50], *(base[rng.random(6000) < share] for share in (0.3, 0.65, 0.72, 0.72, 1))]
+    words = near_duplicates.long_sketch_words(np.array(list(map(len, sets))))
+    assert len(set(words)) > 3
+    made = near_duplicates.sketches(sets, words).to_pylist()
+    rows = [(len(np.setxor1d(sets[a], sets[b])), made[a], made[b]) for a in range(len(sets)) for b in range(len(sets))]
+    pairs = spark.createDataFrame(rows, "differ long, sketch array<long>, lead_sketch array<long>")
+    found = pairs.select("differ", near_duplicates.long_sketches_apart().alias("bits")).collect()
+    assert all(r.bits <= r.differ for r in found)
+    unlike = found[3 * len(sets) + 4]
+    assert words[3] != words[4] and unlike.bits > 0.4 * unlike.differ  # enough to tell them apart
+
+
 def test_components_of_a_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(20)] + [(100, i) for i in range(101, 120)]
     found = components(spark.createDataFrame(edges, "a long, b long")).collect()
