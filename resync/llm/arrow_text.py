@@ -24,6 +24,7 @@ def bounded(batches: Iterable[pa.RecordBatch], column: str,
         cuts = [0, *(np.flatnonzero(np.diff(cell)) + 1), batch.num_rows]
         for start, end in zip(cuts[:-1], cuts[1:]):
             yield batch.slice(start, end - start)
+        pa.default_memory_pool().release_unused()  # tasks share a worker's memory with Spark's own
 
 
 def split_words(text: pa.Array) -> tuple[pa.Array, np.ndarray]:
