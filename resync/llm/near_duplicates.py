@@ -313,6 +313,7 @@ def links_between(slim: DataFrame, classes: DataFrame, size: int, percent: int)
     wanted, = build_filters(classes.select(F.xxhash64("class").alias("key")), F.lit(True))
     cells = element_cells(slim, wanted, size)
     signer = Signer(rarity_levels(cells), choose_boundary(cells, percent), percent)
+    del cells  # 128 MB of the driver's memory
     shared, = build_filters(slim.mapInArrow(_signatures(signer, wanted, size), "sig long")
                             .groupBy("sig").count(), F.col("count") > 1, key="sig")
     meeting = stage(slim.mapInArrow(_meeting_sets(signer, wanted, shared, size), "node long, size long, "
