@@ -112,7 +112,8 @@ def first_sync(spark: SparkSession, tables_dir: str, run_date: dt.date = DEFAULT
     sinks.init_target(spark, targets.history, PROFILE_HISTORY)
     sinks.init_target(spark, targets.ledger, SYNC_ERRORS)
     plan.drain_backlog(spark, read_table(spark, tables_dir, "contact_feed"),
-                       read_table(spark, tables_dir, "api_responses"), targets, run_date, cap, "first")
+                       read_table(spark, tables_dir, "api_responses"), targets, run_date, cap, "first",
+                       attempt_all=True)
     return spark.read.parquet(os.path.join(targets.state, "first-round*", "staged")).select(
         F.col("key").alias("requested_vanid"), "outcome", "error", *HISTORY_COLUMNS)
 

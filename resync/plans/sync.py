@@ -236,7 +236,8 @@ def seed_targets(spark: SparkSession, history: DataFrame, ledger: DataFrame, tar
 
 
 def drain_backlog(spark: SparkSession, feed: DataFrame, responses: DataFrame, targets: SyncTargets,
-                  run_date: dt.date, cap: int = DEFAULT_CAP, drain_id: str | None = None) -> DataFrame:
+                  run_date: dt.date, cap: int = DEFAULT_CAP, drain_id: str | None = None,
+                  attempt_all: bool = False) -> DataFrame:
     """Run capped sync rounds until a round selects nothing.
 
     Round 1 is an ordinary run.  Each later round is the same run over the
@@ -253,6 +254,11 @@ def drain_backlog(spark: SparkSession, feed: DataFrame, responses: DataFrame, ta
     attempted keys.  The landed responses are narrowed to the backlog's
     paths once.
 
+    A merged record's document carries another contact's id, so its history row
+    can make a contact look synced that was never looked up.  With
+    ``attempt_all`` such contacts are not left out: every backlog key is
+    attempted exactly once.
+
     Returns ``vanid, round, outcome, error`` for every attempted key.
     """
     drain_id = drain_id or f"drain-{run_date.isoformat()}"
@@ -282,14 +288,15 @@ def drain_backlog(spark: SparkSession, feed: DataFrame, responses: DataFrame, ta
             previous = f"{drain_id}-round{round_no - 1:05d}"
             last_key = spark.read.parquet(os.path.join(targets.state, previous, "selection")) \
                 .agg(F.max("vanid")).first()[0]
+            candidates = backlog.where(F.col("vanid") > F.lit(last_key))
+        if round_no > 1 and not attempt_all:
             added = (spark.read.schema(PROFILE_HISTORY)
                           .parquet(batch_folder(targets.history, f"{drain_id}-round*"))
                           .where(F.col("vanid") > F.lit(last_key))
                           .groupBy("vanid").agg(F.max(sync_date("date_updated")).alias("_added_sync")))
-            candidates = (backlog.where(F.col("vanid") > F.lit(last_key))
-                                 .join(added, "vanid", "left")
-                                 .withColumn("last_sync", F.greatest("last_sync", "_added_sync"))
-                                 .where(needs_refresh()))
+            candidates = (candidates.join(added, "vanid", "left")
+                                    .withColumn("last_sync", F.greatest("last_sync", "_added_sync"))
+                                    .where(needs_refresh()))
         selection = cap_batch(candidates.select("vanid"), cap)
         run = SyncRun(spark, feed, narrowed, targets, run_date, cap, run_id, selection=selection)
         selected = run.staged_selection().count()

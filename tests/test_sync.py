@@ -97,6 +97,15 @@ def test_drain_backlog_laws(spark):
     assert len(uncapped - set(keys)) <= 60
 
 
+def test_first_sync_attempts_every_contact_once_in_small_runs(spark):
+    contacts = [r.vanid for r in read_table(spark, SF, "contact_feed").where("vanid IS NOT NULL")
+                .select("vanid").distinct().collect()]
+    found = jobs.first_sync(spark, SF, cap=len(contacts) // 3).collect()
+    # Some documents belong to a contact that a later run has yet to look up.
+    assert any(r.vanid is not None and r.vanid > r.requested_vanid for r in found)
+    assert sorted(r.requested_vanid for r in found) == sorted(contacts)
+
+
 def test_csv_round_trip_keeps_empty_null_and_awkward_text(spark, tmp_path):
     # Made-up profile rows whose text exercises quoting.
     rows = [
