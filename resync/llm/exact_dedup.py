@@ -115,6 +115,14 @@ def exact_dedup(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 
 def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents that :func:`exact_dedup` keeps, with all their columns."""
-    kept = exact_dedup(docs, id_col, text_col).where("kept").select(F.col(id_col).alias("_kept"))
-    return docs.join(kept, F.col(id_col).eqNullSafe(F.col("_kept")), "left_semi")
+    """One document of each text, the one that :func:`exact_dedup` keeps, with all its columns.
+
+    Of rows that repeat its id and text, null ids included, one stays.
+    """
+    document = lambda digest: F.struct(F.col(id_col).alias("id"), digest.alias("digest"))
+    kept = exact_dedup(docs, id_col, text_col).where("kept").select(
+        document(F.unhex("text_sha256")).alias("_document")).distinct()
+    repeats = Window.partitionBy("_document").orderBy(text_col)
+    return (docs.withColumn("_document", document(F.unhex(F.sha2(normalised(F.col(text_col)), 256))))
+            .withColumn("_repeat", F.row_number().over(repeats)).where("_repeat = 1")
+            .join(kept, "_document", "left_semi").drop("_document", "_repeat"))

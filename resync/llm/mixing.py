@@ -85,6 +85,33 @@ def thresholds(sized: DataFrame, budgets: dict[str | None, float]) -> dict[str |
     return done
 
 
+def _sized(docs: DataFrame, id_col: str, text_col: str, source_col: str) -> DataFrame:
+    """``docs`` with the columns source, size and key that the choice depends on, in a struct ``_mix``."""
+    return docs.withColumn("_mix", F.struct(
+        F.col(source_col).cast("string").alias("source"),
+        F.regexp_count(F.coalesce(F.col(text_col), F.lit("")), F.lit(WORD_PATTERN)).cast("long").alias("size"),
+        F.shiftrightunsigned(F.xxhash64(F.col(id_col), F.lit("mix")), 4).alias("key")))
+
+
+def source_shares(sized: DataFrame, weights: Sequence[float], max_repeats: int = MAX_REPEATS) -> DataFrame:
+    """One row per source: of, source_size, target, whole, threshold.
+
+    The mix takes each of its documents ``whole`` times, and once more below ``threshold``.
+    """
+    sizes = {r.source: r["size"] for r in sized.groupBy("source").agg(F.sum("size").alias("size")).collect()}
+    goal = targets(sizes, weights, max_repeats)
+    whole = {s: int(goal[s] // n) if n else 0 for s, n in sizes.items()}
+    cut = thresholds(sized, {s: goal[s] - whole[s] * sizes[s] for s in sizes if sizes[s]})
+    return sized.sparkSession.createDataFrame(
+        [(s, sizes[s], goal[s], whole[s], cut.get(s, 0)) for s in sizes],
+        "of string, source_size long, target double, whole long, threshold long")
+
+
+def copies(key: Column, whole: Column, threshold: Column, max_repeats: int = MAX_REPEATS) -> Column:
+    """How often the mix takes a document of a source with this share."""
+    return whole + ((key < threshold) & (whole < max_repeats)).cast("long")
+
+
 def mixing_plan(docs: DataFrame, weights: Sequence[float], id_col: str = "doc_id",
                 text_col: str = "text", source_col: str = "source",
                 max_repeats: int = MAX_REPEATS) -> DataFrame:
@@ -95,21 +122,11 @@ def mixing_plan(docs: DataFrame, weights: Sequence[float], id_col: str = "doc_id
     depends on ids, sizes and weights only, so reruns agree; rows that repeat an id are
     taken together, and null ids count as one id.
     """
-    sized = stage(docs.select(
-        F.col(id_col).alias("id"), F.col(source_col).cast("string").alias("source"),
-        F.regexp_count(F.coalesce(F.col(text_col), F.lit("")), F.lit(WORD_PATTERN)).cast("long").alias("size"),
-        F.shiftrightunsigned(F.xxhash64(F.col(id_col), F.lit("mix")), 4).alias("key")), "mix-sizes")
-    sizes = {r.source: r["size"] for r in sized.groupBy("source").agg(F.sum("size").alias("size")).collect()}
-    goal = targets(sizes, weights, max_repeats)
-    whole = {s: int(goal[s] // n) if n else 0 for s, n in sizes.items()}
-    cut = thresholds(sized, {s: goal[s] - whole[s] * sizes[s] for s in sizes if sizes[s]})
-    table = docs.sparkSession.createDataFrame(
-        [(s, sizes[s], goal[s], whole[s], cut.get(s, 0)) for s in sizes],
-        "of string, source_size long, target double, whole long, threshold long")
-    extra = (F.col("key") < F.col("threshold")) & (F.col("whole") < max_repeats)
-    return sized.join(table, F.col("source").eqNullSafe(F.col("of"))).select(
+    sized = stage(_sized(docs, id_col, text_col, source_col).select(F.col(id_col).alias("id"), "_mix.*"), "mix-sizes")
+    shares = source_shares(sized, weights, max_repeats)
+    return sized.join(shares, F.col("source").eqNullSafe(F.col("of"))).select(
         F.col("id").alias(id_col), "source", "size", "source_size", "target",
-        (F.col("whole") + extra.cast("long")).alias("copies")
+        copies(F.col("key"), F.col("whole"), F.col("threshold"), max_repeats).alias("copies")
     ).withColumn("taken", F.col("size") * F.col("copies"))
 
 
@@ -117,8 +134,13 @@ def mix_documents(docs: DataFrame, weights: Sequence[float], id_col: str = "doc_
                   text_col: str = "text", source_col: str = "source") -> DataFrame:
     """The mixed documents with all their columns; one taken twice is there twice.
 
-    Ids must be unique and not null here.
+    Every row is taken as often as :func:`mixing_plan` says, whether its id is null, repeated
+    or neither: rows carry their own count and are not looked up by id.
     """
-    copies = mixing_plan(docs, weights, id_col, text_col, source_col).where("copies > 0").select(
-        F.col(id_col).alias("_id"), F.explode(F.sequence(F.lit(1), "copies")).alias("_copy"))
-    return docs.join(copies, F.col(id_col) == F.col("_id")).drop("_id", "_copy")
+    sized = _sized(docs, id_col, text_col, source_col)
+    shares = source_shares(stage(sized.select("_mix.*"), "mix-sizes"), weights).select(F.struct("*").alias("_share"))
+    # The shares are one small row per source, so documents stay where they are.
+    return (sized.join(F.broadcast(shares), F.col("_mix.source").eqNullSafe(F.col("_share.of")))
+            .withColumn("_copies", copies(F.col("_mix.key"), F.col("_share.whole"), F.col("_share.threshold"))).where("_copies > 0")
+            .withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "_copies")))
+            .select(*[F.col(f"`{c}`") for c in docs.columns]))

@@ -53,6 +53,19 @@ def test_exact_dedup_with_and_without_hash_collisions(docs, rows):
         assert {r.doc_id: (r.keep_id, r.group_size, r.text_sha256) for r in found.collect()} == want
 
 
+def test_null_and_repeated_ids_stay_once_and_are_mixed_row_by_row(spark):
+    rows = [(None, "a b", "s"), (None, "a  b", "s"), (None, "c d", "s"), (1, "c d", "s"), (1, "e f", "s"),
+            (1, "e f", "s"), (2, "e f", "s"), (2, "g h", "s"), (3, None, "s")]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3)
+    once = exact_dedup.drop_exact_copies(table)
+    assert once.columns == table.columns
+    assert Counter((r.doc_id, r.text and r.text.replace("  ", " ")) for r in once.collect()) == Counter(
+        [(None, "a b"), (1, "c d"), (1, "e f"), (2, "g h"), (3, None)])
+    # One source's target is its own size: each row is taken once.
+    mixed = mixing.mix_documents(table, [1])
+    assert Counter(map(tuple, mixed.collect())) == Counter(rows)
+
+
 def test_quality_counts():
     def plain(text):
         words, seen, again, covered = re.findall(WORD, text or ""), set(), 0, set()
