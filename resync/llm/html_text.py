@@ -3,7 +3,9 @@
 The first pass decides blocks that are clear by themselves: boilerplate elements, blocks that
 are mostly links, and long blocks with a share of stop words as running text has.  The second
 lets the others, mostly short ones, take the label of the nearest decided neighbour.  Where a
-page marks its article, only blocks in it can be text.
+page marks its article, only blocks in it can be text.  An article inside a boilerplate element,
+such as a wrapper named after its sidebar or a list of comments, counts if the page has no other
+article and less text outside.
 """
 
 from __future__ import annotations
@@ -68,6 +70,8 @@ MARKUP = re.compile(r"""
      (?P<attributes>(?:=\s*+(?:"[^"]*+"|'[^']*+')|[^<>])*+)>
 """, re.VERBOSE | re.DOTALL)
 MARKS = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"']+)""", re.IGNORECASE)
+#: Names that tell how a page is laid out, not what an element holds.
+LAYOUT = re.compile(r"""(?<![a-z])(?:has|no|with|without)[-_][^\s"']*""")
 #: Their content is not markup and runs to their end tag.
 RAW_TAGS = {tag: re.compile(f"</{tag}", re.IGNORECASE) for tag in ("script", "style", "textarea", "title")}
 
@@ -76,7 +80,7 @@ RAW_TAGS = {tag: re.compile(f"</{tag}", re.IGNORECASE) for tag in ("script", "st
 class Block:
     """A run of text between block-level tags."""
 
-    article: int                  # which article element it is in; 0: none
+    article: int                  # which article element it is in; 0: none; below 0: one in boilerplate
     boilerplate: bool
     heading: bool
     parts: list[str] = field(default_factory=list)
@@ -120,14 +124,15 @@ class Outline:
         elif tag == "a":
             self.end(tag)
         _, article, outer = self.open[-1]
-        marks = set(re.split("[^a-z]+", " ".join(MARKS.findall(attributes)).lower())) if attributes else set()
-        boilerplate = outer
-        if tag not in ("html", "body"):
-            boilerplate |= tag in BOILERPLATE_TAGS or not marks.isdisjoint(BOILERPLATE_WORDS) or (
-                not article and (tag == "header" or "header" in marks))
-        if tag in ("article", "main") and not boilerplate and not article:
+        marks = set(re.split("[^a-z]+", LAYOUT.sub("", " ".join(MARKS.findall(attributes)).lower()))) if attributes else set()
+        own = tag not in ("html", "body") and (
+            tag in BOILERPLATE_TAGS or not marks.isdisjoint(BOILERPLATE_WORDS)
+            or not article and (tag == "header" or "header" in marks))
+        boilerplate = outer or own
+        if tag in ("article", "main") and not own and (outer or not article):
             self.articles += 1
-            article = self.articles
+            article = -self.articles if outer else self.articles
+            boilerplate = False
         if tag not in VOID_TAGS and (tag in BLOCK_TAGS or tag == "a" or boilerplate != outer):
             self.open.append((tag, article, boilerplate))
             self.names[tag] += 1
@@ -216,8 +221,13 @@ def main_text(html: str) -> str:
             blocks.append(block)
     inherit(blocks)
     good = [b for b in blocks if b.good]
-    if any(b.article for b in good):
+    inside = [b for b in good if b.article > 0]
+    outside = inside or [b for b in good if not b.article]
+    if not any(len(b.text) >= SHORT_CHARS for b in inside) and (
+            sum(len(b.text) for b in good if b.article < 0) > sum(len(b.text) for b in outside)):
         good = [b for b in good if b.article]
+    else:
+        good = outside
     return "\n".join(b.text for b in good)
 
 

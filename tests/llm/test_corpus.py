@@ -126,6 +126,26 @@ def test_main_text_of_an_unmarked_page():
     assert [html_text.main_text(odd) for odd in ("", "<", "<p", "<a href='" * 2000)][:1] == [""]
 
 
+STORY = "This is the story of a man who was in the house with the dog, and it was good for the cat."
+REMARK = "I think that this is the best of all the articles that I have read in the whole of the year."
+
+
+@pytest.mark.parametrize("page", [
+    f'<div class="page has-sidebar"><p>{STORY}</div>', f'<div class="no-sidebar with-header"><p>{STORY}</div>',
+    f'<div class="sidebar-layout"><article><p>{STORY}</article><p>{REMARK}</div>',
+    f'<form id="page"><main><p>{STORY}</main></form>',
+    f'<main><h1>News</h1><div id="sidebar-right"><article><p>{STORY}</article></div></main>'])
+def test_main_text_inside_a_wrapper_named_after_its_layout(page):
+    assert html_text.main_text(page).split("\n")[-1] == STORY
+
+
+@pytest.mark.parametrize("page", [
+    f'<article><p>{STORY}<div id="comments"><article><p>{REMARK}<p>{REMARK}</article></div></article>',
+    f'<p>{STORY}<p>{STORY}<aside><article><p>{REMARK}</article></aside>'])
+def test_articles_in_boilerplate_give_way_to_the_page_text(page):
+    assert set(html_text.main_text(page).split("\n")) == {STORY}
+
+
 def test_sharding_moves_records_only_to_the_new_shard(docs):
     found = sharding.shard_documents(docs, [1, 2, 1]).toPandas()
     assert set(found.grown_shard[found.grown_shard != found["shard"]]) <= {3}
