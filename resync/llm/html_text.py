@@ -1,7 +1,8 @@
 """Main text of web pages by two passes over their blocks.
 
 The first pass decides blocks that are clear by themselves: boilerplate elements, blocks that
-are mostly links, and long blocks with a share of stop words as running text has.  The second
+are mostly links, and long blocks with a share of stop words as running text has.  If the long
+blocks of a page have hardly any together, its language isn't listed, and all of them pass.  The second
 lets the others, mostly short ones, take the label of the nearest decided neighbour.  Where a
 page marks its article, only blocks in it can be text.  An article inside a boilerplate element,
 such as a wrapper named after its sidebar or a list of comments, counts if the page has no other
@@ -86,19 +87,30 @@ class Block:
     parts: list[str] = field(default_factory=list)
     linked: int = 0               # characters inside links
     text: str = ""
+    words: int = 0                # counted in long blocks only, as are stop words
+    stops: int = 0
     good: bool | None = None
 
-    def decide(self) -> None:
-        """Pass one: True or False where the block is clear by itself."""
+    def count(self) -> None:
+        """Reject blocks that can't be text, and count the words of long ones."""
         if self.boilerplate or self.linked > MAX_LINK_SHARE * len(self.text) and not self.heading:
             self.good = False
         elif len(self.text) >= SHORT_CHARS:
             words = re.findall(r"[^\W\d_]+", self.text.lower())
-            stops = sum(map(STOP_WORDS.__contains__, words))
-            if stops and stops >= MIN_STOP_SHARE * len(words):
-                self.good = True
-            elif not self.article:
-                self.good = False
+            self.words, self.stops = len(words), sum(map(STOP_WORDS.__contains__, words))
+
+
+def decide(blocks: list[Block]) -> None:
+    """Pass one: mark the blocks that are clear by themselves as text or not."""
+    for block in blocks:
+        block.count()
+    unlisted = sum(b.stops for b in blocks) < MIN_STOP_SHARE * sum(b.words for b in blocks)
+    for block in blocks:
+        if block.good is None and len(block.text) >= SHORT_CHARS:
+            if block.words and unlisted or block.stops and block.stops >= MIN_STOP_SHARE * block.words:
+                block.good = True
+            elif not block.article:
+                block.good = False
 
 
 class Outline:
@@ -217,8 +229,8 @@ def main_text(html: str) -> str:
     for block in page_blocks(html):
         block.text = " ".join("".join(block.parts).split())
         if block.text:
-            block.decide()
             blocks.append(block)
+    decide(blocks)
     inherit(blocks)
     good = [b for b in blocks if b.good]
     inside = [b for b in good if b.article > 0]

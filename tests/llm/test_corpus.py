@@ -146,6 +146,16 @@ def test_articles_in_boilerplate_give_way_to_the_page_text(page):
     assert set(html_text.main_text(page).split("\n")) == {STORY}
 
 
+@pytest.mark.parametrize("text", [
+    "Вчера вечером жители города собрались на площади, чтобы обсудить новый план застройки старого квартала.",
+    "Wczoraj wieczorem mieszkańcy miasta zebrali się na rynku, aby omówić nowy plan zabudowy starej dzielnicy, i to się udało.",
+    "昨天晚上，市民们聚集在广场上，讨论旧城区的新建设计划。" * 4])
+def test_main_text_of_an_unmarked_page_in_an_unlisted_language(text):
+    links = "<a href=x>" + text + "</a>"
+    page = f"<nav>{text}</nav><p>{text}<p>{text[:20]}<p>{text}</p><ul><li>{links}<li>{links}</ul>"
+    assert html_text.main_text(page).split("\n") == [text, text[:20].strip(), text]
+
+
 def test_sharding_moves_records_only_to_the_new_shard(docs):
     found = sharding.shard_documents(docs, [1, 2, 1]).toPandas()
     assert set(found.grown_shard[found.grown_shard != found["shard"]]) <= {3}
