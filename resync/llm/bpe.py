@@ -47,15 +47,18 @@ def read_definition(path: str) -> str:
 def split_pieces(text: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     """Cut texts into pieces that can be encoded alone: codes, offsets, distinct pieces.
 
-    Pieces are words, with closing punctuation apart and A-Z in lower case, which makes far
-    fewer distinct ones.  Words with a special token's mark stay as they are.
+    Pieces are words, with closing punctuation apart and ASCII words in lower case, which makes
+    far fewer distinct ones.  Words with a special token's mark stay as they are, and so do
+    others: some letters join a following accent only in lower case, and the tokenizer joins
+    accents before it lowers the case.
     """
     apart = pc.replace_substring_regex(
         text.fill_null(""), pattern=r"([\p{L}\p{N}])([.,;:!?%&*#$]+)([\x20\x09-\x0D]|$)",
         replacement=r"\1 \2\3")
     flat, offsets = split_words(apart)
     codes, words = codes_of(flat)
-    lower = pc.if_else(pc.match_substring(words, SPECIAL_MARK), words, pc.ascii_lower(words))
+    plain = pc.and_not(pc.string_is_ascii(words), pc.match_substring(words, SPECIAL_MARK))
+    lower = pc.if_else(plain, pc.ascii_lower(words), words)
     merged, pieces = codes_of(lower)
     return merged[codes], offsets, pieces
 
