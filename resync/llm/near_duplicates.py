@@ -287,6 +287,16 @@ def leader_pairs(spots: DataFrame, near: Callable[[str, str], Column], turn: int
             .select(F.least("node", "lead").alias("a"), F.greatest("node", "lead").alias("b")).distinct())
 
 
+def main_groups(spots: DataFrame) -> DataFrame:
+    """The most frequent group of each list that holds several: sig, main.
+
+    Of equally frequent ones it is the lowest, so that every evaluation chooses the same.
+    """
+    return spots.groupBy("sig").agg(F.min("group").alias("low"), F.max("group").alias("high"),
+                                    F.mode("group", deterministic=True).alias("main")
+                                    ).where("low < high").select("sig", "main")
+
+
 def remaining_pairs(spots: DataFrame, near: Callable[[str, str], Column], meeting: DataFrame,
                     percent: int) -> DataFrame:
     """Members of a list that are in different groups, unless their sketches rule a link out.
@@ -294,9 +304,7 @@ def remaining_pairs(spots: DataFrame, near: Callable[[str, str], Column], meetin
     Members of a list's main group only stand on one side, so a large group isn't paired with
     itself.
     """
-    lists = spots.groupBy("sig").agg(F.min("group").alias("low"), F.max("group").alias("high"),
-                                     F.mode("group").alias("main")).where("low < high").select("sig", "main")
-    members = spots.join(lists, "sig").join(meeting.select("node", "sketch"), "node")
+    members = spots.join(main_groups(spots), "sig").join(meeting.select("node", "sketch"), "node")
     others = members.where("group <> main").select(
         "sig", F.col("node").alias("lead"), F.col("size").alias("lead_size"), F.col("group").alias("lead_group"),
         F.col("sketch").alias("lead_sketch"))

@@ -218,6 +218,13 @@ def test_near_duplicate_groups_are_exact(docs, rows):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_main_group_of_a_tie_is_the_lowest(spark):
+    rows = [(sig, sig * 1000 + 37 * k) for sig in range(40) for k in range(5)]
+    for order in (rows, rows[::-1]):
+        found = near_duplicates.main_groups(spark.createDataFrame(order, "sig long, group long")).collect()
+        assert {r.sig: r.main for r in found} == {sig: sig * 1000 for sig in range(40)}
+
+
 def test_sketches_never_differ_more_than_their_sets():
     rng = np.random.default_rng(2)
     base = rng.integers(0, 1 << 63, 3000, np.uint64) * np.uint64(2)
