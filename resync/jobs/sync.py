@@ -207,6 +207,14 @@ def source_query(spark: SparkSession, tables_dir: str, sql: str = STALE_SELECTIO
     return run_sql(spark, tables_dir, sql)
 
 
+def person_requests(spark: SparkSession, tables_dir: str, cap: int | None = DEFAULT_CAP) -> DataFrame:
+    """The CRM requests for the selected keys' documents: ``path, expand``."""
+    keys = stale_keys_op(read_table(spark, tables_dir, "contact_feed"),
+                         read_table(spark, tables_dir, "profile_history"),
+                         read_table(spark, tables_dir, "sync_errors"), cap)
+    return keys.select(native_path("vanid").alias("path"), F.lit(expand_text(SYNC_EXPANSIONS)).alias("expand"))
+
+
 def fetch_person_documents(spark: SparkSession, tables_dir: str, cap: int | None = DEFAULT_CAP,
                            partitions: int = 8, target: str | None = None,
                            make_fetcher: Callable[[], Fetcher] | None = None) -> DataFrame:
@@ -218,10 +226,7 @@ def fetch_person_documents(spark: SparkSession, tables_dir: str, cap: int | None
     landed rows are written to ``target`` (a fresh workspace folder by
     default) and read back.
     """
-    keys = stale_keys_op(read_table(spark, tables_dir, "contact_feed"),
-                      read_table(spark, tables_dir, "profile_history"),
-                      read_table(spark, tables_dir, "sync_errors"), cap)
-    requests = keys.select(native_path("vanid").alias("path"), F.lit(expand_text(SYNC_EXPANSIONS)).alias("expand"))
+    requests = person_requests(spark, tables_dir, cap)
     if make_fetcher is None:
         make_fetcher = fetcher_from_conf({k: spark.conf.get(k, "") for k in (
             "resync.crm.url", "resync.crm.user", "resync.crm.key")})

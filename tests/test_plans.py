@@ -3,6 +3,7 @@
 import datetime as dt
 
 from resync.jobs import documents, history, selection
+from resync.plans.fetch import Fetcher, fetch_documents
 from tests.conftest import tables
 
 SF = tables("sf0.01")
@@ -33,3 +34,16 @@ def test_report_plans_stay_in_the_jvm_and_prune_scans(spark):
     assert "ReadSchema: struct<vanid:bigint,committee_id:bigint>" in lag
     assert "ReadSchema: struct<vanid:bigint,datemodified:timestamp_ntz>" in forecast
     assert "WindowGroupLimit" in hubs
+
+
+class MadeUpCrm(Fetcher):
+    """Answers every lookup with a short document made up for the test."""
+
+    def fetch(self, path, expand):
+        return 200, f'{{"vanId": {path.rpartition("/")[2]}}}', None
+
+
+def test_fetch_lands_one_row_per_request(spark):
+    requests = spark.createDataFrame([(f"people/{i}", "x") for i in range(5)], "path string, expand string")
+    found = fetch_documents(requests, lambda: MadeUpCrm(), partitions=2).collect()
+    assert {r.path: r.payload for r in found} == {f"people/{i}": f'{{"vanId": {i}}}' for i in range(5)}
