@@ -10,6 +10,8 @@ This holds for tokenizers that never join characters across white space and drop
 
 from __future__ import annotations
 
+import json
+import string
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
@@ -25,8 +27,13 @@ from tokenizers import Tokenizer
 
 from resync.llm.arrow_text import bounded, codes_of, split_words
 
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 SPECIAL_MARK = "<|"
+#: Letters that keep their accents and stay one letter when normalised and in lower case.
+PLAIN_LOWER = "a-z\xdf-\xf6\xf8-\xff"
+PLAIN_LETTERS = "A-Z\xc0-\xd6\xd8-\xde" + PLAIN_LOWER
+#: Words that go to the BPE model in one text.
+LINE_WORDS = 1000
 
 
 @lru_cache(maxsize=4)
@@ -47,29 +54,82 @@ def read_definition(path: str) -> str:
 def split_pieces(text: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     """Cut texts into pieces that can be encoded alone: codes, offsets, distinct pieces.
 
-    Pieces are words, with closing punctuation apart and ASCII words in lower case, which makes
+    Pieces are words, with closing punctuation apart and plain words in lower case, which makes
     far fewer distinct ones.  Words with a special token's mark stay as they are, and so do
     others: some letters join a following accent only in lower case, and the tokenizer joins
-    accents before it lowers the case.
+    accents before it lowers the case.  Punctuation stays with letters that end in an accent
+    once they are normalised, such as a capital I with a dot, as the tokenizer takes both
+    together.
     """
     apart = pc.replace_substring_regex(
-        text.fill_null(""), pattern=r"([\p{L}\p{N}])([.,;:!?%&*#$]+)([\x20\x09-\x0D]|$)",
+        text.fill_null(""), pattern=rf"([{PLAIN_LETTERS}0-9])([.,;:!?%&*#$]+)([\x20\x09-\x0D]|$)",
         replacement=r"\1 \2\3")
     flat, offsets = split_words(apart)
     codes, words = codes_of(flat)
-    plain = pc.and_not(pc.string_is_ascii(words), pc.match_substring(words, SPECIAL_MARK))
-    lower = pc.if_else(plain, pc.ascii_lower(words), words)
-    merged, pieces = codes_of(lower)
+    plain = pc.or_(pc.and_not(pc.string_is_ascii(words), pc.match_substring(words, SPECIAL_MARK)),
+                   pc.match_substring_regex(words, f"^[{PLAIN_LETTERS}]+$"))
+    merged, pieces = codes_of(pc.if_else(plain, pc.utf8_lower(words), words))
     return merged[codes], offsets, pieces
 
 
-def encode_pieces(tokenizer: Tokenizer, pieces: pa.Array) -> pa.ListArray:
-    """The ids of each piece."""
-    found = tokenizer.encode_batch_fast(pieces.to_pylist(), add_special_tokens=False)
-    ids = [e.ids for e in found]
-    offsets = np.concatenate(([0], np.cumsum([len(x) for x in ids]))).astype(np.int32)
-    flat = np.fromiter((i for x in ids for i in x), np.int32, offsets[-1])
-    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))
+def byte_letters(text: str) -> str:
+    """``text`` as byte-level vocabularies spell it, without its spaces.
+
+    Each byte is one letter: itself if it is printable in Latin-1, else the next from U+0100 on.
+    """
+    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = [b for b in range(0x100) if b not in printable]
+    return "".join(chr(b if b in printable else 0x100 + others.index(b)) for b in text.encode())
+
+
+#: The lower-case letters beyond ASCII, and how byte-level vocabularies spell them.
+SPELLED = [(chr(c), byte_letters(chr(c))) for c in range(0xDF, 0x100) if c != 0xF7]
+
+
+@lru_cache(maxsize=4)
+def word_model(definition: str) -> tuple[Tokenizer, np.ndarray] | None:
+    """The bare BPE model for lower-case words, and which of its ids end a word.
+
+    None if the tokenizer changes or cuts such words before it merges, or doesn't mark word ends.
+    """
+    whole, parts, letters = load_tokenizer(definition), json.loads(definition), string.ascii_lowercase
+    suffix = parts["model"].get("end_of_word_suffix")
+    if not suffix or whole.normalizer and whole.normalizer.normalize_str(letters) != letters or (
+            [word for word, _ in whole.pre_tokenizer.pre_tokenize_str(letters + "\xe9")] != [byte_letters(letters + "\xe9")]):
+        return None
+    bare = Tokenizer.from_str(json.dumps(parts | {
+        "normalizer": None, "pre_tokenizer": {"type": "WhitespaceSplit"}, "post_processor": None}))
+    bare.no_truncation()
+    bare.no_padding()
+    ends = np.zeros(bare.get_vocab_size(), bool)
+    ends[[i for piece, i in bare.get_vocab().items() if piece.endswith(suffix)]] = True
+    return bare, ends
+
+
+def encode_pieces(definition: str, pieces: pa.Array) -> pa.ListArray:
+    """The ids of each piece.
+
+    Plain words in lower case go to the BPE model many at a time, and word ends tell their ids
+    apart; only other pieces need the tokenizer's own preparation, one by one.
+    """
+    model = word_model(definition)
+    plain = pc.match_substring_regex(pieces, f"^[{PLAIN_LOWER}]+$").to_numpy(zero_copy_only=False) & (model is not None)
+    ids, lengths = [], np.zeros(len(pieces), np.int64)
+    if plain.any():
+        words = pieces.filter(pa.array(plain))
+        cuts = np.append(np.arange(0, len(words), LINE_WORDS), len(words)).astype(np.int32)
+        lines = pc.binary_join(pa.ListArray.from_arrays(pa.array(cuts), words), " ")
+        for letter, spelled in SPELLED:
+            lines = pc.replace_substring(lines, letter, spelled)
+        ids = [np.array(e.ids, np.int32) for e in model[0].encode_batch_fast(lines.to_pylist(), add_special_tokens=False)]
+        lengths[plain] = np.diff(np.flatnonzero(model[1][np.concatenate(ids)]), prepend=-1)
+    others = load_tokenizer(definition).encode_batch_fast(
+        pieces.filter(pa.array(~plain)).to_pylist(), add_special_tokens=False)
+    lengths[~plain] = [len(e.ids) for e in others]
+    flat = np.concatenate([np.zeros(0, np.int32), *ids, *(np.array(e.ids, np.int32) for e in others)])
+    order = np.concatenate((np.flatnonzero(plain), np.flatnonzero(~plain)))
+    ends = np.concatenate(([0], np.cumsum(lengths[order]))).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(flat)).take(pa.array(np.argsort(order)))
 
 
 def ids_of_texts(codes: np.ndarray, offsets: np.ndarray, piece_ids: pa.ListArray) -> pa.ListArray:
@@ -80,12 +140,20 @@ def ids_of_texts(codes: np.ndarray, offsets: np.ndarray, piece_ids: pa.ListArray
                                     piece_ids.take(pa.array(codes)).flatten())
 
 
-def _pack(codes: np.ndarray) -> bytes:
-    """Codes as compressed bytes, equal places of the numbers together."""
+def encode_texts(definition: str, text: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all texts in one array, ``end_id`` after each, and how many each text has."""
+    codes, offsets, pieces = split_pieces(text)
+    texts = ids_of_texts(codes, offsets, encode_pieces(definition, pieces))
+    ends = texts.offsets.to_numpy()
+    return np.insert(texts.values.to_numpy(), ends[1:], end_id), np.diff(ends).astype(np.int64) + 1
+
+
+def pack_numbers(codes: np.ndarray) -> bytes:
+    """Numbers below 2**32 as compressed bytes, equal places of the numbers together."""
     return pa.compress(codes.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
 
 
-def _unpack(packed: bytes, n: int) -> np.ndarray:
+def unpack_numbers(packed: bytes, n: int) -> np.ndarray:
     places = np.frombuffer(pa.decompress(packed, 4 * n, "zstd"), np.uint8).reshape(4, n)
     return np.ascontiguousarray(places.T).view("<u4").ravel().astype(np.int64)
 
@@ -116,16 +184,15 @@ def _block_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({
             "block": pa.array([key]), "ids": pa.ListArray.from_arrays([0, len(ids)], ids),
             "offsets": pa.array([offsets.tolist()], pa.list_(pa.int64())),
-            "codes": pa.array([_pack(codes)], pa.binary()), "pieces": pa.array([len(pieces)], pa.int32())})
+            "codes": pa.array([pack_numbers(codes)], pa.binary()), "pieces": pa.array([len(pieces)], pa.int32())})
 
 
 def _piece_encoder(definition: str) -> Callable:
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = load_tokenizer(definition)
         for batch in batches:  # sorted by piece: equal ones are neighbours
             codes, distinct = codes_of(batch.column("piece"))
             yield pa.record_batch({"block": batch.column("block"), "code": batch.column("code"),
-                                   "tokens": encode_pieces(tokenizer, distinct).take(pa.array(codes))})
+                                   "tokens": encode_pieces(definition, distinct).take(pa.array(codes))})
     return encode
 
 
@@ -134,7 +201,7 @@ def _assemble(texts: pa.Table, pieces: pa.Table) -> pa.Table:
     if texts.num_rows != 1 or pieces.num_rows != texts["pieces"][0].as_py():
         raise ValueError("the documents changed between two reads: write them to a table first")
     offsets = np.array(texts["offsets"][0].as_py())
-    codes = _unpack(texts["codes"][0].as_py(), offsets[-1])
+    codes = unpack_numbers(texts["codes"][0].as_py(), offsets[-1])
     by_code = pieces["tokens"].combine_chunks().take(pa.array(np.argsort(pieces["code"].to_numpy())))
     return pa.table({"id": texts["ids"][0].values, "ids": ids_of_texts(codes, offsets, by_code)})
 

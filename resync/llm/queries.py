@@ -10,8 +10,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from resync.llm import (bpe, exact_dedup, html_text, language, mixing, near_duplicates, quality,
-                        sharding, substring_dedup, token_files)
+from resync.llm import (bpe, divergence, exact_dedup, html_text, language, mixing, near_duplicates, packing, quality,
+                        sharding, substring_dedup, token_files, vector_codes as codes)
 from resync.plans.workspace import new_workspace
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -95,3 +95,19 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near-duplicates that every document is in."""
     return near_duplicates.near_duplicates(table(spark, tables_dir, "documents"), shingle_words=4, min_percent=85)
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every piece of every document lies in the training sequences, with a checksum of its ids."""
+    pieces = packing.pack_documents(table(spark, tables_dir, "documents"), tokenizer_definition(), END_ID)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each source's vocabulary differs from its language's and from other sources'."""
+    return divergence.source_divergence(table(spark, tables_dir, "documents"))
+
+
+def vector_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A short code for every vector, and how far it is from what the code stands for."""
+    return codes.encode_vectors(table(spark, tables_dir, "embeddings"))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from resync.llm import simple8b
 from resync.llm.arrow_text import bounded
-from resync.llm.bpe import encode_pieces, ids_of_texts, load_tokenizer, split_pieces
+from resync.llm.bpe import encode_texts
 
 #: Text per segment, which bounds the memory of writing and reading tasks.
 SEGMENT_BYTES = 8 << 20
@@ -27,18 +27,14 @@ SEGMENT_BYTES = 8 << 20
 
 def _segments(definition: str, end_id: int) -> Callable:
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = load_tokenizer(definition)
         part = TaskContext.get().partitionId()
         for number, batch in enumerate(bounded(batches, "text", SEGMENT_BYTES)):
-            codes, offsets, pieces = split_pieces(batch.column("text"))
-            texts = ids_of_texts(codes, offsets, encode_pieces(tokenizer, pieces))
-            ends = texts.offsets.to_numpy()[1:]
-            ids = np.insert(texts.values.to_numpy(), ends, end_id)
+            ids, lengths = encode_texts(definition, batch.column("text"), end_id)
             words, blocks, escaped = simple8b.encode(ids)
             yield pa.record_batch({
                 "file": pa.array([part]), "segment": pa.array([number]),
                 "docs": pa.ListArray.from_arrays([0, batch.num_rows], batch.column("id")),
-                "lengths": pa.array([np.diff(texts.offsets.to_numpy()).astype(np.int64) + 1]),
+                "lengths": pa.array([lengths]),
                 "n_tokens": pa.array([len(ids)]), "words": pa.array([words.astype("<u8").tobytes()]),
                 "blocks": pa.array([blocks.astype(np.int64)]),
                 "escaped": pa.array([escaped.astype("<u8").tobytes()])})

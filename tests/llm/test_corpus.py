@@ -20,7 +20,8 @@ from resync.llm.queries import TOKENIZER_FILE
 WORD = r"[^\x20\x09-\x0D]+"
 ODD = [(900, None), (901, ""), (902, " \n\t "), (903, "x " * 400), (904, "a b " * 60), (905, "A"),
        (906, "a"), (907, "It's DON'T, we'll. É é <|endoftext|>. 日本 \x00 12,5%"), (908, "a b c d"), (909, "A b\nc D"),
-       (910, "H\u0331 T\u0308 W\u030a Y\u030a J\u030c H\u0331amza, J\u030cA")]
+       (910, "H\u0331 T\u0308 W\u030a Y\u030a J\u030c H\u0331amza, J\u030cA"),
+       (911, "TÜRKİYE CUMHURİYETİ. İ, Ünï. ÷. ÀÉÞß; \u05e9\u05bc. \ufb1d! Σς, DŽ.")]
 
 
 @pytest.fixture(scope="module")
