@@ -15,14 +15,16 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from resync.functions.custom_fields import PROFILE_FIELDS, FieldSpec
 from resync.functions.paths import native_path
 from resync.functions.text import DEFAULT_EXPANSIONS, SYNC_EXPANSIONS, VOTER_FILE_UNAVAILABLE, cut_error
 from resync.jobs import DEFAULT_RUN_DATE
 from resync.operators import profiles
-from resync.operators.requests import expand_text, plan_requests as plan_requests_op, restricted_expansions
+from resync.operators.requests import (expand_text, plan_requests as plan_requests_op, requests_by_external_id,
+                                       restricted_expansions)
 from resync.operators.responses import latest_responses
-from resync.operators.selection import DEFAULT_CAP, stale_keys as stale_keys_op
-from resync.plans import sync as plan
+from resync.operators.selection import DEFAULT_CAP, exclude_failed, stale_keys as stale_keys_op
+from resync.plans import purge, sync as plan
 from resync.plans.fetch import Fetcher, fetch_documents, fetcher_from_conf
 from resync.plans.workspace import new_workspace
 from resync.sources import sinks
@@ -118,6 +120,56 @@ def first_sync(spark: SparkSession, tables_dir: str, run_date: dt.date = DEFAULT
         F.col("key").alias("requested_vanid"), "outcome", "error", *HISTORY_COLUMNS)
 
 
+def external_id_sync(spark: SparkSession, tables_dir: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
+    """Sync every stale contact that has an external id, looked up by it instead of its own id.
+
+    One row per contact: ``vanid, path, outcome, document_vanid, error``.  Contacts whose ids are
+    all shared with others go to the error ledger.
+    """
+    targets = sync_targets(spark, tables_dir, "external_id_sync")
+    feed = read_table(spark, tables_dir, "contact_feed")
+    stale = stale_keys_op(feed, sinks.read_history(spark, targets.history), sinks.read_ledger(spark, targets.ledger), cap=None)
+    requests = requests_by_external_id(stale, read_table(spark, tables_dir, "contact_external_ids"))
+    run = plan.SyncRun(spark, feed, read_table(spark, tables_dir, "external_id_responses"), targets, run_date,
+                       cap=None, selection=requests)
+    run.run()
+    return run.stage().select(F.col("key").alias("vanid"), "path", "outcome", F.col("vanid").alias("document_vanid"), "error")
+
+
+#: Custom fields that the standard history lacks.
+ADDED_FIELDS = (FieldSpec("shirt_size", 21, "decode"), FieldSpec("referral_channel", 33, "raw"),
+                FieldSpec("pronouns", 40, "decode"))
+
+
+def backfill_custom_fields(spark: SparkSession, tables_dir: str, run_date: dt.date = DEFAULT_RUN_DATE,
+                           fields: tuple[FieldSpec, ...] = ADDED_FIELDS) -> DataFrame:
+    """Look every synced contact up again, so that newly added ``fields`` are filled at once.
+
+    The history gains a column per field, which earlier rows leave NULL.  Contacts in the error
+    ledger are skipped.  One row per contact: ``requested_vanid, outcome, document_vanid`` and the
+    new fields.
+    """
+    targets = sync_targets(spark, tables_dir, "backfill_custom_fields")
+    synced = sinks.read_history(spark, targets.history).select("vanid").where(F.col("vanid").isNotNull()).distinct()
+    run = plan.SyncRun(spark, synced, read_table(spark, tables_dir, "api_responses"), targets, run_date, cap=None,
+                       selection=exclude_failed(synced, sinks.read_ledger(spark, targets.ledger)),
+                       fields=(*PROFILE_FIELDS, *fields))
+    run.run()
+    return run.stage().select(F.col("key").alias("requested_vanid"), "outcome", F.col("vanid").alias("document_vanid"),
+                              *(f.column for f in fields))
+
+
+def purge_deleted_contacts(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Rewrite the stored tables without contacts that are gone from the feed; counts per contact.
+
+    The new tables go to ``target`` (a fresh workspace folder by default).  Starting a stopped
+    purge again with the same target finishes it.
+    """
+    stored = {name: read_table(spark, tables_dir, name) for name in (*purge.KEYED_TABLES, *purge.RESPONSE_TABLES)}
+    return purge.purge_deleted(spark, read_table(spark, tables_dir, "contact_feed"), stored,
+                               target or new_workspace(spark, "purge_deleted_contacts"))
+
+
 def failed_lookups(feed: DataFrame, responses: DataFrame) -> DataFrame:
     """Feed contacts whose latest landed native lookup failed: ``vanid, error`` (cut to 999)."""
     keys = (feed.where(F.col("vanid").isNotNull()).select("vanid").distinct()

@@ -94,9 +94,9 @@ def catalog_option_drift(responses: DataFrame, catalog: DataFrame) -> DataFrame:
                       F.countDistinct("path").alias("documents")))
 
 
-ISO_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$"
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-YEAR_ONLY = r"^[0-9]{4}$"
+ISO_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+YEAR_ONLY = r"^[0-9]{4}\z"
 
 
 def dob_class(payload="payload", doc="doc"):

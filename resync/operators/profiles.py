@@ -12,11 +12,13 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from resync.functions.custom_fields import PROFILE_FIELDS, FieldSpec, decode_coded_field, raw_custom_field
 from resync.functions.dates import date_prefix, run_date_text
 from resync.functions.text import RACE_RELABEL_RULES, join_names, relabel
 from resync.operators.responses import usable_documents
+from resync.sources.documents import DOCUMENT_SCHEMA, parse_payload
 from resync.sources.tables import HISTORY_COLUMNS
 
 
@@ -91,17 +93,17 @@ def raw_field(responses: DataFrame, field_id: int) -> DataFrame:
         "path", raw_custom_field(F.col("doc")["customFields"], field_id).alias("value"))
 
 
-RACES_ONLY = "selfReportedRaces array<struct<reportedRaceName: string>>"
+RACES_ONLY = T.StructType([DOCUMENT_SCHEMA["selfReportedRaces"]])
 
 
 def relabel_terms(responses: DataFrame, rules=RACE_RELABEL_RULES) -> DataFrame:
-    """Every distinct reported race name in any payload, with its front-end label.
+    """Every distinct reported race name in any payload that is a JSON object, with its front-end label.
 
     Every fetch counts, not only the latest.  The payloads are parsed with a
     schema holding only the race list, and names are de-duplicated with a
     map-side partial aggregation before the shuffle.
     """
-    races = F.from_json(F.col("payload"), RACES_ONLY)["selfReportedRaces"]
+    races = parse_payload("payload", RACES_ONLY)["selfReportedRaces"]
     names = (responses.where(F.col("payload").isNotNull())
                       .select(F.explode(F.transform(races, lambda x: x["reportedRaceName"])).alias("source_name"))
                       .where(F.col("source_name").isNotNull())

@@ -21,24 +21,27 @@ the same run id has exactly the effect of one uninterrupted run.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import logging
 import os
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from resync.functions.custom_fields import PROFILE_FIELDS, FieldSpec
 from resync.functions.dates import sync_date
 from resync.functions.paths import native_path
 from resync.operators.profiles import profile_columns
-from resync.operators.responses import failure_text, lookup_documents
+from resync.operators.responses import failure_text, lookup_documents, with_document
 from resync.operators.selection import DEFAULT_CAP, cap_batch, needs_refresh, stale_contacts, stale_keys
-from resync.plans.workspace import is_committed
-from resync.sources.documents import is_usable, parse_payload
+from resync.plans.workspace import is_committed, read_text, write_text
+from resync.sources.documents import is_usable
 from resync.sources.sinks import (
     append_once,
     batch_folder,
+    evolve_and_append,
     read_history,
     read_ledger,
     write_csv,
@@ -47,11 +50,10 @@ from resync.sources.tables import HISTORY_COLUMNS, PROFILE_HISTORY, SYNC_ERRORS
 
 logger = logging.getLogger(__name__)
 
-RESULT_SCHEMA = T.StructType([
-    T.StructField("vanid", T.LongType()),
-    T.StructField("outcome", T.StringType()),
-    T.StructField("error", T.StringType()),
-])
+def run_counts() -> list[Column]:
+    """What a run reports about its staged result."""
+    return [F.count(F.lit(1)).alias("selected"), F.count_if(F.col("outcome") == "enriched").alias("enriched"),
+            F.count_if(F.col("outcome") == "error").alias("errors")]
 
 
 @dataclass(frozen=True)
@@ -70,22 +72,33 @@ class SyncTargets:
     csv: str | None = None
 
 
-def stage_lookups(selected: DataFrame, responses: DataFrame, run_date: dt.date) -> DataFrame:
-    """Look up and flatten the selected keys: one result row per key.
+NO_PATH = "no lookup path that only this contact has"
 
-    Columns: ``key`` (the requested vanid), ``outcome`` (``enriched`` or
-    ``error``), ``error`` (NULL when enriched), then the eleven history
-    columns, whose ``vanid`` is the document's own id.
+
+def stage_lookups(requests: DataFrame, responses: DataFrame, run_date: dt.date,
+                  fields: tuple[FieldSpec, ...] = PROFILE_FIELDS) -> DataFrame:
+    """Look up and flatten the requested contacts (``vanid, path``): one result row each.
+
+    Columns: ``key`` (the requested vanid), ``path``, ``outcome`` (``enriched``
+    or ``error``), ``error`` (NULL when enriched), then the history columns,
+    whose ``vanid`` is the document's own id.  A contact without a path is an
+    error.
     """
-    requests = selected.select(F.col("vanid"), native_path("vanid").alias("path"))
-    found = lookup_documents(requests, responses).withColumn("doc", parse_payload("payload"))
+    found = with_document(lookup_documents(requests, responses))
     ok = F.coalesce(is_usable("status", "doc"), F.lit(False))
+    columns = [name for name, _ in history_fields(fields)]
     return found.select(
-        F.col("vanid").alias("key"),
+        F.col("vanid").alias("key"), "path",
         F.when(ok, "enriched").otherwise("error").alias("outcome"),
-        F.when(ok, F.lit(None).cast("string")).otherwise(failure_text()).alias("error"),
-        *[F.when(ok, c) for c in profile_columns("doc", run_date)],
-    ).toDF("key", "outcome", "error", *HISTORY_COLUMNS)
+        F.when(F.col("path").isNull(), NO_PATH).when(~ok, failure_text()).alias("error"),
+        *[F.when(ok, c) for c in profile_columns("doc", run_date, fields)],
+    ).toDF("key", "path", "outcome", "error", *columns)
+
+
+def history_fields(fields: tuple[FieldSpec, ...]) -> list[tuple[str, T.DataType]]:
+    """Names and types of the history columns of a sync that stores ``fields``."""
+    added = [f.column for f in fields if f.column not in HISTORY_COLUMNS]
+    return [(f.name, f.dataType) for f in PROFILE_HISTORY] + [(name, T.StringType()) for name in added]
 
 
 class SyncRun:
@@ -94,13 +107,16 @@ class SyncRun:
     ``run_id`` names the run's staged state and its batches in the targets;
     starting a run again with the same id resumes it.  Without an id, an
     unfinished run of the date is resumed, and a new one begins once it is
-    complete.  ``selection`` may be
-    given (a frame with ``vanid``) to override the stale-key selection.
+    complete.  ``selection`` may be given (a frame with ``vanid``, and ``path``
+    unless contacts are looked up by their own id) to override the stale-key
+    selection.  ``fields`` are the custom fields to store; those beyond the
+    standard ones become new columns of the history table.
     """
 
     def __init__(self, spark: SparkSession, feed: DataFrame, responses: DataFrame,
                  targets: SyncTargets, run_date: dt.date, cap: int | None = DEFAULT_CAP,
-                 run_id: str | None = None, selection: DataFrame | None = None):
+                 run_id: str | None = None, selection: DataFrame | None = None,
+                 fields: tuple[FieldSpec, ...] = PROFILE_FIELDS):
         self.spark = spark
         self.feed = feed
         self.responses = responses
@@ -108,6 +124,7 @@ class SyncRun:
         self.run_date = run_date
         self.cap = cap
         self._selection = selection
+        self.fields = fields
         self.run_id = run_id or f"sync-{run_date.isoformat()}"
         number = 1
         while run_id is None and self.is_complete():
@@ -123,6 +140,10 @@ class SyncRun:
     def selection_path(self) -> str:
         return os.path.join(self.targets.state, self.run_id, "selection")
 
+    @property
+    def counts_path(self) -> str:
+        return os.path.join(self.targets.state, self.run_id, "counts.json")
+
     @property
     def history_batch(self) -> str:
         return batch_folder(self.targets.history, self.run_id)
@@ -141,7 +162,7 @@ class SyncRun:
     def selection(self) -> DataFrame:
         """The keys this run attempts (lazy; frozen once staged)."""
         if self._selection is not None:
-            return self._selection.select("vanid")
+            return self._selection
         return stale_keys(self.feed, self.history(), self.ledger(), self.cap)
 
     def staged_selection(self) -> DataFrame:
@@ -150,27 +171,39 @@ class SyncRun:
             self.selection().write.mode("overwrite").parquet(self.selection_path)
         return self.spark.read.parquet(self.selection_path)
 
+    def requests(self) -> DataFrame:
+        """The staged selection with the path at which each contact is looked up."""
+        selected = self.staged_selection()
+        return selected if "path" in selected.columns else selected.withColumn("path", native_path("vanid"))
+
     def stage(self) -> DataFrame:
         """Select, look up and flatten once; later calls and restarts read the staged copy.
 
         The selection is staged first, so the lookup join reads a small
         materialised key list, whose size Spark knows, instead of
-        re-planning the selection on each side of the join.
+        re-planning the selection on each side of the join.  The counts of the
+        run are observed during the write and kept beside it.
         """
         if not is_committed(self.spark, self.staged_path):
-            staged = stage_lookups(self.staged_selection(), self.responses, self.run_date)
-            staged.write.mode("overwrite").parquet(self.staged_path)
+            observed = Observation()
+            staged = stage_lookups(self.requests(), self.responses, self.run_date, self.fields)
+            staged.observe(observed, *run_counts()).write.mode("overwrite").parquet(self.staged_path)
+            write_text(self.spark, self.counts_path, json.dumps(observed.get))
         return self.spark.read.parquet(self.staged_path)
 
     def history_rows(self) -> DataFrame:
-        return self.stage().where(F.col("outcome") == "enriched").select(*HISTORY_COLUMNS)
+        return self.stage().where(F.col("outcome") == "enriched").select(*[name for name, _ in history_fields(self.fields)])
 
     def error_rows(self) -> DataFrame:
         return self.stage().where(F.col("outcome") == "error").select(
             F.col("key").alias("vanid"), "error")
 
     def append_history(self) -> bool:
-        """Append the enriched profiles (idempotent per run)."""
+        """Append the enriched profiles (idempotent per run), adding columns for new fields."""
+        if len(history_fields(self.fields)) > len(HISTORY_COLUMNS):
+            done = is_committed(self.spark, self.history_batch)
+            evolve_and_append(self.spark, self.history_rows(), self.targets.history, self.run_id, PROFILE_HISTORY)
+            return not done
         return append_once(self.spark, self.history_rows(), self.targets.history,
                            self.run_id, PROFILE_HISTORY)
 
@@ -194,17 +227,22 @@ class SyncRun:
         """One row per selected key: ``vanid, outcome, error``."""
         return self.stage().select(F.col("key").alias("vanid"), "outcome", "error")
 
+    def observed_counts(self) -> dict[str, int]:
+        """The counts kept when the result was staged; counted again if the run stopped in between."""
+        staged = self.stage()
+        kept = read_text(self.spark, self.counts_path)
+        if kept is None:
+            kept = json.dumps(staged.agg(*run_counts()).first().asDict())
+            write_text(self.spark, self.counts_path, kept)
+        return json.loads(kept)
+
     def counts(self) -> DataFrame:
-        """``selected, enriched, errors`` of this run, from the staged result."""
-        return self.stage().agg(
-            F.count(F.lit(1)).alias("selected"),
-            F.count_if(F.col("outcome") == "enriched").alias("enriched"),
-            F.count_if(F.col("outcome") == "error").alias("errors"),
-        )
-
-    def report(self) -> dict:
-        """Log and return this run's counts."""
-        c = self.counts().first().asDict()
+        """``selected, enriched, errors`` of this run, in one row."""
+        return self.spark.createDataFrame([self.observed_counts()], "selected long, enriched long, errors long")
+
+    def report(self) -> dict[str, int]:
+        """Log and return this run's counts; they were gathered while staging."""
+        c = self.observed_counts()
         logger.info("sync %s: %d keys selected, %d enriched, %d sent to the error ledger",
                     self.run_id, c["selected"], c["enriched"], c["errors"])
         return c

@@ -55,10 +55,23 @@ def is_committed(spark: SparkSession, folder: str) -> bool:
     return path_exists(spark, os.path.join(folder, "_SUCCESS"))
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file."""
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Store a short text, replacing an earlier one."""
     fs, p = _fs(spark, path)
-    fs.create(p, True).close()
+    out = fs.create(p, True)
+    out.write(bytearray(text.encode()))
+    out.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """A text stored by :func:`write_text`; None if there is none."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return None
+    stored = fs.open(p)
+    text = bytes(stored.readNBytes(fs.getFileStatus(p).getLen())).decode()
+    stored.close()
+    return text
 
 
 def list_subfolders(spark: SparkSession, folder: str) -> list[str]:

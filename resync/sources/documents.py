@@ -39,7 +39,8 @@ DOCUMENT_SCHEMA = T.StructType([
     T.StructField("customFields", T.ArrayType(CUSTOM_FIELD_ENTRY)),
 ])
 
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_END = T.StructField("_end", T.LongType())
 
 
 def _col(c) -> Column:
@@ -50,12 +51,16 @@ def parse_payload(payload, schema: T.StructType = DOCUMENT_SCHEMA) -> Column:
     """Parse payload text into a document struct.
 
     Text that is not exactly one JSON object gives no integer ``vanId``, so a
-    ``vanId`` is proof of a parsed object.  The text is read as the only
-    element of an array, as the parser would otherwise ignore what follows the
-    object.
+    ``vanId`` is proof of a parsed object.  The parser stops where the first
+    value ends and ignores what follows.  So the text is read as the first
+    element of an array that ends with a marker, and counts only if the marker
+    comes right after it.
     """
-    listed = F.from_json(F.concat(F.lit("["), _col(payload), F.lit("]")), T.ArrayType(schema), _JSON_OPTIONS)
-    return F.transform(F.array(listed), lambda docs: F.when(F.size(docs) == 1, docs[0]))[0]
+    p = _col(payload)
+    text = F.concat(F.lit("["), p, F.lit(',{"_end":'), F.length(p).cast("string"), F.lit("}]"))
+    listed = F.from_json(text, T.ArrayType(T.StructType([*schema.fields, _END])), _JSON_OPTIONS)
+    return F.transform(F.array(listed), lambda docs: F.when(
+        (F.size(docs) == 2) & (docs[1]["_end"] == F.length(p)), docs[0]))[0]
 
 
 def is_json_object(payload) -> Column:

@@ -123,7 +123,8 @@ def evolve_and_append(spark: SparkSession, df: DataFrame, table: str, batch_id:
 
     New columns are added as nullable, old rows read them as NULL, and a
     column whose type differs from the target's is rejected before anything
-    is written; only then is the batch put into ``schema``.  Returns the evolved schema.  Readers use
+    is written; only then is the batch put into ``schema``, followed by its other
+    columns.  Returns the evolved schema.  Readers use
     :func:`read_evolved`, which merges the batch schemas.
     """
     current = (spark.read.option("recursiveFileLookup", "true").option("mergeSchema", "true")
@@ -139,6 +140,8 @@ def evolve_and_append(spark: SparkSession, df: DataFrame, table: str, batch_id:
         [T.StructField(f.name, f.dataType, True) for f in current]
         + [T.StructField(f.name, f.dataType, True) for f in df.schema if f.name not in existing]
     )
+    if schema is not None:
+        schema = T.StructType([*schema, *(f for f in df.schema if f.name not in schema.names)])
     append_once(spark, df, table, batch_id, schema)
     return merged
 

@@ -80,6 +80,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "sync_errors": SYNC_ERRORS,
     "contact_external_ids": CONTACT_EXTERNAL_IDS,
     "api_responses": API_RESPONSES,
+    "external_id_responses": API_RESPONSES,
     "custom_fields_catalog": CUSTOM_FIELDS_CATALOG,
 }
 
