@@ -14,18 +14,23 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from resync.llm.arrow_text import bounded, codes_of, owners, split_words, sums
+from resync.llm.staging import stage
 
 BIN_BITS = 18
 CHAR_GRAMS = (2, 3, 4)
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 MIN_PROBABILITY = 0.5
-#: At most this many labelled documents train and calibrate the model.
+#: Bounds of the labelled documents that train and calibrate the model.
 MAX_LABELLED = 4000
+LONGEST_TEXT = 1 << 16
+MAX_CHARS = 12 << 20
+#: Texts that a training step takes at once.
+PART_TEXTS = 64
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -154,30 +159,54 @@ def _logistic(z: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(z, -30, 30)))
 
 
-def fit(rows: list[tuple[int, np.ndarray, np.ndarray]], steps: int = 150) -> QualityModel:
-    """Logistic regression on (label, bins, shares) rows; every fifth row only calibrates.
+@dataclass
+class Examples:
+    """Labelled texts as shares of hashed n-grams: text i has those from ``starts[i]`` on."""
+
+    label: np.ndarray
+    starts: np.ndarray
+    bins: np.ndarray
+    shares: np.ndarray
+
+    def parts(self) -> Iterator[tuple[slice, slice, np.ndarray]]:
+        """Texts in small runs: which texts, their n-grams, and which text each n-gram is of."""
+        for first in range(0, len(self.label), PART_TEXTS):
+            texts = slice(first, min(first + PART_TEXTS, len(self.label)))
+            starts = self.starts[texts.start:texts.stop + 1]
+            yield texts, slice(starts[0], starts[-1]), owners(starts)
+
+    def scores(self, weights: np.ndarray) -> np.ndarray:
+        return np.concatenate([np.bincount(of, self.shares[grams] * weights[self.bins[grams]], texts.stop - texts.start)
+                               for texts, grams, of in self.parts()])
+
+    def gradient(self, error: np.ndarray) -> np.ndarray:
+        return sum(np.bincount(self.bins[grams], self.shares[grams] * error[texts][of], 1 << BIN_BITS)
+                   for texts, grams, of in self.parts())
+
 
-    With no rows of one of the labels, every text gets probability 1.
+def fit(rows: Examples, steps: int = 150) -> QualityModel:
+    """Logistic regression on labelled texts; every fifth text of a label only calibrates.
+
+    If those lack a label, as with fewer than five texts of one, all texts calibrate.  Without
+    any text of one label there is nothing to tell apart, and every text gets probability 1.
     """
-    weights = np.zeros(1 << BIN_BITS)
-    if len({label for label, _, _ in rows}) < 2 or len(rows) < 10:
+    weights, label = np.zeros(1 << BIN_BITS), rows.label.astype(float)
+    if len(np.unique(label)) < 2:
         return QualityModel(weights, 0.0, 30.0)
-    label = np.array([r[0] for r in rows], float)
-    sizes = np.array([len(r[1]) for r in rows])
-    row = np.repeat(np.arange(len(rows)), sizes)
-    bins, shares = np.concatenate([r[1] for r in rows]), np.concatenate([r[2] for r in rows])
-    learn = np.arange(len(rows)) % 5 > 0
+    number = np.where(label > 0, np.cumsum(label), np.cumsum(1 - label))  # among those of its label
+    held = number % 5 == 0
+    learn = ~held
     balance = np.where(label > 0, 0.5 / label[learn].mean(), 0.5 / (1 - label[learn].mean())) * learn
-    score = lambda: np.bincount(row, shares * weights[bins], len(rows))
     mean, square, bias = np.zeros_like(weights), np.zeros_like(weights), 0.0
     for step in range(1, steps + 1):
-        error = (_logistic(score() + bias) - label) * balance / learn.sum()
-        gradient = np.bincount(bins, shares * error[row], len(weights)) + 1e-7 * weights
+        error = (_logistic(rows.scores(weights) + bias) - label) * balance / learn.sum()
+        gradient = rows.gradient(error) + 1e-7 * weights
         mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient ** 2
         weights -= 0.3 * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-8)
         bias -= error.sum()
-    held, truth = score()[~learn], label[~learn]
-    return QualityModel(weights.astype(np.float32), *calibrate(held, truth))
+    if len(np.unique(label[held])) < 2:
+        held[:] = True
+    return QualityModel(weights.astype(np.float32), *calibrate(rows.scores(weights)[held], label[held]))
 
 
 def calibrate(score: np.ndarray, label: np.ndarray) -> tuple[float, float]:
@@ -197,27 +226,44 @@ def calibrate(score: np.ndarray, label: np.ndarray) -> tuple[float, float]:
     return ab[0] / width, ab[1] - ab[0] * centre / width
 
 
-def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-          label_col: str = "quality", max_labelled: int = MAX_LABELLED) -> QualityModel:
-    """A model from at most ``max_labelled`` labelled documents, chosen by a hash of their id."""
+def training_texts(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str) -> DataFrame:
+    """Labelled texts that train the model: key, label, text.
+
+    At most ``MAX_LABELLED`` labels are looked up, by a hash of their id.  Of their texts, those
+    up to ``LONGEST_TEXT`` characters train until ``MAX_CHARS`` are reached, so the memory of
+    training doesn't depend on how long texts are.
+    """
     chosen = (labels.where(F.col(label_col).isNotNull())
               .select(F.col(id_col), F.col(label_col).cast("int").alias("label"))
-              .orderBy(F.xxhash64(id_col), "label").limit(max_labelled))
-    rows = docs.select(id_col, F.col(text_col).alias("text")).join(chosen, id_col).select(
-        F.xxhash64(id_col).alias("key"), "label", "text")
+              .orderBy(F.xxhash64(id_col), "label").limit(MAX_LABELLED))
+    rows = stage(docs.select(id_col, F.col(text_col).alias("text")).join(chosen, id_col).select(
+        F.xxhash64(id_col).alias("key"), "label", F.coalesce("text", F.lit("")).alias("text")).where(
+        F.length("text") <= LONGEST_TEXT), "quality-texts")
+    # One row per label looked up, so that a single task can add them up.
+    so_far = F.sum("chars").over(Window.orderBy("key"))
+    used = (rows.groupBy("key").agg(F.sum(F.length("text")).alias("chars"))
+            .withColumn("so_far", so_far).where(F.col("so_far") <= MAX_CHARS).select("key"))
+    return rows.join(used, "key", "left_semi")
+
 
+def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+          label_col: str = "quality") -> QualityModel:
+    """A model from a bounded part of the labelled documents (:func:`training_texts`)."""
     def features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, "text"):
             found = list(text_counts(batch.column("text"))[1].sparse())
             yield pa.record_batch({
                 "key": batch.column("key"), "label": batch.column("label"),
-                "bins": pa.array([b for b, _ in found], pa.list_(pa.int64())),
+                "bins": pa.array([b.astype(np.int32) for b, _ in found], pa.list_(pa.int32())),
                 "shares": pa.array([s for _, s in found], pa.list_(pa.float32()))})
 
-    table = rows.mapInArrow(features, "key long, label int, bins array<long>, shares array<float>") \
-        .toArrow().sort_by([("key", "ascending"), ("label", "ascending")])
-    return fit([(label, np.asarray(bins), np.asarray(shares)) for label, bins, shares in zip(
-        table["label"].to_pylist(), table["bins"].to_numpy(), table["shares"].to_numpy())])
+    table = (training_texts(docs, labels, id_col, text_col, label_col)
+             .mapInArrow(features, "key long, label int, bins array<int>, shares array<float>")
+             .toArrow().sort_by([("key", "ascending"), ("label", "ascending")]).combine_chunks())
+    column = lambda name: pa.concat_arrays(table[name].chunks or [pa.array([], table.schema.field(name).type)])
+    bins, shares = column("bins"), column("shares")
+    return fit(Examples(column("label").to_numpy(), bins.offsets.to_numpy().astype(np.int64),
+                        bins.values.to_numpy(), shares.values.to_numpy()))
 
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
