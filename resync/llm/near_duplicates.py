@@ -13,7 +13,8 @@ The boundary is the size up to which the pairs cost no more than scanning lists.
 
 Sets that meet in a signature are compared.  First each list is compared with one member, its
 leader, which joins groups of near copies without comparing all of them with each other.  Then
-all members of a list that are still in different groups are compared.  Sketches come first:
+all members of a list that are still in different groups are compared, long lists in numpy, so
+that no rows are made of the pairs.  Sketches come first:
 bits that say whether a set has an odd number of elements in each part of the hash range.  Two
 sets differ in at least as many elements as their sketches differ in bits, so sketches alone
 rule out most pairs.  Only sets of the other pairs are made again from their texts and moved.
@@ -45,6 +46,10 @@ CELL_BITS = 24
 SKETCH_WORDS = 16
 #: Rounds in which lists are compared with a leader only.
 LEADER_ROUNDS = 2
+#: Up to this many members, a list is joined with itself.
+SHORT_LIST = 16
+#: Members on each side when longer lists are compared.
+TILE = 1024
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _NO_ID = -(1 << 63)
@@ -276,6 +281,18 @@ def similar_pairs(pairs: DataFrame, slim: DataFrame, meeting: DataFrame, size: i
             .where(both * (100 + percent) >= (F.size("set_a") + F.size("set_b")) * percent).select("a", "b"))
 
 
+def different_lists(spots: DataFrame) -> DataFrame:
+    """``spots`` (sig, node, size) without lists of one member and lists that repeat another's members.
+
+    Near copies share most of their signatures, so the same sets meet again and again.  Lists are
+    told apart by their length and 128 bits of hashes.
+    """
+    seen = spots.groupBy("sig").agg(F.count(F.lit(1)).alias("n"), *(
+        F.bit_xor(F.xxhash64("node", F.lit(seed))).alias(f"members_{seed}") for seed in (0, 1))).where("n > 1")
+    first = seen.groupBy("n", "members_0", "members_1").agg(F.min("sig").alias("sig"))
+    return stage(spots.join(first.select("sig"), "sig"), "near-lists")
+
+
 def leader_pairs(spots: DataFrame, near: Callable[[str, str], Column], turn: int) -> DataFrame:
     """Each list's members against one of them, if in another group than it."""
     leader = F.min(F.struct(F.xxhash64("node", F.lit(turn)), F.col("node").alias("lead"),
@@ -302,17 +319,64 @@ def remaining_pairs(spots: DataFrame, near: Callable[[str, str], Column], meetin
     """Members of a list that are in different groups, unless their sketches rule a link out.
 
     Members of a list's main group only stand on one side, so a large group isn't paired with
-    itself.
+    itself.  Short lists are joined with themselves, which gives a few pairs for each member;
+    members of longer ones are compared in place (:func:`tiled_pairs`).
     """
     members = spots.join(main_groups(spots), "sig").join(meeting.select("node", "sketch"), "node")
-    others = members.where("group <> main").select(
+    sizes = members.groupBy("sig").agg(F.count(F.lit(1)).alias("members"), F.count_if(F.col("group") != F.col("main")).alias("others"))
+    members = stage(members.join(sizes, "sig"), "near-members")
+    short = members.where(F.col("members") <= SHORT_LIST)
+    others = short.where("group <> main").select(
         "sig", F.col("node").alias("lead"), F.col("size").alias("lead_size"), F.col("group").alias("lead_group"),
         F.col("sketch").alias("lead_sketch"))
-    return (members.join(others, "sig")
+    return (short.join(others, "sig")
             .where((F.col("group") != F.col("lead_group")) & near("size", "lead_size")
                    & may_be_linked(short_sketches_apart(), percent)
                    & ((F.col("group") == F.col("main")) | (F.col("node") < F.col("lead"))))
-            .select(F.least("node", "lead").alias("a"), F.greatest("node", "lead").alias("b")).distinct())
+            .select(F.least("node", "lead").alias("a"), F.greatest("node", "lead").alias("b"))
+            .union(tiled_pairs(members.where(F.col("members") > SHORT_LIST), percent)).distinct())
+
+
+def tiled_pairs(members: DataFrame, percent: int) -> DataFrame:
+    """The pairs of :func:`remaining_pairs` in long lists: a, b.
+
+    Both sides of a list are cut into parts of about ``TILE`` members, and each task compares two
+    parts.  Sets that often meet do so in many lists, so every set first gathers the others that
+    it may be linked to, and pairs become rows only after that.
+    """
+    parts = lambda count: F.ceil(F.col(count) / TILE).cast("int")
+    spread = lambda count: F.sequence(F.lit(0), parts(count) - 1)
+    part = lambda count: F.pmod(F.hash("node"), parts(count))
+    columns = ["sig", "node", "size", "group", "main", "sketch"]
+    all_members = members.select(*columns, F.lit(False).alias("other"), part("members").alias("row"),
+                                 F.explode(spread("others")).alias("column"))
+    others = members.where("group <> main").select(*columns, F.lit(True).alias("other"),
+                                                   F.explode(spread("members")).alias("row"), part("others").alias("column"))
+    gathered = (all_members.union(others).groupBy("sig", "row", "column")
+                .applyInArrow(_compare_tile(percent), "a long, found array<long>")
+                .groupBy("a").agg(F.array_distinct(F.flatten(F.collect_list("found"))).alias("found")))
+    pairs = gathered.select("a", F.explode("found").alias("b"))
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+
+
+def _compare_tile(percent: int) -> Callable:
+    def compare(rows: pa.Table) -> pa.Table:
+        rows = rows.combine_chunks()
+        other = rows["other"].to_numpy()
+        node, size, group, main = (rows[c].to_numpy() for c in ("node", "size", "group", "main"))
+        sketch = pa.concat_arrays(rows["sketch"].chunks).flatten().to_numpy().view(np.uint64).reshape(len(node), -1)
+        left, found = np.flatnonzero(~other), []
+        for i in np.flatnonzero(other):
+            total, apart = size[left] + size[i], np.bitwise_count(sketch[left] ^ sketch[i]).sum(1, dtype=np.int64)
+            close = ((group[left] != group[i]) & (apart * (100 + percent) <= total * (100 - percent))
+                     & (np.minimum(size[left], size[i]) * 100 >= np.maximum(size[left], size[i]) * percent)
+                     & ((group[left] == main[left]) | (node[left] < node[i])))
+            found.append(node[left[close]])
+        ends = np.append(0, np.cumsum([len(f) for f in found])).astype(np.int32)
+        flat = np.concatenate([np.zeros(0, np.int64), *found])
+        return pa.table({"a": node[other], "found": pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))}).filter(
+            pa.array(np.diff(ends) > 0))
+    return compare
 
 
 def links_between(slim: DataFrame, classes: DataFrame, size: int, percent: int) -> DataFrame:
@@ -326,7 +390,7 @@ def links_between(slim: DataFrame, classes: DataFrame, size: int, percent: int)
                             .groupBy("sig").count(), F.col("count") > 1, key="sig")
     meeting = stage(slim.mapInArrow(_meeting_sets(signer, wanted, shared, size), "node long, size long, "
                                     "sketch array<long>, long_sketch array<long>, sigs array<long>"), "near-signatures")
-    spots = meeting.select(F.explode("sigs").alias("sig"), "node", "size")
+    spots = different_lists(meeting.select(F.explode(F.array_distinct("sigs")).alias("sig"), "node", "size"))
     near = lambda a, b: F.least(a, b) * 100 >= F.greatest(a, b) * percent
     groups = spark.createDataFrame([], "id long, component long")
     links = spark.createDataFrame([], "a long, b long")

@@ -85,6 +85,25 @@ def test_quality_counts():
     assert list(zip(*(counts[name].tolist() for name in quality.COUNTS))) == [plain(t) for t in texts]
 
 
+@pytest.mark.parametrize("labels", [[1, 0], [0] * 4 + [1] * 9, [0] * 20 + [1], [1, 1, 1]])
+def test_quality_model_of_few_labels(spark, labels):
+    texts = {1: "the tree and the sky " * 20, 0: "buy %%% now ### " * 20}
+    table = spark.createDataFrame([(i, texts[label], label) for i, label in enumerate(labels)], "doc_id long, text string, quality int")
+    model = quality.train(table.select("doc_id", "text"), table)
+    grams = quality.text_counts(pa.array([texts[1], texts[0]]))[1]
+    good, bad = model.probability(grams)
+    assert good > bad if 0 in labels else good == bad > 0.99
+
+
+def test_long_texts_do_not_train(spark, monkeypatch):
+    monkeypatch.setattr(quality, "LONGEST_TEXT", 50)
+    monkeypatch.setattr(quality, "MAX_CHARS", 120)
+    rows = [(i, "a" * (60 if i % 2 else 40), 1) for i in range(20)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    used = quality.training_texts(table, table, "doc_id", "text", "quality").collect()
+    assert [len(r.text) for r in used] == [40] * 3
+
+
 def test_quality_model_learns_held_out_labels(spark):
     rng = random.Random(1)
     make = lambda good: " ".join(rng.choice("abcdefgh") + rng.choice("aeiou") + rng.choice("lmnrst") + ("" if good else "%%%") for _ in range(60))
@@ -219,6 +238,24 @@ def test_near_duplicate_groups_are_exact(docs, rows):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_long_lists_give_the_same_pairs_as_short_ones(spark, monkeypatch):
+    rng = np.random.default_rng(9)
+    base = rng.integers(0, 1 << 63, 400, np.uint64)
+    sets = [np.unique(np.append(base[rng.random(400) < 0.93], rng.integers(0, 1 << 63, int(rng.integers(0, 30)), np.uint64)))
+            for _ in range(60)]
+    sketch = near_duplicates.sketches(sets, np.full(len(sets), near_duplicates.SKETCH_WORDS)).to_pylist()
+    meeting = spark.createDataFrame([(i, s) for i, s in enumerate(sketch)], "node long, sketch array<long>")
+    spots = spark.createDataFrame([(sig, i, len(sets[i]), i % 7 if i % 3 else i) for sig in range(3) for i in range(sig, 60)],
+                                  "sig long, node long, size long, group long")
+    near = lambda a, b: F.least(a, b) * 100 >= F.greatest(a, b) * 85
+    found = []
+    for short, tile in ((100, 9), (2, 1024), (2, 9)):
+        monkeypatch.setattr(near_duplicates, "SHORT_LIST", short)
+        monkeypatch.setattr(near_duplicates, "TILE", tile)
+        found.append(sorted(map(tuple, near_duplicates.remaining_pairs(spots, near, meeting, 85).collect())))
+    assert found[0] == found[1] == found[2] and 10 < len(found[0]) == len(set(found[0])) < 1500
+
+
 def test_main_group_of_a_tie_is_the_lowest(spark):
     rows = [(sig, sig * 1000 + 37 * k) for sig in range(40) for k in range(5)]
     for order in (rows, rows[::-1]):
