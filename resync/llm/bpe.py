@@ -11,6 +11,7 @@ This holds for tokenizers that never join characters across white space and drop
 from __future__ import annotations
 
 import json
+import os
 import string
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
@@ -27,7 +28,11 @@ from tokenizers import Tokenizer
 
 from resync.llm.arrow_text import bounded, codes_of, split_words
 
+os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
+
 BLOCK_BYTES = 8 << 20
+#: Pieces that an encoding task gathers before it returns them to their blocks.
+RETURNED_PIECES = 1 << 18
 SPECIAL_MARK = "<|"
 #: Letters that keep their accents and stay one letter when normalised and in lower case.
 PLAIN_LOWER = "a-z\xdf-\xf6\xf8-\xff"
@@ -189,20 +194,47 @@ def _block_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _piece_encoder(definition: str) -> Callable:
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, rows = [], 0
         for batch in batches:  # sorted by piece: equal ones are neighbours
             codes, distinct = codes_of(batch.column("piece"))
-            yield pa.record_batch({"block": batch.column("block"), "code": batch.column("code"),
-                                   "tokens": encode_pieces(definition, distinct).take(pa.array(codes))})
+            held.append(pa.record_batch({"block": batch.column("block"), "code": batch.column("code"),
+                                         "tokens": encode_pieces(definition, distinct).take(pa.array(codes))}))
+            rows += batch.num_rows
+            if rows >= RETURNED_PIECES:
+                yield _by_block(held)
+                held, rows = [], 0
+        if held:
+            yield _by_block(held)
     return encode
 
 
+def _by_block(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """Encoded pieces as one packed row for each block they return to."""
+    table = pa.Table.from_batches(held).combine_chunks()
+    order = np.argsort(table["block"].to_numpy(), kind="stable")
+    block, code = table["block"].to_numpy()[order], table["code"].to_numpy()[order]
+    tokens = table["tokens"].chunk(0).take(pa.array(order))
+    ends, ids = tokens.offsets.to_numpy(), tokens.values.to_numpy()
+    first = np.flatnonzero(np.append(True, block[1:] != block[:-1]))
+    runs = list(zip(first, np.append(first[1:], len(block))))
+    packed = lambda parts: pa.array(map(pack_numbers, parts), pa.binary())
+    return pa.record_batch({
+        "block": block[first], "n": np.array([b - a for a, b in runs]), "codes": packed(code[a:b] for a, b in runs),
+        "lengths": packed(np.diff(ends[a:b + 1]) for a, b in runs),
+        "n_ids": np.array([ends[b] - ends[a] for a, b in runs], np.int64), "ids": packed(ids[ends[a]:ends[b]] for a, b in runs)})
+
+
 def _assemble(texts: pa.Table, pieces: pa.Table) -> pa.Table:
     """One block: its texts as codes, and the ids of its pieces."""
-    if texts.num_rows != 1 or pieces.num_rows != texts["pieces"][0].as_py():
+    returned = pieces.to_pylist()
+    if texts.num_rows != 1 or sum(row["n"] for row in returned) != texts["pieces"][0].as_py():
         raise ValueError("the documents changed between two reads: write them to a table first")
     offsets = np.array(texts["offsets"][0].as_py())
     codes = unpack_numbers(texts["codes"][0].as_py(), offsets[-1])
-    by_code = pieces["tokens"].combine_chunks().take(pa.array(np.argsort(pieces["code"].to_numpy())))
+    column = lambda name, n: np.concatenate([np.zeros(0, np.int64), *(unpack_numbers(row[name], row[n]) for row in returned)])
+    ends = np.append(0, np.cumsum(column("lengths", "n"))).astype(np.int32)
+    tokens = pa.ListArray.from_arrays(pa.array(ends), pa.array(column("ids", "n_ids").astype(np.int32)))
+    by_code = tokens.take(pa.array(np.argsort(column("codes", "n"))))
     return pa.table({"id": texts["ids"][0].values, "ids": ids_of_texts(codes, offsets, by_code)})
 
 
@@ -221,7 +253,7 @@ def encode_documents(docs: DataFrame, definition: str, id_col: str = "doc_id",
         _block_texts, f"block long, ids array<{kind}>, offsets array<long>, codes binary, pieces int")
     pieces = (slim.mapInArrow(_block_pieces, "block long, code int, piece string")
               .repartition("piece").sortWithinPartitions("piece")
-              .mapInArrow(_piece_encoder(definition), "block long, code int, tokens array<int>"))
+              .mapInArrow(_piece_encoder(definition), "block long, n long, codes binary, lengths binary, n_ids long, ids binary"))
     return (texts.groupBy("block").cogroup(pieces.groupBy("block"))
             .applyInArrow(_assemble, f"id {kind}, ids array<int>")
             .withColumnRenamed("id", id_col))
