@@ -42,6 +42,7 @@ SHINGLE_WORDS = 5
 MIN_PERCENT = 80
 #: Cells of the table that estimates how frequent an element is.
 CELL_BITS = 24
+LEVELS_PER_DOUBLING = 8
 #: 64-bit words in the short sketch of any set; a long one has about a bit for each element.
 SKETCH_WORDS = 16
 #: Rounds in which lists are compared with a leader only.
@@ -119,15 +120,15 @@ class Signer:
         return np.concatenate(found)
 
 
-def choose_boundary(cells: np.ndarray, percent: int) -> int:
+def choose_boundary(levels: np.ndarray, percent: int) -> int:
     """The largest size whose pairs cost no more rows than its list entries cost comparisons.
 
     An entry costs itself and the sets it meets: the mean length of a rare element's list,
     which follows from how much the cells vary beyond chance.  Cells of frequent elements are
     left out, as signatures avoid them.
     """
-    cells = cells[::16]  # evenly spread by hash, so any part shows how they vary
-    rare = cells[cells <= np.quantile(cells, 0.99)].astype(float)
+    cells = 2 ** (levels[::16] / LEVELS_PER_DOUBLING) - 1  # evenly spread by hash, so any part shows how they vary
+    rare = cells[cells <= np.quantile(cells, 0.99)]
     meets = 1 + max(1.0, rare.var() / max(rare.mean(), 1e-9))
     size = 1
     while True:
@@ -199,40 +200,34 @@ def _chosen(batches: Iterable[pa.RecordBatch], wanted: KeyFilter, size: int) ->
             yield part.column("node").to_numpy(), shingle_sets(part.column("text"), size)
 
 
-def element_cells(slim: DataFrame, wanted: KeyFilter, size: int) -> np.ndarray:
-    """How many wanted sets have an element in each cell of the hash range."""
+def element_levels(slim: DataFrame, wanted: KeyFilter, size: int) -> np.ndarray:
+    """How many wanted sets have an element in each cell of the hash range, as a level of 0 to 255.
+
+    Levels rise with the logarithm, so a byte per cell reaches the driver whatever the corpus.
+    """
     parts, n = 16, 1 << CELL_BITS
     pack = lambda counts: pa.compress(counts.tobytes(), "zstd", asbytes=True)
-    unpack = lambda packed: np.frombuffer(pa.decompress(packed, 8 * n // parts, "zstd"), np.int64)
+    unpack = lambda packed: np.frombuffer(pa.decompress(packed, 4 * n // parts, "zstd"), np.uint32)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(n, np.uint32)
         for _, sets in _chosen(batches, wanted, size):
             np.add.at(total, (np.concatenate(sets) >> np.uint64(64 - CELL_BITS)).astype(np.int64), np.uint32(1))
         for part, counts in enumerate(np.split(total, parts)):
-            yield pa.record_batch({"part": [part], "counts": pa.array([pack(counts.astype(np.int64))], pa.binary())})
+            yield pa.record_batch({"part": [part], "counts": pa.array([pack(counts)], pa.binary())})
 
     def add(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(n // parts, np.int64)
         for batch in batches:
             for packed in batch.column("counts"):
                 total += unpack(packed.as_py())
-        yield pa.record_batch({"part": [key[0].as_py()], "counts": pa.array([pack(total)], pa.binary())})
-
-    shape = "part long, counts binary"
-    cells = np.zeros(n, np.int64)
-    for row in slim.mapInArrow(count, shape).groupBy("part").applyInArrow(add, shape).collect():
-        cells[row.part * (n // parts):(row.part + 1) * (n // parts)] = unpack(row.counts)
-    return cells
-
-
-def rarity_levels(cells: np.ndarray) -> np.ndarray:
-    """Cells' counts as 256 levels with about as many cells in each, as far as counts differ."""
-    edges = np.unique(np.quantile(cells[::16], np.linspace(0, 1, 256)))
-    levels = np.empty(len(cells), np.uint8)
-    for start in range(0, len(cells), 1 << 20):
-        part = slice(start, start + (1 << 20))
-        levels[part] = np.minimum(255, np.searchsorted(edges, cells[part]))
+        levels = np.minimum(255, np.rint(LEVELS_PER_DOUBLING * np.log2(total + 1.0))).astype(np.uint8)
+        yield pa.record_batch({"part": [key[0].as_py()], "levels": pa.array([levels.tobytes()], pa.binary())})
+
+    found = slim.mapInArrow(count, "part long, counts binary").groupBy("part").applyInArrow(add, "part long, levels binary")
+    levels = np.zeros(n, np.uint8)
+    for row in found.collect():
+        levels[row.part * (n // parts):(row.part + 1) * (n // parts)] = np.frombuffer(row.levels, np.uint8)
     return levels
 
 
@@ -383,9 +378,8 @@ def links_between(slim: DataFrame, classes: DataFrame, size: int, percent: int)
     """Groups (id, component) of the class representatives that are linked to another."""
     spark = slim.sparkSession
     wanted, = build_filters(classes.select(F.xxhash64("class").alias("key")), F.lit(True))
-    cells = element_cells(slim, wanted, size)
-    signer = Signer(rarity_levels(cells), choose_boundary(cells, percent), percent)
-    del cells  # 128 MB of the driver's memory
+    levels = element_levels(slim, wanted, size)
+    signer = Signer(levels, choose_boundary(levels, percent), percent)
     shared, = build_filters(slim.mapInArrow(_signatures(signer, wanted, size), "sig long")
                             .groupBy("sig").count(), F.col("count") > 1, key="sig")
     meeting = stage(slim.mapInArrow(_meeting_sets(signer, wanted, shared, size), "node long, size long, "
