@@ -121,8 +121,8 @@ def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """
     document = lambda digest: F.struct(F.col(id_col).alias("id"), digest.alias("digest"))
     kept = exact_dedup(docs, id_col, text_col).where("kept").select(
-        document(F.unhex("text_sha256")).alias("_document")).distinct()
-    repeats = Window.partitionBy("_document").orderBy(text_col)
-    return (docs.withColumn("_document", document(F.unhex(F.sha2(normalised(F.col(text_col)), 256))))
-            .withColumn("_repeat", F.row_number().over(repeats)).where("_repeat = 1")
-            .join(kept, "_document", "left_semi").drop("_document", "_repeat"))
+        document(F.unhex("text_sha256")).alias("key")).distinct()
+    repeats = Window.partitionBy("key").orderBy(f"doc.{text_col}")
+    return (docs.select(document(F.unhex(F.sha2(normalised(F.col(text_col)), 256))).alias("key"), F.struct("*").alias("doc"))
+            .withColumn("repeat", F.row_number().over(repeats)).where("repeat = 1")
+            .join(kept, "key", "left_semi").select("doc.*"))

@@ -90,6 +90,7 @@ class Block:
     words: int = 0                # counted in long blocks only, as are stop words
     stops: int = 0
     good: bool | None = None
+    judged: bool = False          # decided by its own text
 
     def count(self) -> None:
         """Reject blocks that can't be text, and count the words of long ones."""
@@ -108,9 +109,9 @@ def decide(blocks: list[Block]) -> None:
     for block in blocks:
         if block.good is None and len(block.text) >= SHORT_CHARS:
             if block.words and unlisted or block.stops and block.stops >= MIN_STOP_SHARE * block.words:
-                block.good = True
+                block.good = block.judged = True
             elif not block.article:
-                block.good = False
+                block.good, block.judged = False, True
 
 
 class Outline:
@@ -203,23 +204,34 @@ def page_blocks(html: str) -> list[Block]:
 
 
 def inherit(blocks: list[Block]) -> None:
-    """Pass two: undecided blocks take the label of the nearest decided one.
+    """Pass two: undecided blocks take the label of a decided neighbour.
 
-    Blocks of an article look within it only.  If both sides are as near, or there is no
-    neighbour, a block of an article is text and another is not.
+    A heading goes with the next decided block, as it belongs to what is below it.  Other blocks
+    take the label of the nearest one that was judged by its own text: menus and footers say
+    nothing about the paragraph next to them.  Blocks of an article look within it only.  If both
+    sides are as near, or there is no neighbour, a block of an article is text and another is not.
     """
     near: list[list[tuple[int, bool]]] = [[] for _ in blocks]
+    below: list[bool | None] = [None] * len(blocks)
     for order in (range(len(blocks)), range(len(blocks) - 1, -1, -1)):
         last: dict[int, int] = {}
+        decided: dict[int, bool] = {}
         for i in order:
-            if blocks[i].good is not None:
-                last[blocks[i].article] = i
-            elif blocks[i].article in last:
-                j = last[blocks[i].article]
+            block = blocks[i]
+            if block.good is not None:
+                decided[block.article] = block.good
+                if block.judged:
+                    last[block.article] = i
+                continue
+            below[i] = decided.get(block.article)  # the second turn comes from below
+            if block.article in last:
+                j = last[block.article]
                 near[i].append((abs(i - j), bool(blocks[j].good)))
-    for block, found in zip(blocks, near):
+    for block, found, next_good in zip(blocks, near, below):
         if block.good is None:
             closest = {good for distance, good in found if distance == min(found)[0]}
+            if block.heading and next_good is not None:
+                closest = {next_good}
             block.good = closest.pop() if len(closest) == 1 else bool(block.article)
 
 

@@ -85,12 +85,11 @@ def thresholds(sized: DataFrame, budgets: dict[str | None, float]) -> dict[str |
     return done
 
 
-def _sized(docs: DataFrame, id_col: str, text_col: str, source_col: str) -> DataFrame:
-    """``docs`` with the columns source, size and key that the choice depends on, in a struct ``_mix``."""
-    return docs.withColumn("_mix", F.struct(
-        F.col(source_col).cast("string").alias("source"),
-        F.regexp_count(F.coalesce(F.col(text_col), F.lit("")), F.lit(WORD_PATTERN)).cast("long").alias("size"),
-        F.shiftrightunsigned(F.xxhash64(F.col(id_col), F.lit("mix")), 4).alias("key")))
+def _sized(id_: Column, text: Column, source: Column) -> list[Column]:
+    """The columns source, size and key that the choice depends on."""
+    return [source.cast("string").alias("source"),
+            F.regexp_count(F.coalesce(text, F.lit("")), F.lit(WORD_PATTERN)).cast("long").alias("size"),
+            F.shiftrightunsigned(F.xxhash64(id_, F.lit("mix")), 4).alias("key")]
 
 
 def source_shares(sized: DataFrame, weights: Sequence[float], max_repeats: int = MAX_REPEATS) -> DataFrame:
@@ -122,7 +121,7 @@ def mixing_plan(docs: DataFrame, weights: Sequence[float], id_col: str = "doc_id
     depends on ids, sizes and weights only, so reruns agree; rows that repeat an id are
     taken together, and null ids count as one id.
     """
-    sized = stage(_sized(docs, id_col, text_col, source_col).select(F.col(id_col).alias("id"), "_mix.*"), "mix-sizes")
+    sized = stage(docs.select(F.col(id_col).alias("id"), *_sized(*map(F.col, (id_col, text_col, source_col)))), "mix-sizes")
     shares = source_shares(sized, weights, max_repeats)
     return sized.join(shares, F.col("source").eqNullSafe(F.col("of"))).select(
         F.col("id").alias(id_col), "source", "size", "source_size", "target",
@@ -137,10 +136,10 @@ def mix_documents(docs: DataFrame, weights: Sequence[float], id_col: str = "doc_
     Every row is taken as often as :func:`mixing_plan` says, whether its id is null, repeated
     or neither: rows carry their own count and are not looked up by id.
     """
-    sized = _sized(docs, id_col, text_col, source_col)
-    shares = source_shares(stage(sized.select("_mix.*"), "mix-sizes"), weights).select(F.struct("*").alias("_share"))
+    named = [F.col(c) for c in (id_col, text_col, source_col)]
+    shares = source_shares(stage(docs.select(*_sized(*named)), "mix-sizes"), weights)
+    whole = docs.select(F.struct("*").alias("doc"), *_sized(*named))  # its columns may have any name
     # The shares are one small row per source, so documents stay where they are.
-    return (sized.join(F.broadcast(shares), F.col("_mix.source").eqNullSafe(F.col("_share.of")))
-            .withColumn("_copies", copies(F.col("_mix.key"), F.col("_share.whole"), F.col("_share.threshold"))).where("_copies > 0")
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "_copies")))
-            .select(*[F.col(f"`{c}`") for c in docs.columns]))
+    return (whole.join(F.broadcast(shares), F.col("source").eqNullSafe(F.col("of")))
+            .withColumn("copies", copies(F.col("key"), F.col("whole"), F.col("threshold"))).where("copies > 0")
+            .select("doc", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select("doc.*"))

@@ -427,5 +427,6 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
                          shingle_words: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT) -> DataFrame:
     """One document of each linked group, the one with the smallest id, with all its columns."""
     first = near_duplicates(docs, id_col, text_col, shingle_words, min_percent).where(
-        F.col(id_col).eqNullSafe(F.col("component_id"))).select(F.col(id_col).alias("_first"))
-    return docs.join(first, F.col(id_col).eqNullSafe(F.col("_first")), "left_semi")
+        F.col(id_col).eqNullSafe(F.col("component_id"))).select(F.col(id_col).alias("first"))
+    whole = docs.select(F.struct("*").alias("doc"))  # its columns may have any name
+    return whole.join(first, F.col(f"doc.{id_col}").eqNullSafe(F.col("first")), "left_semi").select("doc.*")

@@ -142,7 +142,7 @@ def test_main_text_of_an_unmarked_page():
       cat.<p>Short.<p>And so it was that the man had to go to the shop for the milk and the bread of the day.</p>
       <div id=comments><p>I think that this is the best of all the articles that I have read in the whole year.</div>"""
     assert html_text.main_text(page).split("\n") == [
-        "This is the story of a man who was in the house with the dog, and it was good for the cat.", "Short.",
+        "Title & more", "This is the story of a man who was in the house with the dog, and it was good for the cat.", "Short.",
         "And so it was that the man had to go to the shop for the milk and the bread of the day."]
     assert [html_text.main_text(odd) for odd in ("", "<", "<p", "<a href='" * 2000)][:1] == [""]
 
@@ -160,6 +160,22 @@ def test_main_text_inside_a_wrapper_named_after_its_layout(page):
     assert html_text.main_text(page).split("\n")[-1] == STORY
 
 
+def test_short_blocks_beside_menus_and_footers_stay():
+    menu = "<ul><li><a href=a>Home</a><li><a href=b>All about us</a></ul>"
+    page = f"{menu}<h1>A title</h1><p>{STORY}<p>{STORY}<p>The end.</p><h3>More</h3>{menu}<footer>Imprint</footer>"
+    assert html_text.main_text(page).split("\n") == ["A title", STORY, STORY, "The end."]
+
+
+def test_columns_named_like_helpers_stay(spark):
+    names = ["_first", "_mix", "_copies", "_copy", "_share", "_document", "_repeat"]
+    table = spark.createDataFrame([(i, "a b c d e f", "s", *range(7)) for i in range(3)],
+                                  "doc_id long, text string, source string, " + ", ".join(f"{n} long" for n in names))
+    whole = (2, "a b c d e f", "s", *range(7))
+    assert [tuple(r)[1:] for r in near_duplicates.drop_near_duplicates(table).collect()] == [whole[1:]]
+    assert [tuple(r)[1:] for r in exact_dedup.drop_exact_copies(table).collect()] == [whole[1:]]
+    assert [tuple(r)[1:] for r in mixing.mix_documents(table, [1]).collect()] == [whole[1:]] * 3
+
+
 @pytest.mark.parametrize("page", [
     f'<article><p>{STORY}<div id="comments"><article><p>{REMARK}<p>{REMARK}</article></div></article>',
     f'<p>{STORY}<p>{STORY}<aside><article><p>{REMARK}</article></aside>'])
