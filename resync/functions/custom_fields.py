@@ -93,8 +93,3 @@ PROFILE_FIELDS: tuple[FieldSpec, ...] = (
     FieldSpec("active", 6, "raw"),
     FieldSpec("other_hub_role", 9, "decode"),
 )
-
-
-def pivot_fields(custom_fields, specs=PROFILE_FIELDS) -> list[Column]:
-    """One aliased column per spec, in spec order; no shuffle, no explode."""
-    return [s.expr(custom_fields).alias(s.column) for s in specs]

@@ -25,7 +25,7 @@ from resync.operators.requests import (expand_text, plan_requests as plan_reques
 from resync.operators.responses import latest_responses
 from resync.operators.selection import DEFAULT_CAP, exclude_failed, stale_keys as stale_keys_op
 from resync.plans import purge, sync as plan
-from resync.plans.fetch import Fetcher, fetch_documents, fetcher_from_conf
+from resync.plans.fetch import Fetcher, fetcher_from_conf, land_documents
 from resync.plans.workspace import new_workspace
 from resync.sources import sinks
 from resync.sources.tables import HISTORY_COLUMNS, PROFILE_HISTORY, SYNC_ERRORS, read_table, source_query as run_sql
@@ -113,9 +113,12 @@ def first_sync(spark: SparkSession, tables_dir: str, run_date: dt.date = DEFAULT
     targets = plan.SyncTargets(*(os.path.join(root, name) for name in ("history", "ledger", "state")))
     sinks.init_target(spark, targets.history, PROFILE_HISTORY)
     sinks.init_target(spark, targets.ledger, SYNC_ERRORS)
-    plan.drain_backlog(spark, read_table(spark, tables_dir, "contact_feed"),
-                       read_table(spark, tables_dir, "api_responses"), targets, run_date, cap, "first",
-                       attempt_all=True)
+    found = plan.drain_backlog(spark, read_table(spark, tables_dir, "contact_feed"),
+                               read_table(spark, tables_dir, "api_responses"), targets, run_date, cap, "first",
+                               attempt_all=True)
+    if found.isEmpty():
+        return spark.createDataFrame([], "requested_vanid long, outcome string, error string, vanid long, "
+                                     + ", ".join(f"{name} string" for name in HISTORY_COLUMNS[1:]))
     return spark.read.parquet(os.path.join(targets.state, "first-round*", "staged")).select(
         F.col("key").alias("requested_vanid"), "outcome", "error", *HISTORY_COLUMNS)
 
@@ -276,12 +279,11 @@ def fetch_person_documents(spark: SparkSession, tables_dir: str, cap: int | None
     ``resync.crm.url``, ``resync.crm.user`` and ``resync.crm.key``, unless a
     client factory is given; without either the job fails.  The
     landed rows are written to ``target`` (a fresh workspace folder by
-    default) and read back.
+    default); a stopped fetch goes on there.
     """
     requests = person_requests(spark, tables_dir, cap)
     if make_fetcher is None:
         make_fetcher = fetcher_from_conf({k: spark.conf.get(k, "") for k in (
             "resync.crm.url", "resync.crm.user", "resync.crm.key")})
     target = target or os.path.join(new_workspace(spark, "fetch_person_documents"), "landed")
-    fetch_documents(requests, make_fetcher, partitions).write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    return land_documents(spark, requests, make_fetcher, target, partitions=partitions)

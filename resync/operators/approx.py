@@ -1,17 +1,12 @@
 """Cheap approximate summaries of very large tables.
 
 Distinct counts use HyperLogLog++ sketches and quantiles the Greenwald-Khanna
-summary, both built into Spark and merged map-side.  Heavy hitters use a
-mergeable Misra-Gries summary computed per partition, followed by an exact
-recount of the few candidates it leaves.
+summary, both built into Spark and merged map-side.  Heavy hitters use its
+frequent-items sketch.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,58 +43,16 @@ def approx_sync_lag_quantiles(feed: DataFrame, history: DataFrame, qs=(0.5, 0.9,
         F.col("lag_days").cast("bigint"))
 
 
-def misra_gries(counters: int):
-    """A ``mapInPandas`` function giving each partition's Misra-Gries summary.
-
-    Input batches hold ``vanid``; output rows are ``(vanid, est)`` for the
-    kept counters.  Batches are merged into the running summary and pruned
-    back to ``counters`` entries by subtracting the next-largest count, the
-    mergeable form of the summary: an estimate undercounts a key by at most
-    ``rows / (counters + 1)``, and a key dropped from the summary occurs at
-    most that often in the partition.
-    """
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        keep = pd.Series(dtype="int64")
-        for b in batches:
-            v = b["vanid"].dropna().to_numpy(dtype="int64")
-            if len(v) == 0:
-                continue
-            vals, cnts = np.unique(v, return_counts=True)
-            keep = keep.add(pd.Series(cnts, index=vals), fill_value=0).astype("int64")
-            if len(keep) > counters:
-                arr = keep.to_numpy()
-                cut = np.partition(arr, len(arr) - counters - 1)[len(arr) - counters - 1]
-                keep = keep - cut
-                keep = keep[keep > 0]
-        yield pd.DataFrame({"vanid": keep.index.to_numpy(dtype="int64"),
-                            "est": keep.to_numpy(dtype="int64")})
-    return summarise
-
-
-def approx_top_modified_contacts(feed: DataFrame, report_share: float = 0.0075,
-                                 counters: int = 1000) -> DataFrame:
-    """Contacts holding a large share of feed rows, with their row counts.
+def approx_top_modified_contacts(feed: DataFrame, report_share: float = 0.0075, tracked: int = 10_000) -> DataFrame:
+    """Contacts holding at least about ``report_share`` of the feed's rows, with their estimated row counts.
 
-    Every contact with a share of at least ``report_share`` is reported and
-    no other.  Each partition's Misra-Gries summary undercounts a contact by
-    at most its rows / (``counters`` + 1), so the summed estimates are at
-    most ``total / (counters + 1)`` below the true counts; every contact
-    whose estimate reaches ``report_share`` of the rows minus that slack is a
-    candidate, which misses no contact at or above the share.  Summed
-    estimates never exceed the true counts, so at most
-    ``1 / (report_share - 1 / (counters + 1))`` candidates pass, and the
-    exact recount broadcasts a list bounded by the parameters, not the data.
+    One pass with Spark's frequent-items sketch, which merges map-side.  Its
+    error is a few rows in ``tracked``, far below the share asked for.
     """
-    if report_share * (counters + 1) <= 1:
-        raise ValueError("report_share must exceed 1 / (counters + 1)")
-    keys = feed.select("vanid").where(F.col("vanid").isNotNull())
-    total = keys.select(F.count(F.lit(1))).scalar()
-    threshold = total * F.lit(report_share)
-    slack = total / F.lit(float(counters + 1))
-    candidates = (keys.mapInPandas(misra_gries(counters), "vanid long, est long")
-                      .groupBy("vanid").agg(F.sum("est").alias("est"))
-                      .where(F.col("est") >= threshold - slack)
-                      .select("vanid"))
-    exact = keys.join(F.broadcast(candidates), "vanid").groupBy("vanid").agg(F.count(F.lit(1)).alias("n"))
-    return (exact.where(F.col("n") >= threshold)
-                 .select("vanid", F.col("n").cast("double").alias("rows_estimate")))
+    most = int(1 / report_share) + 1  # no more contacts can have the share
+    summary = feed.where(F.col("vanid").isNotNull()).agg(
+        F.expr(f"approx_top_k(vanid, {most}, {tracked})").alias("top"), F.count(F.lit(1)).alias("total"))
+    return (summary.select("total", F.explode("top").alias("found"))
+                   .where(F.col("found.count") >= F.col("total") * report_share)
+                   .select("found.item", F.col("found.count").cast("double").alias("rows_estimate"))
+                   .withColumnRenamed("item", "vanid"))

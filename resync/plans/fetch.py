@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import base64
 import datetime as dt
-import json
+import os
 import time
 import urllib.error
 import urllib.parse
@@ -22,8 +22,10 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from resync.plans.workspace import is_committed
 from resync.sources.tables import API_RESPONSES
 
 LANDED_SCHEMA = API_RESPONSES
@@ -116,7 +118,19 @@ def fetcher_from_conf(conf: dict[str, str]) -> Callable[[], Fetcher]:
     return lambda: HttpFetcher(url, user, key)
 
 
-def landed_payload(doc: dict) -> str:
-    """JSON text of a document, as a fetch lands it."""
-    return json.dumps(doc, separators=(",", ":"))
+def land_documents(spark: SparkSession, requests: DataFrame, make_fetcher: Callable[[], Fetcher], target: str,
+                   portions: int = 16, partitions: int = 8) -> DataFrame:
+    """Fetch all requests into ``target``, portion by portion, and return the landed rows.
 
+    The requests are fixed first.  A fetch started again with the same target asks only for
+    portions that did not commit, so a failure costs one portion of requests at most.
+    """
+    fixed = os.path.join(target, "requests")
+    if not is_committed(spark, fixed):
+        requests.select("path", "expand").write.mode("overwrite").parquet(fixed)
+    for portion in range(portions):
+        folder = os.path.join(target, f"landed-{portion:05d}")
+        if not is_committed(spark, folder):
+            mine = spark.read.parquet(fixed).where(F.pmod(F.xxhash64("path"), F.lit(portions)) == portion)
+            fetch_documents(mine, make_fetcher, partitions).write.mode("overwrite").parquet(folder)
+    return spark.read.schema(LANDED_SCHEMA).parquet(os.path.join(target, "landed-*"))

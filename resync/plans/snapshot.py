@@ -1,9 +1,11 @@
 """A one-row-per-contact current-profile snapshot, maintained by merges.
 
-The snapshot is a folder of versions (``v000001``, ...).  A merge reads the
-newest committed version, replaces or inserts the batch's contacts, and
-writes the next version; readers take the newest committed one.  A merge
-cut short leaves an uncommitted version that the next merge overwrites,
+The snapshot is a folder of versions (``v000001``, ...), each partitioned into
+buckets by a hash of the contact.  A merge reads the buckets that its batch
+touches, replaces or inserts the batch's contacts, and writes those buckets as
+the next version; readers take the newest committed copy of each bucket.  Every
+``FULL_EVERY``-th version holds all buckets, so readers never look further back.
+A merge cut short leaves an uncommitted version that the next merge overwrites,
 and merging the same batch twice gives the same content, so a retried merge
 is safe.
 """
@@ -11,17 +13,20 @@ is safe.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from resync.functions.paths import native_path
 from resync.operators.latest import first_by
-from resync.plans.workspace import is_committed, list_subfolders
+from resync.plans.workspace import is_committed, list_subfolders, read_text, write_text
 from resync.sources.tables import HISTORY_COLUMNS
 
-SNAPSHOT_COLUMNS = [*HISTORY_COLUMNS, "last_sync"]
+BUCKETS = 64
+FULL_EVERY = 20
 
 
 def _versions(spark: SparkSession, target: str) -> list[str]:
@@ -29,26 +34,50 @@ def _versions(spark: SparkSession, target: str) -> list[str]:
             if v.startswith("v") and is_committed(spark, os.path.join(target, v))]
 
 
+def bucket() -> Column:
+    return F.pmod(F.xxhash64("vanid"), F.lit(BUCKETS)).cast("int")
+
+
+def _is_full(version: int) -> bool:
+    return version % FULL_EVERY == 0
+
+
+def _bucket_folders(spark: SparkSession, target: str, newest: int | None = None) -> dict[int, str]:
+    """The newest committed folder of each bucket, up to version ``newest``."""
+    found: dict[int, str] = {}
+    for version in reversed(_versions(spark, target)):
+        if newest is None or int(version[1:]) <= newest:
+            for name in list_subfolders(spark, os.path.join(target, version)):
+                found.setdefault(int(name.removeprefix("bucket=")), os.path.join(target, version, name))
+            if _is_full(int(version[1:])):
+                break
+    return found
+
+
+def _read(spark: SparkSession, target: str, folders: list[str]) -> DataFrame:
+    schema = T.StructType.fromJson(json.loads(read_text(spark, os.path.join(target, "schema.json"))))
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+
 def read(spark: SparkSession, target: str) -> DataFrame:
-    """The newest committed snapshot version."""
-    versions = _versions(spark, target)
-    if not versions:
+    """The snapshot after its newest committed merge."""
+    if not _versions(spark, target):
         raise FileNotFoundError(f"no committed snapshot under {target}")
-    return spark.read.parquet(os.path.join(target, versions[-1]))
+    return _read(spark, target, list(_bucket_folders(spark, target).values()))
 
 
-def _write_next(spark: SparkSession, target: str, df: DataFrame) -> str:
-    versions = _versions(spark, target)
-    nxt = int(versions[-1][1:]) + 1 if versions else 1
-    folder = os.path.join(target, f"v{nxt:06d}")
-    df.select(*SNAPSHOT_COLUMNS).write.mode("overwrite").parquet(folder)
+def _write(rows: DataFrame, target: str, version: int) -> str:
+    folder = os.path.join(target, f"v{version:06d}")
+    (rows.withColumn("bucket", bucket()).repartition("bucket")
+         .write.mode("overwrite").partitionBy("bucket").parquet(folder))
     return folder
 
 
-def initialise(spark: SparkSession, target: str, profiles: DataFrame) -> None:
-    """Start a snapshot from current profiles (eleven history columns plus ``last_sync``)."""
+def initialise(spark: SparkSession, target: str, rows: DataFrame) -> None:
+    """Start a snapshot holding ``rows`` (any columns, one row per ``vanid``) if none exists."""
     if not _versions(spark, target):
-        _write_next(spark, target, profiles)
+        write_text(spark, os.path.join(target, "schema.json"), rows.schema.json())
+        _write(rows, target, 0)
 
 
 def batch_per_contact(flattened: DataFrame) -> DataFrame:
@@ -57,33 +86,22 @@ def batch_per_contact(flattened: DataFrame) -> DataFrame:
     return first_by(flattened, ["vanid"], [native_first, F.col("path").desc()]).drop("path")
 
 
-def merged(current: DataFrame, batch: DataFrame, run_date: dt.date) -> DataFrame:
-    """``current`` with the batch's contacts replaced or inserted, stamped ``last_sync = run_date``."""
-    fresh = batch.select(*HISTORY_COLUMNS).withColumn("last_sync", F.lit(run_date))
-    kept = current.join(fresh.select("vanid"), "vanid", "left_anti")
-    return kept.select(*SNAPSHOT_COLUMNS).unionByName(fresh.select(*SNAPSHOT_COLUMNS))
-
-
 def merge(spark: SparkSession, target: str, batch: DataFrame, run_date: dt.date) -> str:
-    """Merge a one-row-per-contact batch into the snapshot by ``vanid``; no contact is stored twice."""
-    return _write_next(spark, target, merged(read(spark, target), batch, run_date))
-
-
-def initialise_with(spark: SparkSession, target: str, rows: DataFrame) -> None:
-    """Start a snapshot holding ``rows`` (any columns keyed by ``vanid``) if none exists."""
-    if not _versions(spark, target):
-        rows.write.mode("overwrite").parquet(os.path.join(target, "v000000"))
+    """Merge a one-row-per-contact batch by ``vanid``, stamped ``last_sync = run_date``; no contact is stored twice."""
+    fresh = batch.select(*HISTORY_COLUMNS).withColumn("last_sync", F.lit(run_date))
+    return replace_keys(spark, target, fresh, int(_versions(spark, target)[-1][1:]))
 
 
 def replace_keys(spark: SparkSession, target: str, rows: DataFrame, version: int) -> str:
-    """Write version ``version + 1``: the newest version with ``rows`` replacing their contacts.
+    """Write version ``version + 1``: the one before with ``rows`` replacing their contacts.
 
-    Versions are numbered by the caller (a micro-batch id), so a replayed
+    Versions may be numbered by the caller (a micro-batch id), so that a replayed
     batch rewrites the same version from the same predecessor.
     """
-    prior = [v for v in _versions(spark, target) if int(v[1:]) <= version]
-    current = spark.read.parquet(os.path.join(target, prior[-1]))
-    kept = current.join(rows.select("vanid"), "vanid", "left_anti")
-    folder = os.path.join(target, f"v{version + 1:06d}")
-    kept.unionByName(rows.select(*current.columns)).write.mode("overwrite").parquet(folder)
-    return folder
+    folders = _bucket_folders(spark, target, version)
+    if not _is_full(version + 1):
+        touched = {r.bucket for r in rows.select(bucket().alias("bucket")).distinct().collect()}
+        folders = {b: folder for b, folder in folders.items() if b in touched}
+    current = _read(spark, target, list(folders.values()))
+    kept = current.join(rows.select("vanid"), "vanid", "left_anti").select(*current.columns)
+    return _write(kept.unionByName(rows.select(*current.columns)), target, version + 1)

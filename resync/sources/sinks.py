@@ -104,10 +104,10 @@ def append_bucketed(spark: SparkSession, df: DataFrame, table_name: str, key: st
     """Append to a catalog table stored bucketed by ``key`` with a fixed bucket count.
 
     All rows of one key land in the same bucket file group, so a later
-    aggregation or join on ``key`` over this table needs no shuffle.  No sort
-    order is promised.
+    aggregation or join on ``key`` over this table needs no shuffle.  Each append
+    adds one file per bucket.  No sort order is promised.
     """
-    writer = df.write.mode("append").format("parquet").bucketBy(buckets, key)
+    writer = df.repartition(buckets, key).write.mode("append").format("parquet").bucketBy(buckets, key)
     if location is not None:
         writer = writer.option("path", location)
     writer.saveAsTable(table_name)

@@ -20,12 +20,12 @@ from pyspark.sql import types as T
 from resync.functions.paths import path_native_vanid
 from resync.jobs import DEFAULT_RUN_DATE
 from resync.operators.profiles import profile_columns
-from resync.operators.responses import failure_text
+from resync.operators.responses import failure_text, with_document
 from resync.operators.selection import exclude_failed, last_syncs, needs_refresh
 from resync.plans import snapshot
 from resync.plans.sync import SyncTargets, drain_backlog, seed_targets
 from resync.plans.workspace import new_workspace
-from resync.sources.documents import is_usable, parse_payload
+from resync.sources.documents import is_usable
 from resync.sources.sinks import append_once, read_batches as read_table_batches
 from resync.sources.tables import (
     API_RESPONSES,
@@ -56,13 +56,13 @@ def _paths(spark: SparkSession, name: str, root: str | None) -> StreamPaths:
 
 def flattened_stream(responses: DataFrame, run_date: dt.date) -> DataFrame:
     """Every usable fetch (not only the latest) flattened, keyed by path and fetch time."""
-    docs = responses.withColumn("doc", parse_payload("payload")).where(is_usable("status", "doc"))
+    docs = with_document(responses).where(is_usable("status", "doc"))
     return docs.select("path", "fetched_at", *profile_columns("doc", run_date))
 
 
 def errors_stream(responses: DataFrame) -> DataFrame:
     """Every fetch that is not a usable document, as a ledger row with its path."""
-    docs = responses.withColumn("doc", parse_payload("payload"))
+    docs = with_document(responses)
     bad = ~F.coalesce(is_usable("status", "doc"), F.lit(False))
     return docs.where(bad).select(path_native_vanid("path").alias("vanid"), "path",
                                   failure_text().alias("error"))
@@ -231,18 +231,18 @@ def start_upsert_profiles(spark: SparkSession, responses_location: str, p: Strea
     """
     target = p.sink
     src = read_stream(spark, responses_location, API_RESPONSES, max_files_per_trigger)
-    usable = (src.withColumn("doc", parse_payload("payload")).where(is_usable("status", "doc"))
+    usable = (with_document(src).where(is_usable("status", "doc"))
                  .select(F.col("doc")["vanId"].alias("vanid"), "fetched_at", "path", "payload"))
     best = usable.groupBy("vanid").agg(F.max(F.struct("fetched_at", "path", "payload")).alias("best"))
     empty = spark.createDataFrame([], T.StructType(
         [T.StructField("vanid", T.LongType())]
         + [T.StructField(c, T.StringType()) for c in HISTORY_COLUMNS[1:]]
         + [T.StructField("last_fetched", T.TimestampNTZType())]))
-    snapshot.initialise_with(spark, target, empty)
+    snapshot.initialise(spark, target, empty)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        doc = parse_payload(F.col("best")["payload"])
-        rows = batch.select(*profile_columns(doc, run_date), F.col("best")["fetched_at"].alias("last_fetched"))
+        docs = with_document(batch.select("best.fetched_at", "best.payload"))
+        rows = docs.select(*profile_columns("doc", run_date), F.col("fetched_at").alias("last_fetched"))
         snapshot.replace_keys(spark, target, rows, batch_id)
 
     writer = (best.writeStream.outputMode("update").option("checkpointLocation", p.checkpoint)

@@ -55,24 +55,6 @@ def test_heavy_hitters(spark):
         assert 100000117 in got
 
 
-def test_misra_gries_summary_bounds():
-    import numpy as np
-    import pandas as pd
-
-    from resync.operators.approx import misra_gries
-    rng = np.random.default_rng(7)
-    values = np.concatenate([np.full(3000, 5), np.full(900, 6), rng.integers(100, 10_000, 20_000)])
-    rng.shuffle(values)
-    batches = [pd.DataFrame({"vanid": values[i:i + 997]}) for i in range(0, len(values), 997)]
-    out = next(misra_gries(50)(iter(batches)))
-    est = dict(zip(out.vanid, out.est))
-    bound = len(values) / 51
-    truth = pd.Series(values).value_counts()
-    assert len(est) <= 50
-    assert all(truth[k] - bound <= v <= truth[k] for k, v in est.items())
-    assert 5 in est and 6 in est
-
-
 def test_heavy_hitter_just_above_the_share_is_reported(spark):
     # Made-up feed: every partition holds 30 local contacts with 31 rows each and
     # 60 rows of contact 7, so each partition's summary cuts contact 7 to about
@@ -84,6 +66,6 @@ def test_heavy_hitter_just_above_the_share_is_reported(spark):
         rows += [(7,)] * 60
     feed = spark.sparkContext.parallelize(rows, 40).toDF("vanid long")
     total = len(rows)
-    got = {r.vanid: r.rows_estimate for r in approx_top_modified_contacts(feed, 0.06, 20).collect()}
+    got = {r.vanid: r.rows_estimate for r in approx_top_modified_contacts(feed, 0.06).collect()}
     assert 2400 >= 0.06 * total
     assert got == {7: 2400.0}
