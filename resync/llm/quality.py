@@ -257,13 +257,17 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
                 "bins": pa.array([b.astype(np.int32) for b, _ in found], pa.list_(pa.int32())),
                 "shares": pa.array([s for _, s in found], pa.list_(pa.float32()))})
 
-    table = (training_texts(docs, labels, id_col, text_col, label_col)
-             .mapInArrow(features, "key long, label int, bins array<int>, shares array<float>")
-             .toArrow().sort_by([("key", "ascending"), ("label", "ascending")]).combine_chunks())
-    column = lambda name: pa.concat_arrays(table[name].chunks or [pa.array([], table.schema.field(name).type)])
-    bins, shares = column("bins"), column("shares")
-    return fit(Examples(column("label").to_numpy(), bins.offsets.to_numpy().astype(np.int64),
-                        bins.values.to_numpy(), shares.values.to_numpy()))
+    table = (training_texts(docs, labels, id_col, text_col, label_col).orderBy("key", "label")
+             .mapInArrow(features, "key long, label int, bins array<int>, shares array<float>").toArrow())
+    whole = lambda name: pa.concat_arrays(table[name].chunks or [pa.array([], table.schema.field(name).type)])
+    label, bins = whole("label").to_numpy(), whole("bins")
+    table = table.drop_columns("bins")  # one copy of each column at a time
+    shares = whole("shares")
+    del table
+    model = fit(Examples(label, bins.offsets.to_numpy().astype(np.int64), bins.values.to_numpy(), shares.values.to_numpy()))
+    del bins, shares
+    pa.default_memory_pool().release_unused()
+    return model
 
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
