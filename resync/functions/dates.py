@@ -29,6 +29,13 @@ def sync_date(c) -> Column:
     return F.when(c.rlike(SYNC_DATE_PATTERN), F.try_to_date(c, SYNC_DATE_FORMAT))
 
 
+def calendar_date(c) -> Column:
+    """Read ``MM/dd/yyyy`` or ``yyyy-MM-dd`` text as a date; anything else gives NULL."""
+    c = _col(c)
+    iso = F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(c, "yyyy-MM-dd"))
+    return F.coalesce(sync_date(c), iso)
+
+
 def run_date_text(run_date: dt.date) -> Column:
     """The run date as the ``MM/dd/yyyy`` text stored in ``date_updated``."""
     return F.lit(run_date.strftime("%m/%d/%Y"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from resync.functions.custom_fields import PROFILE_FIELDS, FieldSpec
 from resync.functions.paths import native_path
 from resync.jobs import DEFAULT_RUN_DATE
-from resync.operators import profiles, responses as resp
+from resync.operators import details, profiles, responses as resp
 from resync.plans.workspace import new_workspace
 from resync.sources.tables import read_table
 
@@ -83,3 +83,10 @@ def pivot_custom_fields(spark: SparkSession, tables_dir: str,
                         fields: tuple[FieldSpec, ...] = PROFILE_FIELDS) -> DataFrame:
     """The listed custom fields of each usable latest document, one named column each."""
     return profiles.pivot_custom_fields(_responses(spark, tables_dir), fields)
+
+
+def store_contact_details(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Each contact's emails, phones and addresses, written to ``target`` (a fresh folder by default)."""
+    target = target or os.path.join(new_workspace(spark, "store_contact_details"), "details")
+    details.contact_details(_responses(spark, tables_dir)).write.parquet(target)
+    return spark.read.parquet(target)

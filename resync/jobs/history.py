@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from resync.jobs import DEFAULT_RUN_DATE
 from resync.jobs.monitoring import resolve_merged_vanids
 from resync.operators import contacts, history as hist, profiles
+from resync.operators.responses import usable_documents
+from resync.operators.selection import stale_contacts
 from resync.plans import snapshot
 from resync.plans.workspace import new_workspace
 from resync.sources.tables import read_table
@@ -146,3 +148,34 @@ def backlog_drain_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return contacts.backlog_drain_forecast(read_table(spark, tables_dir, "contact_feed"),
                                            _history(spark, tables_dir),
                                            read_table(spark, tables_dir, "sync_errors"))
+
+
+def publishable_demographics(spark: SparkSession, tables_dir: str, smallest: int = 10) -> DataFrame:
+    """People by every set of hub, race, gender and birth decade, without groups too small to publish."""
+    return contacts.publishable_demographics(merged_person_profiles(spark, tables_dir), smallest)
+
+
+def hub_engagement_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Changes per month, source and the hub that the contact belonged to at the time."""
+    return hist.hub_engagement_by_month(read_table(spark, tables_dir, "contact_feed"), _history(spark, tables_dir))
+
+
+def migrate_history(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Move the text history into a typed table, and rows without a readable sync date into quarantine.
+
+    Both tables are written under ``target`` (a fresh workspace folder by default), as ``history``
+    and ``quarantine``; the typed one is returned.
+    """
+    target = target or new_workspace(spark, "migrate_history")
+    hist.undated_history(_history(spark, tables_dir)).write.parquet(os.path.join(target, "quarantine"))
+    hist.typed_history(_history(spark, tables_dir)).write.parquet(os.path.join(target, "history"))
+    return spark.read.parquet(os.path.join(target, "history"))
+
+
+def reconcile_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored profile fields that differ from newer documents, and whether a sync will mend them."""
+    documents = profiles.flatten(usable_documents(read_table(spark, tables_dir, "api_responses")),
+                                 DEFAULT_RUN_DATE, ("path", "fetched_at"))
+    stale = stale_contacts(read_table(spark, tables_dir, "contact_feed"), _history(spark, tables_dir),
+                           read_table(spark, tables_dir, "sync_errors"))
+    return hist.reconcile_profiles(_history(spark, tables_dir), documents, stale)

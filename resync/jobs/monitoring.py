@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from resync.operators import approx, audits, feed as feed_ops, identity, ledger as ledger_ops
+from resync.operators import approx, audits, details, feed as feed_ops, identity, ledger as ledger_ops
+from resync.plans.components import components
 from resync.plans.workspace import new_workspace
 from resync.sources.tables import read_table
 
@@ -132,3 +134,19 @@ def approx_top_modified_contacts(spark: SparkSession, tables_dir: str) -> DataFr
 def approx_distinct_contacts_per_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct contacts per normalised change source."""
     return approx.approx_distinct_contacts_per_source(_feed(spark, tables_dir))
+
+
+def duplicate_contacts(spark: SparkSession, tables_dir: str, most_holders: int = 10) -> DataFrame:
+    """Contacts that seem to be one person, as they share an identifier, email or phone number.
+
+    Values that more than ``most_holders`` contacts have, such as an office phone, link nobody.
+    Records that the CRM has merged count as one contact.  Columns: ``vanid``, ``group_id`` (the
+    group's smallest ``vanid``) and ``contacts``, the group's size.
+    """
+    values = details.identifying_values(read_table(spark, tables_dir, "contact_external_ids"),
+                                        read_table(spark, tables_dir, "api_responses"))
+    values = identity.merge_contacts(values, resolve_merged_vanids(spark, tables_dir))
+    groups = components(details.shared_value_links(values, most_holders))
+    sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("contacts"))
+    return groups.join(sizes, "component").select(F.col("id").alias("vanid"), F.col("component").alias("group_id"),
+                                                  "contacts")

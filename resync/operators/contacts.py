@@ -193,3 +193,40 @@ def backlog_drain_forecast(feed: DataFrame, history: DataFrame, ledger: DataFram
                            F.when(b == 0, F.lit(0).cast("bigint"))
                             .when(r >= c, F.lit(None).cast("bigint"))
                             .otherwise(F.ceil(b / (c - r))).alias("runs_needed")))
+
+
+# What people can be counted by, in the order in which ``grouped_by`` names it.
+DIMENSIONS = ("hub", "race", "gender", "birth_decade")
+
+
+def publishable_demographics(people: DataFrame, smallest: int = 10) -> DataFrame:
+    """People per combination of hub, race, gender and birth decade, for each set of these.
+
+    Combinations of fewer than ``smallest`` people are left out.  (Differences between published
+    rows can still reveal a small group.)  ``grouped_by`` names the dimensions of a row's set; the
+    others are NULL, as are missing values.  Someone with several races or genders counts once
+    under each, and once in rows that aren't by race or gender.
+
+    Every person gives one row per race and gender, and one for all races and for all genders, so
+    plain counts do and nobody needs to be told apart.  These counts are small, and only they are
+    added up over hubs and decades.
+    """
+    year = F.substring("dob", 1, 4)
+    decade = F.when(year.rlike(r"^[0-9]{4}\z"), F.floor(year.try_cast("int") / 10).cast("int") * 10)
+
+    def with_all(column: str):
+        every = F.array(F.struct(F.lit(False).alias("used"), F.lit(None).cast("string").alias("value")))
+        each = F.transform(_pieces(column), lambda v: F.struct(F.lit(True).alias("used"), v.alias("value")))
+        return F.explode(F.concat(every, each)).alias(column)
+
+    counts = (people.select("hub", decade.alias("birth_decade"), "gender", with_all("race"))
+              .select("hub", "birth_decade", "race", with_all("gender"))
+              .groupBy("hub", "birth_decade", "race", "gender").agg(F.count(F.lit(1)).alias("people")))
+    either = F.array(F.lit(False), F.lit(True))
+    sets = counts.withColumn("by_hub", F.explode(either)).withColumn("by_decade", F.explode(either))
+    used = (F.col("by_hub"), F.col("race.used"), F.col("gender.used"), F.col("by_decade"))
+    grouped_by = F.concat_ws(",", *[F.when(u, F.lit(d)) for u, d in zip(used, DIMENSIONS)])
+    return (sets.groupBy(grouped_by.alias("grouped_by"), F.when(F.col("by_hub"), F.col("hub")).alias("hub"),
+                         F.col("race.value").alias("race"), F.col("gender.value").alias("gender"),
+                         F.when(F.col("by_decade"), F.col("birth_decade")).alias("birth_decade"))
+            .agg(F.sum("people").alias("people")).where(F.col("people") >= smallest))

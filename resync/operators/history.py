@@ -12,8 +12,10 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from resync.functions.dates import sync_date
-from resync.functions.text import strip
+from resync.functions.dates import calendar_date, sync_date
+from resync.functions.paths import native_path
+from resync.functions.text import normalise_label, strip
+from resync.operators.identity import merge_contacts
 from resync.operators.latest import first_by
 from resync.sources.tables import HISTORY_COLUMNS, PROFILE_VALUE_COLUMNS
 
@@ -129,10 +131,7 @@ def merged_person_profiles(history: DataFrame, survivors: DataFrame) -> DataFram
     of contact records with a dated sync that the person had.  Every record is reduced to its
     current profile before the join, so its older rows aren't moved twice.
     """
-    survivors = survivors.where(F.col("survivor_vanid").isNotNull()).select(
-        F.col("requested_vanid").alias("vanid"), "survivor_vanid")
-    folded = (latest_profiles(history).join(survivors, "vanid", "left")
-              .withColumn("vanid", F.coalesce("survivor_vanid", "vanid")))
+    folded = merge_contacts(latest_profiles(history), survivors)
     rest = [c for c in HISTORY_COLUMNS if c != "vanid"]
     best = F.max(F.struct("last_sync", *PROFILE_VALUE_COLUMNS, "date_updated")).alias("best")
     return (folded.groupBy("vanid").agg(best, F.count(F.lit(1)).alias("records"))
@@ -180,3 +179,80 @@ def membership_by_month(history: DataFrame, first: dt.date, last: dt.date) -> Da
             .where((F.col("month") >= start) & ((F.col("members") > 0) | (at_change & (F.col("had") > 0))))
             .select("month", "hub", "members", "active_members",
                     *[F.when(at_change, F.col(c)).otherwise(0).alias(c) for c in ("joined", "departed")]))
+
+
+def hub_engagement_by_month(feed: DataFrame, history: DataFrame) -> DataFrame:
+    """Changes and changed contacts per month, hub and source of the change.
+
+    A change counts for the hub that its contact's profile showed on that day; one before the
+    contact's first sync for the hub of that first profile.  NULL is the group of contacts
+    without a hub or a sync.  Changes delivered twice count once.
+
+    Changes are first counted per contact, day and source, so that a contact holding much of the
+    feed brings few rows to the step that puts its changes and profiles in order of time.
+    """
+    changes = (feed.where(F.col("vanid").isNotNull() & F.col("datemodified").isNotNull()).distinct()
+               .groupBy("vanid", F.to_date("datemodified").alias("day"), normalise_label("change_source").alias("source"))
+               .agg(F.count(F.lit(1)).alias("changes")))
+    profiles = first_by(dated_history(history), ["vanid", "last_sync"], _profile_order())
+    events = changes.withColumn("profile", F.lit(None).cast("struct<hub:string>")).unionByName(
+        profiles.select("vanid", F.col("last_sync").alias("day"), F.struct("hub").alias("profile")),
+        allowMissingColumns=True)
+    by_day = Window.partitionBy("vanid").orderBy("day")
+    until_then = by_day.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    ever = by_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    then = F.coalesce(F.last("profile", ignorenulls=True).over(until_then),
+                      F.first("profile", ignorenulls=True).over(ever))
+    return (events.withColumn("then", then).where(F.col("changes").isNotNull())
+            .groupBy(F.trunc("day", "month").alias("month"), F.col("then.hub").alias("hub"), "source")
+            .agg(F.sum("changes").alias("changes"), F.countDistinct("vanid").alias("contacts")))
+
+
+def typed_history(history: DataFrame) -> DataFrame:
+    """Distinct history rows with dates, lists and flags instead of text.
+
+    ``birth_year`` is also filled where only a year is stored.  Rows whose sync stamp is no
+    date are left out; :func:`undated_history` returns them.
+    """
+    birth = calendar_date("dob")
+    year = F.when(F.col("dob").rlike(r"^[0-9]{4}\z"), F.col("dob").try_cast("int"))
+    active = F.lower(strip("active"))
+
+    def pieces(column: str) -> Column:
+        return F.when(F.col(column) == "", F.array().cast("array<string>")).otherwise(F.split(column, ",", -1))
+
+    return (history.where(calendar_date("date_updated").isNotNull()).select(*HISTORY_COLUMNS).distinct()
+            .select("vanid", birth.alias("birth_date"), F.coalesce(F.year(birth), year).alias("birth_year"),
+                    pieces("race").alias("races"), pieces("gender").alias("genders"),
+                    "class", "hub", "hub_role", "secondary_hub_role", "other_hub_role",
+                    F.when(active.isin("true", "false"), active == "true").alias("active"),
+                    calendar_date("date_updated").alias("synced_on")))
+
+
+def undated_history(history: DataFrame) -> DataFrame:
+    """Distinct history rows whose sync stamp is no date, unchanged."""
+    return history.where(calendar_date("date_updated").isNull()).select(*HISTORY_COLUMNS).distinct()
+
+
+def reconcile_profiles(history: DataFrame, documents: DataFrame, stale: DataFrame) -> DataFrame:
+    """Stored profile fields that differ from a document fetched after the contact's last sync.
+
+    ``documents`` are flattened profiles with ``path`` and ``fetched_at``.  If several name a
+    contact, its own path counts, else the greatest.  ``stale`` holds the contacts that the next
+    syncs will refresh; their differences are ``pending``, all others need attention.  NULL
+    differs from every text.
+    """
+    own_path = F.col("path") == native_path("vanid")
+    current = first_by(documents, ["vanid"], [own_path.desc(), F.col("path").desc()]).select(
+        "vanid", "fetched_at", F.struct(*PROFILE_VALUE_COLUMNS).alias("crm"))
+    stored = latest_profiles(history).select("vanid", "last_sync", F.struct(*PROFILE_VALUE_COLUMNS).alias("stored"))
+    compared = (stored.join(current, "vanid")
+                .where(F.col("fetched_at") > F.col("last_sync").cast("timestamp_ntz")))
+    fields = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col("stored")[c].alias("stored_value"),
+                                F.col("crm")[c].alias("crm_value")) for c in PROFILE_VALUE_COLUMNS])
+    pending = stale.select("vanid", F.lit(True).alias("pending"))
+    return (compared.select("vanid", "last_sync", "fetched_at", F.inline(fields))
+            .where(~F.col("stored_value").eqNullSafe(F.col("crm_value")))
+            .join(pending, "vanid", "left")
+            .select("vanid", "column_name", "stored_value", "crm_value", "last_sync", "fetched_at",
+                    F.coalesce("pending", F.lit(False)).alias("pending")))

@@ -70,6 +70,14 @@ def resolve_chains(spark: SparkSession, edges: DataFrame, workspace: str) -> Dat
         F.when(~on_cycle, F.col("hops")).cast("int").alias("hops"))
 
 
+def merge_contacts(df: DataFrame, survivors: DataFrame) -> DataFrame:
+    """Replace each ``vanid`` of ``df`` by its surviving contact, where :func:`resolve_chains` found one."""
+    survivors = survivors.where(F.col("survivor_vanid").isNotNull()).select(
+        F.col("requested_vanid").alias("vanid"), "survivor_vanid")
+    return (df.join(survivors, "vanid", "left").withColumn("vanid", F.coalesce("survivor_vanid", "vanid"))
+            .select(*df.columns))
+
+
 def external_identifiers(external_ids: DataFrame) -> DataFrame:
     """External ids with the id type normalised: ``vanid, id_type, external_id``."""
     return external_ids.select("vanid", normalise_id_type("id_type").alias("id_type"), "external_id")
