@@ -113,13 +113,9 @@ def first_sync(spark: SparkSession, tables_dir: str, run_date: dt.date = DEFAULT
     targets = plan.SyncTargets(*(os.path.join(root, name) for name in ("history", "ledger", "state")))
     sinks.init_target(spark, targets.history, PROFILE_HISTORY)
     sinks.init_target(spark, targets.ledger, SYNC_ERRORS)
-    found = plan.drain_backlog(spark, read_table(spark, tables_dir, "contact_feed"),
-                               read_table(spark, tables_dir, "api_responses"), targets, run_date, cap, "first",
-                               attempt_all=True)
-    if found.isEmpty():
-        return spark.createDataFrame([], "requested_vanid long, outcome string, error string, vanid long, "
-                                     + ", ".join(f"{name} string" for name in HISTORY_COLUMNS[1:]))
-    return spark.read.parquet(os.path.join(targets.state, "first-round*", "staged")).select(
+    plan.drain_backlog(spark, read_table(spark, tables_dir, "contact_feed"),
+                       read_table(spark, tables_dir, "api_responses"), targets, run_date, cap, "first", attempt_all=True)
+    return plan.drained(spark, targets, "first").select(
         F.col("key").alias("requested_vanid"), "outcome", "error", *HISTORY_COLUMNS)
 
 
