@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from resync.functions.paths import native_path
 from resync.operators.latest import first_by
-from resync.plans.workspace import is_committed, list_subfolders, read_text, write_text
+from resync.plans.workspace import is_committed, list_subfolders, new_workspace, read_text, write_text
 from resync.sources.tables import HISTORY_COLUMNS
 
 BUCKETS = 64
@@ -59,17 +59,17 @@ def _read(spark: SparkSession, target: str, folders: list[str]) -> DataFrame:
     return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
 
-def read(spark: SparkSession, target: str) -> DataFrame:
-    """The snapshot after its newest committed merge."""
+def read(spark: SparkSession, target: str, newest: int | None = None) -> DataFrame:
+    """The snapshot after its newest committed merge, or as of version ``newest``."""
     if not _versions(spark, target):
         raise FileNotFoundError(f"no committed snapshot under {target}")
-    return _read(spark, target, list(_bucket_folders(spark, target).values()))
+    return _read(spark, target, list(_bucket_folders(spark, target, newest).values()))
 
 
 def _write(rows: DataFrame, target: str, version: int) -> str:
     folder = os.path.join(target, f"v{version:06d}")
     (rows.withColumn("bucket", bucket()).repartition("bucket")
-         .write.mode("overwrite").partitionBy("bucket").parquet(folder))
+         .write.mode("overwrite").option("compression", "zstd").partitionBy("bucket").parquet(folder))
     return folder
 
 
@@ -96,8 +96,12 @@ def replace_keys(spark: SparkSession, target: str, rows: DataFrame, version: int
     """Write version ``version + 1``: the one before with ``rows`` replacing their contacts.
 
     Versions may be numbered by the caller (a micro-batch id), so that a replayed
-    batch rewrites the same version from the same predecessor.
+    batch rewrites the same version from the same predecessor.  The rows are worked out once
+    and staged, as the merge reads them several times.
     """
+    staged = new_workspace(spark, "merge")
+    rows.write.option("compression", "zstd").parquet(staged)
+    rows = spark.read.schema(rows.schema).parquet(staged)
     folders = _bucket_folders(spark, target, version)
     if not _is_full(version + 1):
         touched = {r.bucket for r in rows.select(bucket().alias("bucket")).distinct().collect()}
