@@ -34,8 +34,12 @@ def latest_order() -> list[Column]:
 
 
 def latest_responses(responses: DataFrame) -> DataFrame:
-    """One row per path: its latest landed response, all columns kept."""
-    return first_by(responses, ["path"], latest_order())
+    """One row per path: its latest landed response, all columns kept.
+
+    Few paths are fetched often, so sorting the long payloads before the shuffle, too, would
+    spill them to disk and drop hardly any.  Hence the rows are shuffled first.
+    """
+    return first_by(responses.repartition("path"), ["path"], latest_order())
 
 
 def latest_response_per_path(responses: DataFrame) -> DataFrame:
