@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from resync.functions.paths import path_native_vanid
 from resync.jobs import DEFAULT_RUN_DATE
+from resync.operators.latest import first_by
 from resync.operators.profiles import profile_columns
 from resync.operators.responses import failure_text, with_document
 from resync.operators.selection import exclude_failed, last_syncs, needs_refresh
@@ -30,7 +31,6 @@ from resync.sources.sinks import append_once, read_batches as read_table_batches
 from resync.sources.tables import (
     API_RESPONSES,
     CONTACT_FEED,
-    HISTORY_COLUMNS,
     read_table,
     table_path,
 )
@@ -224,29 +224,25 @@ def start_upsert_profiles(spark: SparkSession, responses_location: str, p: Strea
                           max_files_per_trigger: int | None = None):
     """Keep a one-row-per-contact profile snapshot current from arriving usable lookups.
 
-    Per contact the streaming state keeps the best fetch so far (greatest
-    fetch time, then path, then payload); each micro-batch merges the
-    contacts whose best fetch changed into a versioned snapshot at
-    ``p.sink``, so the result does not depend on arrival order.
+    Per contact the snapshot at ``p.sink`` keeps the best fetch so far (greatest
+    fetch time, then path, then payload) beside its profile.  Each micro-batch
+    merges the contacts for which it has a better one, so the result does not
+    depend on arrival order, and nothing is held in memory between batches.
     """
     target = p.sink
     src = read_stream(spark, responses_location, API_RESPONSES, max_files_per_trigger)
     usable = (with_document(src).where(is_usable("status", "doc"))
-                 .select(F.col("doc")["vanId"].alias("vanid"), "fetched_at", "path", "payload"))
-    best = usable.groupBy("vanid").agg(F.max(F.struct("fetched_at", "path", "payload")).alias("best"))
-    empty = spark.createDataFrame([], T.StructType(
-        [T.StructField("vanid", T.LongType())]
-        + [T.StructField(c, T.StringType()) for c in HISTORY_COLUMNS[1:]]
-        + [T.StructField("last_fetched", T.TimestampNTZType())]))
-    snapshot.initialise(spark, target, empty)
+                 .select(*profile_columns("doc", run_date), F.col("fetched_at").alias("last_fetched"), "path", "payload"))
+    snapshot.initialise(spark, target, spark.createDataFrame([], usable.schema))
+    fetch = ("last_fetched", "path", "payload")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        docs = with_document(batch.select("best.fetched_at", "best.payload"))
-        rows = docs.select(*profile_columns("doc", run_date), F.col("fetched_at").alias("last_fetched"))
-        snapshot.replace_keys(spark, target, rows, batch_id)
+        best = first_by(batch.repartition("vanid"), ["vanid"], [F.col(c).desc() for c in fetch])
+        stored = snapshot.read(spark, target, batch_id).select("vanid", F.struct(*fetch).alias("stored"))
+        better = best.join(stored, "vanid", "left").where(F.col("stored").isNull() | (F.struct(*fetch) > F.col("stored")))
+        snapshot.replace_keys(spark, target, better.select(*batch.columns), batch_id)
 
-    writer = (best.writeStream.outputMode("update").option("checkpointLocation", p.checkpoint)
-                  .foreachBatch(merge))
+    writer = usable.writeStream.option("checkpointLocation", p.checkpoint).foreachBatch(merge)
     return start(writer, trigger)
 
 
@@ -256,7 +252,7 @@ def stream_upsert_profiles(spark: SparkSession, tables_dir: str, run_date: dt.da
     p = _paths(spark, "stream_upsert_profiles", root)
     run_available(start_upsert_profiles(spark, table_path(tables_dir, "api_responses"), p, run_date,
                                         max_files_per_trigger=max_files_per_trigger))
-    return snapshot.read(spark, p.sink)
+    return snapshot.read(spark, p.sink).drop("path", "payload")
 
 
 # -- sync runs triggered by the feed ------------------------------------------
