@@ -91,6 +91,8 @@ def purge_deleted(spark: SparkSession, feed: DataFrame, tables: dict[str, DataFr
                    table_path(target, name))
     erased = (owners.join(report.select("vanid"), "vanid", "left_semi")
               .select(F.col("path").alias("erased_path"), F.col("document").alias("erased_document")).distinct())
+    # Written first, so that Spark knows its size: a short list leaves the long payloads where they are.
+    erased = _committed(spark, erased, os.path.join(work, "erased"))
     for name in RESPONSE_TABLES:
         same = (F.col("path") == F.col("erased_path")) & document_contact().eqNullSafe(F.col("erased_document"))
         _committed(spark, tables[name].join(erased, same, "left_anti"), table_path(target, name))

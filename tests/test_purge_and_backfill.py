@@ -160,3 +160,11 @@ def test_only_a_json_object_is_a_document(spark, text, vanid):
     df = spark.createDataFrame([(text,)], "payload string")
     found = df.select(parse_payload("payload")["vanId"].alias("vanid"), is_json_object("payload").alias("ok")).first()
     assert found.vanid == vanid and bool(found.ok) == (vanid is not None)
+
+
+def test_a_purge_writes_the_erased_list_before_it_filters_responses(spark):
+    from resync.plans.workspace import is_committed, new_workspace
+    from tests.conftest import tables
+    target = new_workspace(spark, "purge-test")
+    jobs.purge_deleted_contacts(spark, tables("sf0.001"), target)
+    assert is_committed(spark, f"{target}/_purge/erased")
