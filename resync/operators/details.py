@@ -12,8 +12,8 @@ from pyspark.sql import types as T
 
 from resync.functions.text import strip
 from resync.operators.identity import external_identifiers
-from resync.operators.responses import latest_responses, with_document
-from resync.sources.documents import is_usable
+from resync.operators.responses import with_document
+from resync.plans.newest import newest_documents
 
 ADDRESS_PARTS = ("addressLine1", "addressLine2", "city", "stateOrProvince", "zipOrPostalCode", "countryCode")
 # Per section: the keys that make up its value, and the key of the consent to be contacted.
@@ -78,8 +78,7 @@ def identifying_values(external_ids: DataFrame, responses: DataFrame) -> DataFra
     """
     ids = external_identifiers(external_ids).select(F.concat(F.lit("id "), "id_type").alias("kind"),
                                                     F.col("external_id").alias("value"), "vanid")
-    latest = with_document(latest_responses(responses), DETAILS_SCHEMA).where(is_usable("status", "doc"))
-    doc = F.col("doc")
+    latest, doc = newest_documents(responses, DETAILS_SCHEMA), F.col("doc")
     emails = F.transform(doc["emails"], lambda e: F.struct(
         F.lit("emails").alias("kind"), F.lower(strip(e["email"])).alias("value")))
     phones = F.transform(doc["phones"], lambda e: F.struct(

@@ -7,18 +7,20 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from resync.functions.paths import path_external_id, path_id_type, path_native_vanid
 from resync.functions.text import normalise_id_type
 from resync.operators.latest import first_by
-from resync.operators.responses import latest_responses, usable_documents
-from resync.sources.documents import document_vanid, is_usable, parse_payload
+from resync.operators.responses import latest_responses
+from resync.plans.newest import newest_documents
+from resync.sources.documents import DOCUMENT_SCHEMA, document_vanid, is_usable, parse_payload
 
 
 def vanid_mismatch_report(responses: DataFrame) -> DataFrame:
     """Native lookups whose usable latest document names a different contact."""
     native = responses.where(path_native_vanid("path").isNotNull())
-    docs = usable_documents(native)
+    docs = newest_documents(native, T.StructType([DOCUMENT_SCHEMA["vanId"]]))
     return (docs.select(path_native_vanid("path").alias("requested_vanid"),
                         document_vanid("doc").alias("document_vanid"), "fetched_at")
                 .where(F.col("requested_vanid") != F.col("document_vanid")))

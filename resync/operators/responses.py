@@ -64,7 +64,7 @@ def with_document(responses: DataFrame, schema=None) -> DataFrame:
     return responses.select("*", F.explode(F.array(doc)).alias("doc"))
 
 
-def usable_documents(responses: DataFrame, latest: bool = True) -> DataFrame:
+def usable_documents(responses: DataFrame, latest: bool = True, schema=None) -> DataFrame:
     """Responses that yield a profile: status 200 and a JSON object with an integer ``vanId``.
 
     With ``latest=True`` (the default) only each path's latest landed
@@ -72,7 +72,7 @@ def usable_documents(responses: DataFrame, latest: bool = True) -> DataFrame:
     document even if an older fetch succeeded.  Adds ``doc``.
     """
     base = latest_responses(responses) if latest else responses
-    return with_document(base).where(is_usable("status", "doc"))
+    return with_document(base, schema).where(is_usable("status", "doc"))
 
 
 def failure_text(status="status", payload="payload", error="error", doc="doc") -> Column:

@@ -3,10 +3,15 @@
 import datetime as dt
 import json
 import random
+from collections import Counter
 from itertools import combinations
 
+from pyspark.sql import types as T
+
 from resync.operators import details
+from resync.operators.responses import usable_documents
 from resync.plans.components import components
+from resync.plans.newest import newest_documents
 from resync.sources.tables import API_RESPONSES, CONTACT_EXTERNAL_IDS
 
 DAY = dt.datetime(2026, 7, 1)
@@ -48,6 +53,21 @@ def test_identifying_values_compare_normalised(spark):
         ("emails", "ann@mail.example", 1), ("id ext", "a", 1), ("id ext", "a", 2), ("phones", "1555", 2)]
 
 
+def test_newest_documents_are_those_of_the_latest_payloads(spark):
+    rows = [
+        response("people/1", 0, vanId=1, note="b"), response("people/1", 0, vanId=9, note="a"),
+        response("people/2", 0, vanId=2), response("people/2", 0, vanId=2, note="same values"),
+        response("people/3", 0, vanId=3), ("people/3", 404, None, "gone", DAY + dt.timedelta(days=1)),
+        ("people/4", 200, "{broken", None, DAY), response("people/4", 0, vanId=4),
+        response(None, 0, vanId=5), response(None, 0, vanId=6), ("people/7", None, '{"vanId": 7}', None, None),
+    ]
+    responses = spark.createDataFrame(rows * 2, API_RESPONSES)
+    schema = T.StructType([T.StructField("vanId", T.LongType())])
+    found = newest_documents(responses, schema)
+    whole = usable_documents(responses).select("path", "fetched_at", "doc.vanId").collect()
+    assert Counter(map(tuple, found.select("path", "fetched_at", "doc.vanId").collect())) == Counter(map(tuple, whole))
+
+
 def test_duplicates_match_all_pairs(spark):
     rng = random.Random(5)
     rows = [(rng.choice(["emails", "phones"]), str(rng.randrange(150)), rng.randrange(300)) for _ in range(260)]
