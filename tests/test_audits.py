@@ -1,10 +1,14 @@
 """Audit and snapshot jobs checked against plain-Python readings of the documents."""
 
+import datetime as dt
+import json
 from collections import Counter
 
 import pytest
 
 from resync.jobs import documents, history, monitoring, sync
+from resync.operators import audits
+from resync.sources.tables import API_RESPONSES
 from tests import expected_docs as X
 from tests.compare import assert_same, canon, spark_rows
 from tests.conftest import data_root
@@ -82,6 +86,20 @@ def test_catalog_option_drift(spark, scale):
     assert_same(spark_rows(monitoring.catalog_option_drift(spark, d)), exp)
 
 
+def test_option_lists_are_parsed_once_and_count_a_document_once(spark):
+    entry = lambda *options: {"customFieldId": 7, "customField": {"availableValues": [{"id": i, "name": n} for i, n in options]}}
+    shown = [[entry((1, "a"), (3, "c")), entry((3, "c"), (1, "b"))], [entry((1, "a"), (3, "c"))], [entry((1, "a"), (2, "b"))]]
+    responses = spark.createDataFrame([
+        (f"people/{i}", 200, json.dumps({"vanId": i, "customFields": e}), None, dt.datetime(2026, 1, 1))
+        for i, e in enumerate(shown)], API_RESPONSES)  # made up for this test
+    catalog = spark.createDataFrame([(7, [(1, "a"), (2, "b")])],
+                                    "custom_field_id long, available_values array<struct<id:long,name:string>>")
+    found = audits.catalog_option_drift(responses, catalog)
+    assert sorted(found.collect(), key=lambda r: r.option_id) == [
+        (7, 1, "renamed", "b", "a", 1), (7, 2, "missing_in_document", None, "b", 2), (7, 3, "extra_in_document", "c", None, 2)]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
+
+
 def test_join_relabelled(spark):
     d = folder("odd")
     exp = Counter()
