@@ -275,9 +275,9 @@ def start_incremental_sync(spark: SparkSession, feed_location: str, responses: D
     The feed is reduced as it streams: streaming state keeps each contact's
     latest modification, and every micro-batch appends the contacts it
     touched, with their latest modification, to a change log under
-    ``p.root``.  Capped sync runs, as many as the backlog needs (one id per micro-batch, so a replayed batch
-    resumes its runs rather than starting others) then selects over that
-    log, which has the same per-contact latest modifications as the whole
+    ``p.root``.  A sync of the whole backlog, with the outcome of as many capped
+    runs as it needs (one id per micro-batch, so a replayed batch resumes its
+    sync rather than starting another), then selects over that log, which has the same per-contact latest modifications as the whole
     landed feed but at most one row per contact and micro-batch, however
     many feed rows a contact has.  Each run's outcome per key is stored by
     batch id in ``p.sink``.
@@ -288,7 +288,7 @@ def start_incremental_sync(spark: SparkSession, feed_location: str, responses: D
         changed = batch.select("vanid", F.col("max_datemodified").alias("datemodified"))
         append_once(spark, changed, change_log, f"{batch_id:09d}", CHANGE_LOG)
         feed = read_table_batches(spark, change_log, CHANGE_LOG)
-        drain_backlog(spark, feed, responses, targets, run_date, cap, f"stream-{batch_id:09d}") \
+        drain_backlog(spark, feed, responses, targets, run_date, cap, f"stream-{batch_id:09d}", at_once=True) \
             .select("vanid", "outcome", "error").withColumn("batch_id", F.lit(batch_id).cast("bigint")) \
             .write.mode("overwrite").parquet(os.path.join(p.sink, f"batch-{batch_id:09d}"))
 

@@ -8,6 +8,7 @@ from resync.jobs import sync as jobs
 from resync.plans import sync as plan
 from resync.plans.workspace import new_workspace
 from resync.sources import sinks
+from resync.streaming import jobs as streams
 from resync.sources.tables import API_RESPONSES, CONTACT_FEED, PROFILE_HISTORY, SYNC_ERRORS
 
 DAY = dt.date(2027, 1, 1)
@@ -58,6 +59,30 @@ def test_rounds_skip_contacts_that_earlier_rounds_synced(spark, monkeypatch, cap
         r.vanid for r in found if r.vanid % 7 == 0)
 
 
+@pytest.mark.parametrize("cap", [1, 4, 9, 60, None])
+def test_rounds_worked_out_ahead_are_those_done_one_by_one(spark, monkeypatch, cap):
+    monkeypatch.setattr(plan, "BLOCK", 7)
+    made = targets(spark)
+    found = plan.drain_backlog(spark, *tables(spark), made, DAY, cap, at_once=True).collect()
+    assert {r.vanid: r["round"] for r in found} == in_turn(cap or 100) and len(found) == len(in_turn(cap or 100))
+    assert sinks.read_history(spark, made.history).count() == sum(1 for r in found if r.vanid % 7)
+    assert sinks.read_ledger(spark, made.ledger).count() == sum(1 for r in found if r.vanid % 7 == 0)
+
+
+def test_a_streamed_sync_takes_no_more_jobs_for_more_rounds(spark, tmp_path):
+    made = {"contact_feed": tables(spark)[0], "api_responses": tables(spark)[1],
+            "profile_history": spark.createDataFrame([], PROFILE_HISTORY), "sync_errors": spark.createDataFrame([], SYNC_ERRORS)}
+    for name, table in made.items():
+        table.write.parquet(str(tmp_path / f"{name}.parquet"))
+    spent = []
+    for cap in (30, 4):
+        before = jobs_run(spark)
+        found = streams.stream_incremental_sync(spark, str(tmp_path), DAY, cap).collect()
+        assert sorted(r.vanid for r in found) == sorted(in_turn(cap))
+        spent.append(jobs_run(spark) - before)
+    assert spent[1] <= spent[0] + 20
+
+
 def test_a_first_sync_takes_no_more_jobs_for_more_rounds(spark, tmp_path):
     for name, table in zip(("contact_feed", "api_responses"), tables(spark)):
         table.write.parquet(str(tmp_path / f"{name}.parquet"))
