@@ -267,12 +267,13 @@ def decode_documents(encoded: DataFrame, definition: str, ids_col: str = "ids",
     batches at once.  Pieces are joined by one space, as the library does for tokenizers
     without a decoder; others are refused.  Null ids give an empty text.
     """
-    if load_tokenizer(definition).decoder is not None:
+    tokenizer = load_tokenizer(definition)
+    if tokenizer.decoder is not None:
         raise ValueError("only tokenizers without a decoder step are supported")
+    # Tasks get the pieces alone: a whole tokenizer takes each of them tens of MB.
+    vocabulary = pa.array([tokenizer.id_to_token(i) for i in range(tokenizer.get_vocab_size())])
 
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = load_tokenizer(definition)
-        vocabulary = pa.array([tokenizer.id_to_token(i) for i in range(tokenizer.get_vocab_size())])
         for batch in batches:
             for start in range(0, batch.num_rows, 1000):
                 part = batch.slice(start, 1000)

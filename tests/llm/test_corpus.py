@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 from resync.llm import (bpe, exact_dedup, gru, html_text, language, mixing, near_duplicates, quality,
@@ -319,3 +320,18 @@ def test_empty_table(spark, docs):
                   sharding.shard_documents(none, [1]), substring_dedup.remove_repeats(none),
                   near_duplicates.near_duplicates(none)):
         assert found.count() == 0
+
+
+def test_decoding_tasks_need_no_tokenizer(monkeypatch):
+    class Encoded:
+        schema = T.StructType([T.StructField("ids", T.ArrayType(T.IntegerType()))])
+
+        def mapInArrow(self, task, schema):
+            return task
+
+    definition = bpe.read_definition(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    pieces = [bpe.load_tokenizer(definition).id_to_token(i) for i in (500, 600)]
+    task = bpe.decode_documents(Encoded(), definition)
+    monkeypatch.setattr(bpe, "load_tokenizer", None)
+    found, = task([pa.record_batch({"ids": pa.array([[500, 600], None], pa.list_(pa.int32()))})])
+    assert found.column("text").to_pylist() == [" ".join(pieces), ""]
