@@ -22,7 +22,7 @@ class KeyFilter:
         self.bytes = np.zeros(1 << (BITS - 3), np.uint8)
 
     def __getstate__(self) -> bytes:
-        return pa.compress(self.bytes.tobytes(), "zstd", asbytes=True)  # mostly zeros on the way to tasks
+        return pa.compress(pa.py_buffer(self.bytes), "zstd", asbytes=True)  # mostly zeros on the way to tasks
 
     def __setstate__(self, packed: bytes) -> None:
         self.bytes = np.frombuffer(pa.decompress(packed, 1 << (BITS - 3), "zstd"), np.uint8)

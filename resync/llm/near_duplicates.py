@@ -98,7 +98,7 @@ class Signer:
     percent: int
 
     def __getstate__(self) -> dict:
-        return self.__dict__ | {"levels": pa.compress(self.levels.tobytes(), "zstd", asbytes=True)}
+        return self.__dict__ | {"levels": pa.compress(pa.py_buffer(self.levels), "zstd", asbytes=True)}
 
     def __setstate__(self, state: dict) -> None:
         levels = np.frombuffer(pa.decompress(state["levels"], 1 << CELL_BITS, "zstd"), np.uint8)
@@ -384,6 +384,7 @@ def links_between(slim: DataFrame, classes: DataFrame, size: int, percent: int)
                             .groupBy("sig").count(), F.col("count") > 1, key="sig")
     meeting = stage(slim.mapInArrow(_meeting_sets(signer, wanted, shared, size), "node long, size long, "
                                     "sketch array<long>, long_sketch array<long>, sigs array<long>"), "near-signatures")
+    del wanted, levels, signer, shared  # 16 MB each, which the driver needs for the filters of the rounds
     spots = different_lists(meeting.select(F.explode(F.array_distinct("sigs")).alias("sig"), "node", "size"))
     near = lambda a, b: F.least(a, b) * 100 >= F.greatest(a, b) * percent
     groups = spark.createDataFrame([], "id long, component long")
