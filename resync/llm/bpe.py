@@ -31,6 +31,10 @@ from resync.llm.arrow_text import bounded, codes_of, split_words
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
 
 BLOCK_BYTES = 8 << 20
+#: Text that a task cuts into pieces at a time, as this takes many times as much memory.
+SLICE_BYTES = 1 << 20
+#: Documents that are put together or decoded at a time, for the same reason.
+SLICE_ROWS = 200
 #: Pieces that an encoding task gathers before it returns them to their blocks.
 RETURNED_PIECES = 1 << 18
 SPECIAL_MARK = "<|"
@@ -160,7 +164,21 @@ def pack_numbers(codes: np.ndarray) -> bytes:
 
 def unpack_numbers(packed: bytes, n: int) -> np.ndarray:
     places = np.frombuffer(pa.decompress(packed, 4 * n, "zstd"), np.uint8).reshape(4, n)
-    return np.ascontiguousarray(places.T).view("<u4").ravel().astype(np.int64)
+    return np.ascontiguousarray(places.T).view("<u4").ravel()
+
+
+def split_block(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """The same as :func:`split_pieces`, slice by slice, with codes as 32-bit numbers."""
+    codes, counts, found = [], [], []
+    for part in bounded([block], "text", SLICE_BYTES):
+        own, offsets, pieces = split_pieces(part.column("text"))
+        codes.append(own.astype(np.int32))
+        counts.append(np.diff(offsets))
+        found.append(pieces)
+    merged, pieces = codes_of(pa.concat_arrays(found))
+    starts = np.cumsum([0, *map(len, found)])
+    return (np.concatenate([merged[start + own].astype(np.int32) for start, own in zip(starts, codes)]),
+            np.cumsum(np.concatenate([[0], *counts])), pieces)
 
 
 def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.Array, np.ndarray, np.ndarray, pa.Array]]:
@@ -171,7 +189,7 @@ def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.Array,
     """
     part = TaskContext.get().partitionId()
     for number, batch in enumerate(bounded(batches, "text", BLOCK_BYTES)):
-        codes, offsets, pieces = split_pieces(batch.column("text"))
+        codes, offsets, pieces = split_block(batch)
         digest = xxhash.xxh64(f"{part} {number}")
         for content in (codes.tobytes(), offsets.tobytes(), "\n".join(pieces.to_pylist())):
             digest.update(content)
@@ -231,11 +249,13 @@ def _assemble(texts: pa.Table, pieces: pa.Table) -> pa.Table:
         raise ValueError("the documents changed between two reads: write them to a table first")
     offsets = np.array(texts["offsets"][0].as_py())
     codes = unpack_numbers(texts["codes"][0].as_py(), offsets[-1])
-    column = lambda name, n: np.concatenate([np.zeros(0, np.int64), *(unpack_numbers(row[name], row[n]) for row in returned)])
-    ends = np.append(0, np.cumsum(column("lengths", "n"))).astype(np.int32)
+    column = lambda name, n: np.concatenate([np.zeros(0, np.uint32), *(unpack_numbers(row[name], row[n]) for row in returned)])
+    ends = np.append(0, np.cumsum(column("lengths", "n"), dtype=np.int64)).astype(np.int32)
     tokens = pa.ListArray.from_arrays(pa.array(ends), pa.array(column("ids", "n_ids").astype(np.int32)))
     by_code = tokens.take(pa.array(np.argsort(column("codes", "n"))))
-    return pa.table({"id": texts["ids"][0].values, "ids": ids_of_texts(codes, offsets, by_code)})
+    cuts = [offsets[start:start + SLICE_ROWS + 1] for start in range(0, len(offsets) - 1, SLICE_ROWS)]
+    ids = [ids_of_texts(codes[cut[0]:cut[-1]], cut - cut[0], by_code) for cut in cuts]
+    return pa.table({"id": texts["ids"][0].values, "ids": pa.chunked_array(ids, pa.list_(pa.int32()))})
 
 
 def encode_documents(docs: DataFrame, definition: str, id_col: str = "doc_id",
@@ -275,8 +295,8 @@ def decode_documents(encoded: DataFrame, definition: str, ids_col: str = "ids",
 
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, 1000):
-                part = batch.slice(start, 1000)
+            for start in range(0, batch.num_rows, SLICE_ROWS):
+                part = batch.slice(start, SLICE_ROWS)
                 ids = part.column(ids_col)
                 ids = pc.if_else(pc.is_valid(ids), ids, pa.scalar([], ids.type))
                 pieces = pa.ListArray.from_arrays(
