@@ -51,6 +51,8 @@ LEADER_ROUNDS = 2
 SHORT_LIST = 16
 #: Members on each side when longer lists are compared.
 TILE = 1024
+#: Text whose sets a task makes at a time: its words and their hashes take many times as much memory.
+SLICE_BYTES = 1 << 20
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _NO_ID = -(1 << 63)
@@ -181,7 +183,7 @@ def may_be_linked(apart: Column, percent: int) -> Column:
 
 def _profiles(size: int) -> Callable:
     def profile(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches, "text"):
+        for batch in bounded(batches, "text", SLICE_BYTES):
             sets = shingle_sets(batch.column("text"), size)
             names = np.array([[_mixed(s, np.uint64(n)).sum(dtype=np.uint64) for n in (3, 5)] for s in sets],
                              np.uint64).view(np.int64)
@@ -194,7 +196,7 @@ def _profiles(size: int) -> Callable:
 
 def _chosen(batches: Iterable[pa.RecordBatch], wanted: KeyFilter, size: int) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
     """Nodes and sets of the wanted documents, batch by batch."""
-    for batch in bounded(batches, "text"):
+    for batch in bounded(batches, "text", SLICE_BYTES):
         part = batch.filter(pa.array(wanted.hit(batch.column("key").to_numpy())))
         if part.num_rows:
             yield part.column("node").to_numpy(), shingle_sets(part.column("text"), size)
@@ -210,10 +212,18 @@ def element_levels(slim: DataFrame, wanted: KeyFilter, size: int) -> np.ndarray:
     unpack = lambda packed: np.frombuffer(pa.decompress(packed, 4 * n // parts, "zstd"), np.uint32)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(n, np.uint32)
+        low = np.zeros(n, np.uint8)  # few counts need more than a byte
+        carried = [(np.zeros(0, np.int64), np.zeros(0, np.uint32))]
         for _, sets in _chosen(batches, wanted, size):
-            np.add.at(total, (np.concatenate(sets) >> np.uint64(64 - CELL_BITS)).astype(np.int64), np.uint32(1))
-        for part, counts in enumerate(np.split(total, parts)):
+            cells, counts = np.unique((np.concatenate(sets) >> np.uint64(64 - CELL_BITS)).astype(np.int64), return_counts=True)
+            counts += low[cells]
+            low[cells] = counts & 255
+            over = counts > 255
+            carried.append((cells[over], (counts[over] & ~255).astype(np.uint32)))
+        cells, more = map(np.concatenate, zip(*carried))
+        for part, bytes_ in enumerate(np.split(low, parts)):
+            counts, here = bytes_.astype(np.uint32), cells // len(bytes_) == part
+            np.add.at(counts, cells[here] % len(bytes_), more[here])
             yield pa.record_batch({"part": [part], "counts": pa.array([pack(counts)], pa.binary())})
 
     def add(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -8,7 +8,7 @@ from types import SimpleNamespace
 import pyarrow as pa
 import pytest
 
-from resync.llm import bpe
+from resync.llm import bpe, near_duplicates
 from resync.llm.queries import TOKENIZER_FILE
 
 
@@ -30,6 +30,13 @@ def peak_mb(run) -> float:
         tracemalloc.stop()
 
 
+def test_shingle_sets_are_made_a_slice_at_a_time(batch):
+    def run():
+        for _ in near_duplicates._profiles(4)([batch]):
+            pass
+    assert peak_mb(run) < 20
+
+
 def test_blocks_are_put_together_a_slice_at_a_time(batch, monkeypatch):
     monkeypatch.setattr(bpe, "TaskContext", SimpleNamespace(get=lambda: SimpleNamespace(partitionId=lambda: 0)))
     definition = bpe.read_definition(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
